@@ -1,0 +1,40 @@
+"""The keys that hold a notable share of a total, found without shuffling every key."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def weight_summary(rows: DataFrame, key: str, weight: str, counters: int) -> DataFrame:
+    """Lower bounds on each key's sum of a positive decimal ``weight`` (Misra-Gries summaries).
+
+    A bound is short by at most ``total / (counters + 1)``, and a key lighter than that may be
+    absent. One more row, with a null key, holds the exact total. Each task keeps and emits at most
+    ``counters`` keys, however many it sees.
+    """
+
+    # Nested, and importing for itself, so that executors can run it without this package.
+    def summarise(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        kept, seen = None, 0
+        for batch in batches:
+            arrived = pa.table(batch)
+            seen += pc.sum(arrived[weight], min_count=0).as_py()
+            merged = arrived if kept is None else pa.concat_tables([kept, arrived])
+            sums = merged.group_by(key, use_threads=False).aggregate([(weight, "sum")])
+            keys, weights = sums[key], sums[f"{weight}_sum"].cast(arrived[weight].type)
+            if len(keys) > counters:
+                heaviest = pc.sort_indices(weights, [("", "descending")])
+                floor = weights[heaviest[counters].as_py()]
+                keys = keys.take(heaviest[:counters])
+                weights = pc.subtract(weights.take(heaviest[:counters]), floor)
+            kept = pa.table([keys, weights], schema=arrived.schema)
+        if kept is not None:
+            yield from kept.to_batches()
+            yield pa.record_batch([[None], [seen]], schema=kept.schema)
+
+    sum_type = f"decimal(36,{rows.schema[weight].dataType.scale})"
+    weighted = rows.select(key, F.col(weight).cast(sum_type))
+    summaries = weighted.mapInArrow(summarise, weighted.schema.toNullable())
+    return summaries.groupBy(key).agg(F.sum(weight).alias(weight))
