@@ -1,13 +1,16 @@
-"""Column expressions for text, dates, money and invoice status, all built from native functions."""
+"""Column expressions for text, dates, money and invoice status, built from native functions."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import cache, reduce, wraps
 from operator import or_
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Expressions = TypeVar("Expressions")
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -18,3 +21,18 @@ def as_column(value: ColumnOrName) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def built_once(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
+    """Remember the expressions that a function builds from plain arguments.
+
+    Every operator in an expression is a call into the JVM, and the cleaning rules take thousands.
+    Expressions hold no data and never change, so they can serve as long as that JVM runs.
+    """
+    per_jvm = cache(lambda _, *arguments: build(*arguments))
+
+    @wraps(build)
+    def remembered(*arguments: Hashable) -> Expressions:
+        return per_jvm(SparkContext._gateway, *arguments)
+
+    return remembered

@@ -2,13 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import clean_text
 from duebook.operators.joins import lookup
 from duebook.sources import csv_files
-from duebook.sources.tables import EXTRACT_COLUMNS, EXTRACT_HEADERS, SCHEMAS
+from duebook.sources.tables import EXTRACT_COLUMNS, EXTRACT_HEADERS
 
 LINEAGE_COLUMNS = ("_source_file", "_file_row_number", "_load_ts")
 
@@ -23,9 +23,8 @@ def business_columns(table: DataFrame) -> DataFrame:
     return table.select(*[column for column in table.columns if not column.startswith("_")])
 
 
-def land_extract(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
-    """Read one CSV extract by its exact path into the shape of its Bronze table."""
-    records = csv_files.read_csv(spark, path, SCHEMAS[name], multiline)
+def with_lineage(records: DataFrame) -> DataFrame:
+    """Add the :data:`LINEAGE_COLUMNS` to a scan of CSV files."""
     return csv_files.with_file_position(records).withColumn("_load_ts", load_time())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook import policy
-from duebook.functions import any_of
+from duebook.functions import any_of, built_once
 from duebook.functions.dates import parse_date
 from duebook.functions.money import parse_amount, to_usd
 from duebook.functions.text import (
@@ -77,27 +77,14 @@ def assess(rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = None) ->
     Delivered values move to ``raw_<column>``. No row is dropped, and streams are accepted.
     """
     carried = [column for column in rows.columns if column not in rules.columns]
-    parsed = rows.select(
-        *carried, *[null_to_empty(column).alias(f"raw_{column}") for column in rules.columns]
-    ).withColumns(
-        {rules.id_column: F.trim(raw(rules.id_column))}
-        | {column: parse_date(raw(column)) for column in rules.required_dates}
-    )
-    reason = F.when(any_of(F.trim(raw(column)) == "" for column in rules.required), "MISSING_VALUE")
-    reason = reason.when(any_of(map(F.isnull, rules.required_dates)), "BAD_DATE")
+    parsed = rows.select(*carried, *_parsed_columns(rules))
     if rules.amount is None:
-        return parsed.withColumn("reject_reason", reason)
-
-    rates = fx_rates.select(F.col("currency_code").alias("currency"), "rate_to_usd")
-    entered = parsed.withColumns(
-        {rules.amount: parse_amount(raw(rules.amount)), "currency": clean_code(raw("currency"))}
-    )
-    reason = reason.when(F.isnull("rate_to_usd"), "UNKNOWN_CURRENCY")
-    reason = reason.when(F.isnull(rules.usd_column), "BAD_AMOUNT")
+        return parsed.withColumn("reject_reason", _reject_reason(rules))
+    rates = fx_rates.selectExpr("currency_code AS currency", "rate_to_usd")
     return (
-        lookup(entered, rates, "currency")
+        lookup(parsed, rates, "currency")
         .withColumn(rules.usd_column, to_usd(rules.amount, "rate_to_usd"))
-        .withColumn("reject_reason", reason)
+        .withColumn("reject_reason", _reject_reason(rules))
         .drop("currency", "rate_to_usd")
     )
 
@@ -110,19 +97,13 @@ def standing_rows(assessed: DataFrame, rules: Rules, per: Sequence[str] = ()) ->
     The parsed columns end the sort order only so that every use of the table needs the same
     shuffle, which Spark then runs once.
     """
-    parsed = [*rules.required_dates, *filter(None, [rules.amount, rules.usd_column])]
-    order = ["reject_reason", *rules.raw_columns, *parsed]
-    return first_per_key(assessed, [*per, rules.id_column], order).where("reject_reason IS NULL")
+    first = first_per_key(assessed, [*per, rules.id_column], _precedence(rules))
+    return first.where("reject_reason IS NULL")
 
 
 def conform(valid: DataFrame, rules: Rules, keep: Sequence[str] = ()) -> DataFrame:
     """Give valid assessed rows their Silver columns and flags, after the columns to ``keep``."""
-    values = rules.values()
-    return (
-        valid.withColumns(values)
-        .select(*keep, *values, flag_list(rules.flags()).alias("data_quality_flags"))
-        .withColumn("is_dq_flagged", F.isnotnull("data_quality_flags"))
-    )
+    return valid.withColumns(rules.values()).select(*keep, *_silver_columns(rules))
 
 
 def clean(
@@ -171,6 +152,43 @@ def removed_rows(rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = Non
     )
 
 
+@built_once
+def _parsed_columns(rules: Rules) -> list[Column]:
+    columns = {f"raw_{column}": null_to_empty(column) for column in rules.columns}
+    columns[rules.id_column] = F.trim(null_to_empty(rules.id_column))
+    columns |= {column: parse_date(column) for column in rules.required_dates}
+    if rules.amount:
+        columns |= {rules.amount: parse_amount(rules.amount), "currency": clean_code("currency")}
+    return [value.alias(name) for name, value in columns.items()]
+
+
+@built_once
+def _reject_reason(rules: Rules) -> Column:
+    is_incomplete = any_of(F.trim(raw(column)) == "" for column in rules.required)
+    is_undated = any_of(map(F.isnull, rules.required_dates))
+    reason = F.when(is_incomplete, "MISSING_VALUE").when(is_undated, "BAD_DATE")
+    if rules.amount:
+        reason = reason.when(F.isnull("rate_to_usd"), "UNKNOWN_CURRENCY")
+        reason = reason.when(F.isnull(rules.usd_column), "BAD_AMOUNT")
+    return reason
+
+
+@built_once
+def _precedence(rules: Rules) -> list[Column]:
+    parsed = [*rules.required_dates, *filter(None, [rules.amount, rules.usd_column])]
+    return [F.col(name) for name in ("reject_reason", *rules.raw_columns, *parsed)]
+
+
+@built_once
+def _silver_columns(rules: Rules) -> list[Column]:
+    flags = flag_list(rules.flags())
+    return [
+        *map(F.col, rules.values()),
+        flags.alias("data_quality_flags"),
+        flags.isNotNull().alias("is_dq_flagged"),
+    ]
+
+
 def _label(column: str) -> Column:
     return to_label(raw(column), policy.VOCABULARIES[column])
 
@@ -179,6 +197,7 @@ def _is_unknown(column: str) -> Column:
     return F.col(column) == policy.UNKNOWN
 
 
+@built_once
 def _account_values() -> dict[str, Column]:
     return {
         "account_id": F.col("account_id"),
@@ -188,6 +207,7 @@ def _account_values() -> dict[str, Column]:
     }
 
 
+@built_once
 def _vendor_values() -> dict[str, Column]:
     terms = clean_code(raw("payment_terms"))
     standard_days = F.map_from_arrays(
@@ -216,6 +236,7 @@ def _vendor_flags() -> dict[str, Column]:
     }
 
 
+@built_once
 def _order_values() -> dict[str, Column]:
     return {
         "po_id": F.col("po_id"),
@@ -238,6 +259,7 @@ def _order_flags() -> dict[str, Column]:
     }
 
 
+@built_once
 def _invoice_values() -> dict[str, Column]:
     return {
         "invoice_id": F.col("invoice_id"),
@@ -262,6 +284,7 @@ def _invoice_flags() -> dict[str, Column]:
     }
 
 
+@built_once
 def _payment_values() -> dict[str, Column]:
     return {
         "payment_id": F.col("payment_id"),

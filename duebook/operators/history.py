@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions import any_of
+from duebook.functions import any_of, built_once
 from duebook.functions.money import or_zero
 from duebook.operators.joins import lookup
 from duebook.policy import OPEN_END
@@ -39,10 +39,8 @@ class Type2Dimension:
 
     def initial(self, snapshot: DataFrame) -> DataFrame:
         """Version 1 of every member that has a creation date."""
-        versions = snapshot.where(F.col(self.created_on).isNotNull()).withColumns(
-            self._opened(F.col(self.created_on), F.lit(1))
-        )
-        return self._with_keys(versions)
+        dated = snapshot.where(F.isnotnull(self.created_on))
+        return self._with_keys(dated.withColumns(self._opened(F.col(self.created_on), F.lit(1))))
 
     def compare(self, dimension: DataFrame, snapshot: DataFrame) -> DataFrame:
         """Each snapshot row beside the member's current version, with what a merge would do.
@@ -57,22 +55,11 @@ class Type2Dimension:
 
         One join yields both the closed and the opened version of a changed member.
         """
-        applies, start = F.col("will_apply"), F.col("new_start_date")
-        kept = {column: stored(column) for column in dimension.columns} | {
-            END: F.when(applies, F.date_sub(start, 1)).otherwise(stored(END)),
-            "is_current": stored("is_current") & ~applies,
-        }
-        opened = {column: F.col(column) for column in snapshot.columns} | self._opened(
-            start, or_zero(stored("version_number")) + 1
-        )
-        opens = F.col("_opens")
         versions = (
             self._classify(dimension, snapshot, "full")
-            .withColumn("_opens", F.explode(F.lit([False, True])))
-            .where(F.when(opens, applies).otherwise(stored(START).isNotNull()))
-            .select(
-                *[F.when(opens, opened[name]).otherwise(kept[name]).alias(name) for name in kept]
-            )
+            .selectExpr("*", "explode(array(false, true)) AS _opens")
+            .where(f"if(_opens, will_apply, stored_{START} IS NOT NULL)")
+            .select(self._kept_or_opened(*dimension.columns))
         )
         return self._with_keys(versions)
 
@@ -108,19 +95,32 @@ class Type2Dimension:
 
     def _classify(self, dimension: DataFrame, snapshot: DataFrame, how: str) -> DataFrame:
         before = dimension.toDF(*[f"stored_{column}" for column in dimension.columns])
+        same_member = F.col(self.business_key) == stored(self.business_key)
+        return snapshot.join(before, same_member, how).withColumns(self._verdict())
+
+    @built_once
+    def _verdict(self) -> dict[str, Column]:
         is_new = stored(START).isNull()
         differs = any_of(~F.col(column).eqNullSafe(stored(column)) for column in self.tracked)
         start = F.when(is_new, F.col(self.created_on)).when(differs, F.col(self.changed_on))
         follows = stored("is_current") & (start > stored(START))
-        return snapshot.join(
-            before, F.col(self.business_key) == stored(self.business_key), how
-        ).withColumns(
-            {
-                "change_type": F.when(is_new, "NEW").when(differs, "CHANGED").otherwise("UNCHANGED"),
-                "new_start_date": start,
-                "will_apply": start.isNotNull() & (is_new | follows),
-            }
-        )
+        return {
+            "change_type": F.when(is_new, "NEW").when(differs, "CHANGED").otherwise("UNCHANGED"),
+            "new_start_date": start,
+            "will_apply": start.isNotNull() & (is_new | follows),
+        }
+
+    @built_once
+    def _kept_or_opened(self, *columns: str) -> list[Column]:
+        """The columns of the version that a row ``_opens``, else of the stored one it keeps."""
+        applies, start, opens = F.col("will_apply"), F.col("new_start_date"), F.col("_opens")
+        kept = {column: stored(column) for column in columns} | {
+            END: F.when(applies, F.date_sub(start, 1)).otherwise(stored(END)),
+            "is_current": stored("is_current") & ~applies,
+        }
+        opened = {column: F.col(column) for column in columns}
+        opened |= self._opened(start, or_zero(stored("version_number")) + 1)
+        return [F.when(opens, opened[name]).otherwise(kept[name]).alias(name) for name in columns]
 
     def _with_keys(self, versions: DataFrame) -> DataFrame:
         """Give each version without a key the next number of its counter.
@@ -128,6 +128,12 @@ class Type2Dimension:
         A key is that number followed by the counter's bits. Unlike a hash it cannot collide,
         unlike one sequence it needs no global order, and the same input gives the same keys.
         """
+        counter, key = self._counter_and_key()
+        counted = versions.withColumn("_counter", counter)
+        return counted.withColumn(self.surrogate_key, key).drop("_counter")
+
+    @built_once
+    def _counter_and_key(self) -> tuple[Column, Column]:
         key = F.col(self.surrogate_key)
         counter = F.pmod(F.coalesce(key, F.xxhash64(self.business_key)), F.lit(1 << _COUNTER_BITS))
         so_far = (
@@ -137,9 +143,4 @@ class Type2Dimension:
         )
         last_used = or_zero(F.shiftright(F.max(key).over(so_far), _COUNTER_BITS))
         number = last_used + F.count_if(key.isNull()).over(so_far)
-        new_key = F.shiftleft(number, _COUNTER_BITS) + F.col("_counter")
-        return (
-            versions.withColumn("_counter", counter)
-            .withColumn(self.surrogate_key, F.coalesce(key, new_key))
-            .drop("_counter")
-        )
+        return counter, F.coalesce(key, F.shiftleft(number, _COUNTER_BITS) + F.col("_counter"))

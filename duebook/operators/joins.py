@@ -27,10 +27,10 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     table_keys = [f"_table_{key}" for key in keys]
     # The seed differs between successive lookups on one key, which must not share a shuffle either.
-    seed = F.lit(zlib.crc32(repr((rows.columns, table.columns, how)).encode()))
-    conditions = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *table_keys)]
-    conditions += [F.col(ours) == F.col(theirs) for ours, theirs in zip(keys, table_keys)]
-    if where is not None:
-        conditions.append(where)
+    seed = zlib.crc32(repr((table.columns, how)).encode())
+    ours, theirs = ([f"`{name}`" for name in names] for names in (keys, table_keys))
+    hashes = [f"xxhash64({seed}, {', '.join(names)})" for names in (ours, theirs)]
+    same_key = F.expr(" AND ".join(f"{a} = {b}" for a, b in [hashes, *zip(ours, theirs)]))
     renamed = table.withColumnsRenamed(dict(zip(keys, table_keys)))
-    return rows.join(renamed, conditions, how).drop(*table_keys)
+    condition = same_key if where is None else same_key & where
+    return rows.join(renamed, condition, how).drop(*table_keys)

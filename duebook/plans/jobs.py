@@ -36,7 +36,8 @@ def bronze_load_extracts(
     """Stage the six extracts as CSV, land them in Bronze, and prove that no value changed."""
     warehouse = Warehouse(spark, warehouse_dir)
     extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
-    bronze_load.load(warehouse, bronze_load.stage_delivery(warehouse, extracts))
+    delivery = bronze_load.stage_delivery(warehouse, extracts)
+    bronze_load.load(warehouse, bronze_load.open_delivery(spark, delivery))
     audits = bronze_load.audit(warehouse, extracts, row_by_row=True, row_bounds=row_bounds)
     figures = sign_off(warehouse, "bronze", audits)
     return figures.drop("source_files", "first_source_file", "loaded_at")
@@ -271,7 +272,7 @@ def warehouse_exit_gate(
     """Load all three layers without stopping, then let the gate decide on releasing the reports."""
     warehouse = Warehouse(spark, warehouse_dir)
     delivery = _stage_delivery(warehouse, data_dir)
-    landed = bronze_load.load(warehouse, delivery)
+    landed = bronze_load.load(warehouse, bronze_load.open_delivery(spark, delivery))
     silver_load.load(warehouse, landed, read_table(spark, data_dir, "fx_rates"))
     gold_load.load(warehouse, Books.from_silver(warehouse))
     return run_gate(warehouse, delivery, as_of)

@@ -35,13 +35,29 @@ def stage_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
+class MalformedCsv(ValueError):
+    """A file cannot be cut into records."""
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file, or a folder of them, strictly. Empty fields become null.
 
-    Turn ``multiline`` off for a source whose values hold no line breaks: Spark can then split a
-    large uncompressed file over many tasks.
+    The physical lines are scanned for unbalanced quotes first. A quote that is never closed would
+    swallow the rest of its file without an error. And if no value spans lines, as is usual, Spark
+    is free to split a large uncompressed file over many tasks.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, multiLine=multiline)
+    unbalanced = (
+        spark.read.text(path)
+        .where(F.contains("value", F.lit('"')) & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .count()
+    )
+    spanning_files, unclosed_file = unbalanced.agg(
+        F.count("*"), F.min(F.when(F.col("count") % 2 == 1, F.col("file")))
+    ).first()
+    if unclosed_file is not None:
+        raise MalformedCsv(f"{unclosed_file} has a quote that is never closed")
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, multiLine=spanning_files > 0)
 
 
 def with_file_position(records: DataFrame) -> DataFrame:

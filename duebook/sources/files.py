@@ -16,12 +16,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    system, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

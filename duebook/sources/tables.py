@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duebook.sources.files import file_size
-
 _VENDOR_HEADER = (
     "vendor_id,vendor_name,category,region,payment_terms,currency,creation_date,last_update_date"
 )
@@ -72,19 +70,13 @@ def read_extracts(
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table that is too small for Spark to split over the idle cores.
 
-    Parsing costs several times more than scanning, so this small shuffle pays for itself. A table
-    whose scan already occupies half the cores is returned untouched.
+    Parsing costs several times more than scanning, so this small shuffle pays for itself where it
+    at least triples the number of tasks. Any larger table is returned untouched.
     """
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    if len(files) * 2 >= cores:
-        return table
-    size = sum(file_size(spark, file) for file in files)
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    if tasks <= 2 * max(len(files), size // _SMALLEST_SPLIT_BYTES):
-        return table
-    return table.repartition(tasks, *table.columns)
+    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
+    scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
+    return table.repartition(tasks, *table.columns) if tasks >= 3 * scan_tasks else table
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -15,6 +15,7 @@ FILES_PER_BATCH = 1000
 
 # The batch number of rows that were there before the stream began.
 OPENING_BATCH = -1
+_EMPTY_BATCH = -2
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -83,7 +84,7 @@ def drain(
     query.awaitTermination()
     if not inbox.exists():
         # Nothing has been delivered yet; an empty batch creates the tables for their readers.
-        handle(spark.createDataFrame([], stream.schema), OPENING_BATCH)
+        handle(spark.createDataFrame([], stream.schema), _EMPTY_BATCH)
 
 
 @contextmanager

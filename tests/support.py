@@ -5,13 +5,16 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.controls.layer_audits import Audit
 from duebook.layers.books import Books
+from duebook.sources import files
 from duebook.sources.tables import EXTRACT_COLUMNS, SCHEMAS, literal_table
 from duebook.sql_definitions import definition
 
@@ -88,6 +91,11 @@ def payment(payment_id: str = "P1", **values: str | None) -> dict:
     return {"payment_id": payment_id, **defaults, **values}
 
 
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(", ")]
+    return literal_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
 def raw_table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return literal_table(spark, rows, SCHEMAS[name])
 
@@ -151,6 +159,28 @@ def assert_as_defined(frame: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
+def failed_checks(audits: Iterable[Audit]) -> set[str]:
+    return {outcome.check for audit in audits for outcome in audit.outcomes if not outcome.passed}
+
+
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_before_publishing(table: str, label: str = "") -> Iterator[None]:
+    """Kill a job at the worst moment: a table's files are written, but not yet published."""
+    write_text = files.write_text
+
+    def write_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
+        if f"/{table}/" in folder and label in name:
+            raise Stop(table)
+        write_text(spark, folder, name, text)
+
+    with patch.object(files, "write_text", write_or_stop):
+        yield
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended with."""
     frame.collect()
