@@ -24,7 +24,6 @@ from duebook.functions.text import (
     or_unknown,
     to_label,
 )
-from duebook.operators.dedup import first_per_key
 from duebook.operators.joins import lookup
 from duebook.sources.tables import EXTRACT_COLUMNS
 
@@ -92,13 +91,14 @@ def assess(rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = None) ->
 def standing_rows(assessed: DataFrame, rules: Rules, per: Sequence[str] = ()) -> DataFrame:
     """The one valid row that stands for each id: the first by delivered text, left to right.
 
-    The choice does not depend on row order or repeats. Invalid rows sort last and are dropped
-    afterwards, because a filter in front would be pushed into the scan and parse every row twice.
-    The parsed columns end the sort order only so that every use of the table needs the same
-    shuffle, which Spark then runs once.
+    Taking the least row is an aggregation, so repeats collapse before the shuffle and row order has
+    no say. Invalid rows rank last and are dropped afterwards, because a filter in front would be
+    pushed into the scan and parse every row twice. As rows travel whole, every use of the table
+    in a query needs the same shuffle, which Spark then runs once.
     """
-    first = first_per_key(assessed, [*per, rules.id_column], _precedence(rules))
-    return first.where("reject_reason IS NULL")
+    keys = [*per, rules.id_column]
+    least = assessed.groupBy(*keys).agg(_least_row(rules))
+    return least.where("NOT row.is_invalid").select(*keys, "row.*")
 
 
 def conform(valid: DataFrame, rules: Rules, keep: Sequence[str] = ()) -> DataFrame:
@@ -174,9 +174,10 @@ def _reject_reason(rules: Rules) -> Column:
 
 
 @built_once
-def _precedence(rules: Rules) -> list[Column]:
+def _least_row(rules: Rules) -> Column:
     parsed = [*rules.required_dates, *filter(None, [rules.amount, rules.usd_column])]
-    return [F.col(name) for name in ("reject_reason", *rules.raw_columns, *parsed)]
+    is_invalid = F.isnotnull("reject_reason").alias("is_invalid")
+    return F.min(F.struct(is_invalid, *rules.raw_columns, *parsed)).alias("row")
 
 
 @built_once

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh generates more classes than the default cache of 100 can keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -44,7 +44,7 @@ def test_a_table_used_many_times_is_scanned_and_cleaned_once(spark, awkward_dir)
 
 def test_repeated_rows_are_reduced_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(JOBS["ap_aging_buckets"](spark, awkward_dir))
-    assert re.search(r"Exchange hashpartitioning\(invoice_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"Exchange hashpartitioning\(invoice_id.*\n.*partial_min", plan)
 
 
 def test_a_profile_reads_only_the_columns_it_needs(spark, awkward_dir):
