@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,12 +39,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    for subparser in (add("refresh", _refresh), add("gate", _gate)):
+    whole_job, gate = add("refresh", _refresh), add("gate", _gate)
+    gate.add_argument("--strict", action="store_true", help="let faults of the source block too")
+    for subparser in (whole_job, gate):
         subparser.add_argument("input_dir", help="the folder with the CSV extracts")
         subparser.add_argument("warehouse_dir")
         subparser.add_argument("--as-of", type=date.fromisoformat, default=AS_OF)
@@ -60,14 +62,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load a delivery through Bronze, Silver and Gold, and write the six reports."""
-    _show(refresh(build_session(), options.input_dir, options.warehouse_dir, options.as_of))
+    stored = refresh(build_session(), options.input_dir, options.warehouse_dir, options.as_of)
+    _show(stored.orderBy("layer", "table_name"))
 
 
 def _gate(options: argparse.Namespace) -> None:
     """Run all exit tests on a loaded warehouse, and release its reports if they pass."""
     warehouse = Warehouse(build_session(), options.warehouse_dir)
-    checks = run_gate(warehouse, options.input_dir, options.as_of)
-    _show(checks)
+    checks = run_gate(warehouse, options.input_dir, options.as_of, options.strict)
+    _show(checks.orderBy("result", "layer", "subject", "check_name"))
     if not checks.first().released:
         raise ControlFailure("a blocking check failed; the reports were not released")
 

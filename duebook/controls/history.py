@@ -12,7 +12,7 @@ from duebook.operators.joins import lookup
 
 
 def version_chains(versions: DataFrame) -> DataFrame:
-    """Per vendor: is there exactly one current row, and do the ranges join without gap or overlap?"""
+    """Per vendor: is exactly one row current, and do the ranges join without gap or overlap?"""
     ranges = Ranges(versions, "vendor_id", "vendor_key")
     counts = versions.groupBy("vendor_id").agg(
         F.count("*").alias("version_count"),
@@ -58,7 +58,8 @@ def extract_drift(first_extract: DataFrame, second_extract: DataFrame) -> DataFr
     A difference is COSMETIC if both values read the same, TRACKED if it is one that opens a
     version, else UNTRACKED. A vendor in only one extract is DROPPED or ADDED.
     """
-    both = _fields(first_extract, "before").join(_fields(second_extract, "after"), "vendor_id", "full")
+    earlier, later = _fields(first_extract, "before"), _fields(second_extract, "after")
+    both = earlier.join(later, "vendor_id", "full")
     presence = F.when(F.isnull("after"), "DROPPED").when(F.isnull("before"), "ADDED")
     nothing = F.lit(None).cast("string")
     differences = [("vendor_id", presence, nothing, nothing)]

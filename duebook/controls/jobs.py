@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from duebook.concurrency import concurrently
 from duebook.controls import history, integrity, raw, tieout
-from duebook.controls.outcomes import outcome_table
-from duebook.layers import bronze
+from duebook.controls.outcomes import outcome_table, require
+from duebook.layers import bronze, dimensions
 from duebook.layers.books import Books
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
 from duebook.reports.standard import STANDARD_REPORTS
 from duebook.sources.tables import read_extracts, read_table, spread
 from duebook.sources.warehouse import Warehouse
+from duebook.sources.workspace import materialize
 
 
 def check_raw_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +94,15 @@ def check_vendor_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.foreign_currency_documents(Books.open(spark, data_dir))
 
 
+def profile_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size up the three dimensions, and show whether the vendor history is in use."""
+    return integrity.dimension_profile(Books.open(spark, data_dir), dimensions.calendar(spark))
+
+
 def check_vendor_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the two vendor extracts field by field."""
-    return history.extract_drift(
-        read_table(spark, data_dir, "raw_vendors"), read_table(spark, data_dir, "raw_vendors_update")
-    )
+    extracts = read_extracts(spark, data_dir, ["raw_vendors", "raw_vendors_update"])
+    return history.extract_drift(*extracts.values())
 
 
 def check_version_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,23 +121,28 @@ def check_report_tieout(
 ) -> DataFrame:
     """Tie the six standard reports back to the facts.
 
-    The checks inside the reports, such as percentages that reach 100, are stored as
-    ``audit/report_shapes``, and vendors with an implausible DPO as ``exceptions/implausible_dpo``.
+    Checks inside the reports, such as percentages that reach 100, are stored as
+    ``audit/report_shapes`` and stop the job if they fail. Vendors with an implausible DPO are
+    stored as ``exceptions/implausible_dpo``.
     """
     books = Books.open(spark, data_dir).materialized(
         "raw_invoices", "raw_payments", "raw_purchase_orders", "vendor_versions"
     )
-    reports = {name: report.build(books, as_of) for name, report in STANDARD_REPORTS.items()}
-    warehouse = Warehouse(spark, warehouse_dir)
-    implausible = tieout.implausible_dpo(reports[tieout.DPO])
-    figures, _ = concurrently(
-        spark,
-        [
-            partial(tieout.TieOut, reports, books),
-            partial(warehouse.publish, "exceptions", "implausible_dpo", implausible),
-        ],
+
+    def build(name: str) -> DataFrame:
+        report = STANDARD_REPORTS[name].build(books, as_of)
+        return materialize(report) if name in (tieout.DPO, tieout.SPEND) else report
+
+    jobs = [partial(build, name) for name in STANDARD_REPORTS]
+    reports = dict(zip(STANDARD_REPORTS, concurrently(spark, jobs)))
+    figures = tieout.TieOut(reports, books)
+    Warehouse(spark, warehouse_dir).publish_all(
+        {
+            ("audit", "report_shapes"): outcome_table(spark, figures.shapes()),
+            ("exceptions", "implausible_dpo"): tieout.implausible_dpo(reports[tieout.DPO]),
+        }
     )
-    warehouse.publish("audit", "report_shapes", outcome_table(spark, figures.shapes()))
+    require(figures.shapes())
     return outcome_table(spark, figures.totals()).select(
         "check_name", F.col("observed").alias("reported"), "expected", "result"
     )

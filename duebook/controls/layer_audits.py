@@ -96,7 +96,7 @@ def silver_table(name: str, stored: DataFrame, removed: DataFrame, source: DataF
     rules = silver.RULES[name]
     types = dict(stored.dtypes)
     texts = [F.col(column) for column, kind in types.items() if kind == "string"]
-    labels = {column: (*VOCABULARIES[column], UNKNOWN) for column in types if column in VOCABULARIES}
+    labels = {column: (*VOCABULARIES[column], UNKNOWN) for column in types.keys() & VOCABULARIES}
     violations = measure(
         stored,
         silver_rows=F.count("*"),

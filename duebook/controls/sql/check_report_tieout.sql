@@ -12,7 +12,8 @@ WITH figures(check_name, shown, implied) AS (VALUES
         (SELECT count(*) FROM clean_payments JOIN clean_invoices USING (invoice_id))),
     ('pairs_once', (SELECT count(*) FROM duplicate_invoice_pairs),
         (SELECT count(DISTINCT list_sort([invoice_1, invoice_2])) FROM duplicate_invoice_pairs)),
-    ('match_exceptions', (SELECT count(*) FROM three_way_match WHERE exception_type LIKE '%billed%'),
+    ('match_exceptions',
+        (SELECT count(*) FROM three_way_match WHERE exception_type LIKE '%billed%'),
         (SELECT count(*) FROM three_way_match WHERE match_status = 'Exception - Review')),
     ('history_no_fanout', (SELECT count(*) FROM vendor_history_at_invoice),
         (SELECT count(DISTINCT invoice_id) FROM vendor_history_at_invoice))

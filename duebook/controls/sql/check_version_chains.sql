@@ -4,7 +4,8 @@ WITH ranges AS (
            effective_start_date AS first_day, effective_end_date AS last_day
     FROM legacy_vendor_versions
 ), inspected AS (
-    SELECT *, lead(first_day) OVER (PARTITION BY vendor_id ORDER BY first_day, vendor_key) AS next_day,
+    SELECT *,
+           lead(first_day) OVER (PARTITION BY vendor_id ORDER BY first_day, vendor_key) AS next_day,
            (SELECT count(*) FROM ranges b
             WHERE b.vendor_id = a.vendor_id AND b.vendor_key > a.vendor_key
               AND b.first_day <= a.last_day AND a.first_day <= b.last_day) AS overlapped

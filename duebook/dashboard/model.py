@@ -36,8 +36,9 @@ _VERSION_ATTRIBUTES = ("vendor_name", "category", "region", "payment_terms")
 _VENDOR_ATTRIBUTES = ("vendor_id", *_VERSION_ATTRIBUTES)
 _DATE_ATTRIBUTES = {**CALENDAR_COLUMNS, "month_start": month_start}
 _ACCOUNT_ATTRIBUTES = ("account_name", "cost_center", "department")
+_INVOICE_ATTRIBUTES = ("status", "aging_bucket")
 
-ATTRIBUTES = (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES, *_ACCOUNT_ATTRIBUTES, "status", "aging_bucket")
+ATTRIBUTES = (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES, *_ACCOUNT_ATTRIBUTES, *_INVOICE_ATTRIBUTES)
 
 _DESCRIBED_BY = {
     Fact.INVOICES: ATTRIBUTES,
@@ -93,7 +94,8 @@ class Dashboard:
         return figures.select(*by, *[MEASURES[name].formula(name).alias(name) for name in measures])
 
     def _check(self, measures: Collection[str], by: Sequence[str], subtotals: bool) -> None:
-        unknown = (set(measures) - set(MEASURES)) | ({*by, *self.selection.values} - set(ATTRIBUTES))
+        attributes = {*by, *self.selection.values}
+        unknown = set(measures).difference(MEASURES) | attributes.difference(ATTRIBUTES)
         if unknown:
             raise ValueError(f"unknown measures or attributes: {sorted(unknown)}")
         if not any(set(by) <= set(_DESCRIBED_BY[MEASURES[name].fact]) for name in measures):
@@ -104,7 +106,7 @@ class Dashboard:
     def _selected_rows(
         self, fact: Fact, grain: Sequence[str], measures: Collection[str]
     ) -> DataFrame:
-        """The fact's rows that pass the slicers. Only dimensions that are asked about are joined."""
+        """The fact's rows that pass the slicers. Only the dimensions in use are joined."""
         ticked = {
             attribute: values
             for attribute, values in self.selection.values.items()

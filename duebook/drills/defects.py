@@ -61,7 +61,7 @@ class Planter:
         return orders.withColumns({"is_mispriced": mispriced, "billed": billed.cast(MONEY)})
 
     def split_invoices(self, billed_orders: DataFrame) -> DataFrame:
-        """Bill each order in one to three invoices, weeks apart, that add up to ``billed`` exactly."""
+        """Bill each order in one to three invoices, weeks apart, that add up to ``billed``."""
         part, parts, billed = F.col("part"), F.col("parts"), F.col("billed")
         even_share = (billed / parts).cast(MONEY)
         amount = F.when(part < parts, even_share).otherwise(billed - even_share * (parts - 1))
@@ -85,7 +85,7 @@ class Planter:
         return orders.withColumn("is_off_order", self.draw("off order", "po_id") < share)
 
     def near_duplicates(self, invoices: DataFrame, share: float) -> DataFrame:
-        """Copies of some invoices, close enough in time that the duplicate control must see them."""
+        """Copies of some invoices, near enough that the duplicate control must see them."""
         return repeat_invoices(
             invoices.where(self.draw("repeated", "invoice_id") < share),
             F.concat("invoice_id", F.lit("-R")),
@@ -117,14 +117,13 @@ class Planter:
             days_after_due.alias("days_after_due"),
         )
 
-    def blanks(self, rows: DataFrame, row_id: str, columns: Sequence[str], share: float) -> DataFrame:
-        """Empty some values of these columns."""
-        return rows.withColumns(
-            {name: F.when(self.draw(f"blank {name}", row_id) >= share, F.col(name)) for name in columns}
-        )
+    def blanks(self, rows: DataFrame, row_id: str, column: str, share: float) -> DataFrame:
+        """Empty some values of a column."""
+        is_kept = self.draw(f"blank {column}", row_id) >= share
+        return rows.withColumn(column, F.when(is_kept, F.col(column)))
 
     def vendor_changes(self, vendors: DataFrame, share: float, as_of: date) -> DataFrame:
-        """The vendors as extracted later, where those with ``is_changed`` have agreed other terms."""
+        """The vendors as extracted later; those with ``is_changed`` have agreed other terms."""
         changed = self.draw("changed", "vendor_id") < share
         others = F.array_except(F.lit(list(TERM_DAYS)), F.array("payment_terms"))
         terms = F.get(others, self.between("terms", "vendor_id", 0, len(TERM_DAYS) - 2))

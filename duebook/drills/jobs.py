@@ -22,8 +22,12 @@ def rehearsal_delivery(
     """Write a CSV delivery with planted defects under ``staging``, and return what was planted.
 
     The delivery is as large as the real order book and can be fed to a refresh like any other.
+    The totals that such a refresh must reproduce are stored as ``audit/planted_totals``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts, truth = make_rehearsal(Books.open(spark, data_dir), as_of, seed)
+    extracts, truth, totals = make_rehearsal(Books.open(spark, data_dir), as_of, seed)
     stage_delivery(warehouse, {**extracts, "fx_rates": read_table(spark, data_dir, "fx_rates")})
-    return warehouse.publish("audit", "planted_findings", truth)
+    planted, _ = warehouse.publish_all(
+        {("audit", "planted_findings"): truth, ("audit", "planted_totals"): totals}
+    )
+    return planted

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.drills.defects import Planter
+from duebook.functions.aging import is_overdue, is_unpaid
+from duebook.functions.money import total
 from duebook.layers.books import Books
 from duebook.layers.dimensions import account_dimension
+from duebook.layers.facts import settlements
 from duebook.operators.joins import lookup
 from duebook.operators.sets import stack
 from duebook.policy import UNKNOWN, VOCABULARIES
 from duebook.sources.tables import EXTRACT_COLUMNS
 from duebook.sources.workspace import materialize
 
-# Orders outside this range stay unbilled: cents could not carry their variance, or it could overflow.
+# Other orders stay unbilled: whole cents could not carry their variance, or it could overflow.
 _BILLABLE_AMOUNTS = (1, 10**11)
 
 
@@ -36,21 +39,38 @@ class DefectShares:
 
 
 class Rehearsal(NamedTuple):
-    """The six raw extracts, and the ``truth``: one row per finding that was planted in them."""
+    """Six raw extracts, one row of ``truth`` per planted finding, and their true ``totals``."""
 
     extracts: dict[str, DataFrame]
     truth: DataFrame
+    totals: DataFrame
+
+
+def control_totals(invoices: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """Headline figures per entered currency, which loading and cleaning must leave as they are."""
+    billed = invoices.groupBy("currency").agg(
+        F.count("*").alias("invoices"),
+        total("amount").alias("invoiced"),
+        total("amount", is_unpaid()).alias("outstanding"),
+        total("amount", is_overdue(as_of)).alias("overdue"),
+    )
+    paid = (
+        settlements(payments, invoices)
+        .groupBy("currency")
+        .agg(total("amount_paid").alias("paid"), F.avg("days_to_pay").alias("avg_dpo_days"))
+    )
+    return billed.join(paid, "currency", "left")
 
 
 def findings_in(
-    rows: DataFrame, record_id: str, conditions: Mapping[str, Column], other_id: Column | None = None
+    rows: DataFrame, record_id: str, conditions: Mapping[str, Column], other_id: str | None = None
 ) -> DataFrame:
     """A row of ``finding``, ``record_id`` and ``other_id`` for each condition that a row meets."""
     met = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
     return rows.select(
         F.explode(met).alias("finding"),
         F.col(record_id).alias("record_id"),
-        (F.lit(None) if other_id is None else other_id).cast("string").alias("other_id"),
+        (F.lit(None) if other_id is None else F.col(other_id)).cast("string").alias("other_id"),
     )
 
 
@@ -75,7 +95,7 @@ def make_rehearsal(
     }
     is_copy, is_new = F.isnotnull("original_id"), F.col("is_new")
     truth = [
-        findings_in(invoices, "original_id", {"NEAR_DUPLICATE": is_copy}, F.col("invoice_id")),
+        findings_in(invoices, "original_id", {"NEAR_DUPLICATE": is_copy}, "invoice_id"),
         findings_in(
             invoices.where("po_id IS NOT NULL"),
             "po_id",
@@ -86,7 +106,7 @@ def make_rehearsal(
             "invoice_id",
             {
                 "NON_PO_SPEND": F.col("is_off_order"),
-                "UNPAID": F.col("status") == "Unpaid",
+                "UNPAID": is_unpaid(),
                 "INVOICE_LOADED_TWICE": planter.is_loaded_twice("invoice_id", shares.double_loads),
             },
         ),
@@ -110,15 +130,15 @@ def make_rehearsal(
         ),
     ]
     extracts = {name: _as_delivered(planter, name, rows) for name, rows in tables.items()}
-    return Rehearsal(extracts, stack(truth))
+    return Rehearsal(extracts, stack(truth), control_totals(invoices, payments, as_of))
 
 
 def _vendors(planter: Planter, vendors: DataFrame, as_of: date, shares: DefectShares) -> DataFrame:
     optional = ["payment_terms", "region"]
     dated = vendors.where(F.col("creation_date") <= as_of).replace(UNKNOWN, None, optional)
-    return planter.blanks(dated, "vendor_id", optional, shares.blank_vendor_values).withColumn(
-        "is_new", planter.draw("new", "vendor_id") < shares.new_vendors
-    )
+    for column in optional:
+        dated = planter.blanks(dated, "vendor_id", column, shares.blank_vendor_values)
+    return dated.withColumn("is_new", planter.draw("new", "vendor_id") < shares.new_vendors)
 
 
 def _invoices(
@@ -133,10 +153,10 @@ def _invoices(
     # A copy could cancel out an under-billing, so mispriced orders get none.
     copies = planter.near_duplicates(originals.where("NOT is_mispriced"), shares.near_duplicates)
     keyed_accounts = account_dimension(accounts).select("account_key", "account_id")
-    invoices = stack([originals, copies]).withColumn(
-        "account_key", planter.between("account", "vendor_id", 1, keyed_accounts.count()).cast("bigint")
-    )
-    return planter.unpaid_by_band(lookup(invoices, keyed_accounts, "account_key"), as_of).withColumns(
+    account_key = planter.between("account", "vendor_id", 1, keyed_accounts.count()).cast("bigint")
+    invoices = stack([originals, copies]).withColumn("account_key", account_key)
+    coded = lookup(invoices, keyed_accounts, "account_key")
+    return planter.unpaid_by_band(coded, as_of).withColumns(
         {
             "gl_account_id": F.coalesce("account_id", F.lit(UNKNOWN)),
             "po_id": F.when(~F.col("is_off_order"), F.col("po_id")),
@@ -148,6 +168,6 @@ def _as_delivered(planter: Planter, name: str, rows: DataFrame) -> DataFrame:
     """The extract's columns as text, with mixed date formats and untidy labels."""
     columns = EXTRACT_COLUMNS[name]
     row_id = columns[0]
-    labels = [column for column in columns if column in (*VOCABULARIES, "currency", "payment_terms")]
+    labels = sorted({*VOCABULARIES, "currency", "payment_terms"}.intersection(columns))
     noisy = planter.text_noise(planter.date_formats(rows.select(*columns), row_id), row_id, labels)
     return noisy.select(*[F.col(column).cast("string") for column in columns])

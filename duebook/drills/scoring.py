@@ -19,48 +19,39 @@ from duebook.reports.matching import exception_orders
 def detected_findings(extracts: Mapping[str, DataFrame], fx_rates: DataFrame) -> DataFrame:
     """Everything that the library finds in raw extracts, in the shape of a rehearsal's truth."""
     books = Books.from_extracts(extracts, fx_rates).materialized("raw_invoices")
+    invoices, later_vendors = books.invoices, books["raw_vendors_update"]
     first_versions = dimensions.initial_vendor_versions(books["raw_vendors"])
+    changes = dimensions.vendor_changes(first_versions, later_vendors).where("will_apply")
     repeats = raw.repeated_ids({name: extracts[name] for name in ("raw_invoices", "raw_payments")})
-    always, table, flags = F.lit(True), F.col("table_name"), F.col("data_quality_flags")
-    change = F.when(F.col("will_apply"), F.col("change_type"))
+    pairs, settled = suspected_pairs(invoices), settlements(books.payments, invoices)
+    exceptions = exception_orders(books.orders, invoices)
+
+    always, table, change = F.lit(True), F.col("table_name"), F.col("change_type")
+    double_loads = {
+        "INVOICE_LOADED_TWICE": table == "raw_invoices",
+        "PAYMENT_LOADED_TWICE": table == "raw_payments",
+    }
+    history = {"NEW_VENDOR": change == "NEW", "CHANGED_VENDOR": change == "CHANGED"}
+    blanks = {
+        flag: F.col("data_quality_flags").contains(flag)
+        for flag in ("MISSING_PAYMENT_TERMS", "MISSING_REGION")
+    }
     return stack(
         [
-            findings_in(
-                suspected_pairs(books.invoices), "invoice_1", {"NEAR_DUPLICATE": always}, F.col("invoice_2")
-            ),
-            findings_in(
-                exception_orders(books.orders, books.invoices), "po_id", {"MATCH_EXCEPTION": always}
-            ),
-            findings_in(
-                books.invoices, "invoice_id", {"NON_PO_SPEND": F.isnull("po_id"), "UNPAID": is_unpaid()}
-            ),
-            findings_in(
-                settlements(books.payments, books.invoices), "payment_id", {"LATE_PAYMENT": F.col("is_late")}
-            ),
-            findings_in(
-                repeats.where("kind = 'DOUBLE_LOAD'"),
-                "record_id",
-                {
-                    "INVOICE_LOADED_TWICE": table == "raw_invoices",
-                    "PAYMENT_LOADED_TWICE": table == "raw_payments",
-                },
-            ),
-            findings_in(
-                dimensions.vendor_changes(first_versions, books["raw_vendors_update"]),
-                "vendor_id",
-                {"NEW_VENDOR": change == "NEW", "CHANGED_VENDOR": change == "CHANGED"},
-            ),
-            findings_in(
-                books["raw_vendors_update"],
-                "vendor_id",
-                {flag: flags.contains(flag) for flag in ("MISSING_PAYMENT_TERMS", "MISSING_REGION")},
-            ),
+            findings_in(pairs, "invoice_1", {"NEAR_DUPLICATE": always}, "invoice_2"),
+            findings_in(exceptions, "po_id", {"MATCH_EXCEPTION": always}),
+            findings_in(invoices, "invoice_id", {"NON_PO_SPEND": F.isnull("po_id")}),
+            findings_in(invoices, "invoice_id", {"UNPAID": is_unpaid()}),
+            findings_in(settled, "payment_id", {"LATE_PAYMENT": F.col("is_late")}),
+            findings_in(repeats.where("kind = 'DOUBLE_LOAD'"), "record_id", double_loads),
+            findings_in(changes, "vendor_id", history),
+            findings_in(later_vendors, "vendor_id", blanks),
         ]
     )
 
 
 def score(detected: DataFrame, truth: DataFrame) -> DataFrame:
-    """Per finding, how many were planted, recovered by identity, missed, and found though unplanted.
+    """Per finding: how many were planted, recovered by identity, missed, and found unplanted.
 
     Only near-duplicates may rightly be unplanted: two bills of one vendor can agree by chance.
     """

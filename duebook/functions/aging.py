@@ -1,4 +1,4 @@
-"""What is owed on an invoice, and for how long. The expressions read ``status`` and ``due_date``."""
+"""What is owed on an invoice, and for how long, going by its ``status`` and ``due_date``."""
 
 from datetime import date
 

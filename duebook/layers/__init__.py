@@ -1 +1 @@
-"""The transformations of each warehouse layer: Bronze as delivered, Silver clean, Gold as a star."""
+"""The rules of each warehouse layer: Bronze as delivered, Silver clean, Gold as a star."""

@@ -14,14 +14,14 @@ def bind_vendor(documents: DataFrame, versions: DataFrame, day: str) -> DataFram
 
 
 def settlements(
-    payments: DataFrame, invoices: DataFrame, *invoice_columns: str, how: str = "inner"
+    payments: DataFrame, invoices: DataFrame, *carried: str, how: str = "inner"
 ) -> DataFrame:
-    """Payments with their invoice's vendor and dates, and how long the payment took.
+    """Payments with their invoice's vendor, dates and ``carried`` columns, and the days taken.
 
     ``days_to_pay`` may be negative; ``days_late`` is at least 0. With ``how="left"``, a payment
     without an invoice stays and has nulls in all of these.
     """
-    billed = invoices.select("invoice_id", "vendor_id", "invoice_date", "due_date", *invoice_columns)
+    billed = invoices.select("invoice_id", "vendor_id", "invoice_date", "due_date", *carried)
     past_due = F.datediff("payment_date", "due_date")
     return lookup(payments.drop(*billed.columns[1:]), billed, "invoice_id", how).withColumns(
         {
@@ -60,7 +60,8 @@ def order_fact(orders: DataFrame, versions: DataFrame) -> DataFrame:
 def invoice_fact(invoices: DataFrame, versions: DataFrame, keyed_accounts: DataFrame) -> DataFrame:
     """One row per clean invoice, with its vendor version, its account and the terms as issued."""
     accounts = keyed_accounts.select(F.col("account_id").alias("gl_account_id"), "account_key")
-    return lookup(bind_vendor(invoices, versions, "invoice_date"), accounts, "gl_account_id").select(
+    bound = bind_vendor(invoices, versions, "invoice_date")
+    return lookup(bound, accounts, "gl_account_id").select(
         "invoice_id",
         "vendor_key",
         "vendor_id",
@@ -112,6 +113,7 @@ def moved_invoices(fact: DataFrame, versions: DataFrame) -> DataFrame:
         fact,
         versions,
         "invoice_date",
+        new_key="vendor_key",
         new_version="version_number",
         new_category="category",
         new_terms="payment_terms",
@@ -127,4 +129,16 @@ def moved_invoices(fact: DataFrame, versions: DataFrame) -> DataFrame:
         "new_category",
         "old_terms",
         "new_terms",
+        "new_key",
+    )
+
+
+def rebound(fact: DataFrame, moved: DataFrame) -> DataFrame:
+    """The invoice or the payment fact with the new vendor keys of the :func:`moved_invoices`."""
+    repairs = moved.select("invoice_id", "new_key", "new_version")
+    return (
+        lookup(fact, repairs, "invoice_id")
+        .withColumn("vendor_key", F.coalesce("new_key", "vendor_key"))
+        .withColumn("vendor_version", F.coalesce("new_version", "vendor_version"))
+        .select(*fact.columns)
     )

@@ -33,7 +33,8 @@ SELECT r.table_name, r.extract_no,
        CASE WHEN (trim(r.vendor_id, ' ') <> '' AND name <> '' AND trim(r.currency, ' ') <> '')
                  IS NOT TRUE THEN 'MISSING_VALUE' END AS reason
 FROM named r
-LEFT JOIN vocabulary c ON c.column_name = 'category' AND upper(c.label) = upper(trim(r.category, ' '))
+LEFT JOIN vocabulary c
+    ON c.column_name = 'category' AND upper(c.label) = upper(trim(r.category, ' '))
 LEFT JOIN vocabulary g ON g.column_name = 'region' AND upper(g.label) = upper(trim(r.region, ' '))
 LEFT JOIN date_readings created ON created.raw = r.creation_date
 LEFT JOIN date_readings updated ON updated.raw = r.last_update_date

@@ -1,7 +1,7 @@
 """Each model, trained and applied straight from a folder of raw tables.
 
-Scores go to ``scores/<name>`` and their quality to ``audit/<name>_quality``, below ``warehouse_dir``
-or a new folder under the session's shared folder. Trained models go to ``models/<name>/<run>``.
+Scores go to ``scores/<name>``, their quality to ``audit/<name>_quality`` and trained models to
+``models/<name>/<run>``, below ``warehouse_dir`` or a new folder under the session's shared folder.
 """
 
 import logging

@@ -124,10 +124,10 @@ def _fit(
 ) -> Fit:
     """Train on the invoices whose ``label`` is not null, and score those from the cutoff on."""
     features = _features()
-    kept = ("invoice_id", "vendor_id", "invoice_date", "due_date", "amount_usd", "first_payment_date")
     examples = materialize(
         _invoices_in_context(books).select(
-            *kept,
+            *("invoice_id", "vendor_id", "amount_usd"),
+            *("invoice_date", "due_date", "first_payment_date"),
             label.alias("label"),
             *[or_zero(value.cast("double")).alias(name) for name, value in features.items()],
         )
@@ -151,9 +151,9 @@ def _fit(
         "vendor_record", (excess - own_excess) / (weight - 1)
     )
     inputs = [*features, "vendor_record"]
-    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), estimator]).fit(
-        materialize(training.select("label", *inputs))
-    )
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    rows = materialize(training.select("label", *inputs))
+    model = Pipeline(stages=[assembler, estimator]).fit(rows)
     return Fit(model.transform(new.fillna({"vendor_record": 0.0})), model, records)
 
 
@@ -164,7 +164,8 @@ def _invoices_in_context(books: Books) -> DataFrame:
         "invoice_date",
         *("category", "region", "payment_terms_days"),
     )
-    return lookup(invoices, books.orders.select("po_id", "po_amount", "goods_receipt_date"), "po_id")
+    orders = books.orders.select("po_id", "po_amount", "goods_receipt_date")
+    return lookup(invoices, orders, "po_id")
 
 
 def _features() -> dict[str, Column]:

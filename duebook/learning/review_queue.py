@@ -1,8 +1,8 @@
 """Ranking all invoices by how unusual they are for their vendor.
 
 Each signal is a distance in standard deviations from the vendor's other invoices, so that an
-outlier cannot hide by pulling the mean towards itself. The signals are damped before they are added,
-which ranks an invoice that is odd in several ways above one that is extreme in just one.
+outlier cannot hide by pulling the mean towards itself. The signals are damped before they are
+added, which ranks an invoice that is odd in several ways above one that is extreme in just one.
 """
 
 from typing import NamedTuple
@@ -45,7 +45,8 @@ def review_queue(invoices: DataFrame, orders: DataFrame, versions: DataFrame) ->
         F.count("*").alias("invoices"),
         *[moment for name in traits for moment in _moments(name)],
     )
-    account_use = measured.groupBy("vendor_id", "gl_account_id").agg(F.count("*").alias("on_account"))
+    coding = ["vendor_id", "gl_account_id"]
+    account_use = measured.groupBy(*coding).agg(F.count("*").alias("on_account"))
     deviation = {name: _deviation(name, trait.usual_spread) for name, trait in traits.items()}
     signals = {
         "amount_signal": deviation["magnitude"],
@@ -59,7 +60,7 @@ def review_queue(invoices: DataFrame, orders: DataFrame, versions: DataFrame) ->
         {name.removesuffix("_signal").upper(): F.col(name) >= NOTABLE_DEVIATION for name in signals}
     )
     scored = (
-        lookup(lookup(measured, habits, "vendor_id"), account_use, ["vendor_id", "gl_account_id"])
+        lookup(lookup(measured, habits, "vendor_id"), account_use, coding)
         .select(*shown, *[F.round(signal, 3).alias(name) for name, signal in signals.items()])
         .withColumns({"suspicion_score": F.round(score, 3), "reasons": reasons})
     )
@@ -87,7 +88,7 @@ def _moments(name: str) -> list[Column]:
 
 
 def _deviation(name: str, usual_spread: int) -> Column:
-    """Distance from the mean of the vendor's other invoices; 0 without a value or without others."""
+    """Distance from the mean of the vendor's other invoices; 0 if either side is unknown."""
     value = F.col(name)
     others = F.col(f"{name}_count") - 1
     mean = F.try_divide(F.col(f"{name}_sum") - value, others)

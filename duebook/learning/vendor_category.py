@@ -35,16 +35,18 @@ def suggest_categories(invoices: DataFrame, accounts: DataFrame, versions: DataF
     trait_weights = traits.groupBy("trait").agg(
         *[value.alias(name) for name, value in by_category.items()]
     )
+
+    def fit(place: int) -> Column:
+        among_peers = F.col(f"in_{place}") - _own(place, weight)
+        return F.sum(weight * F.log1p(among_peers)).alias(f"fit_{place}")
+
     vendors = (
         lookup(traits, trait_weights, "trait")
         .groupBy("vendor_id", "current_category")
         .agg(
             F.max("invoices").alias("invoice_count"),
             F.sum(weight).alias("weight"),
-            *[
-                F.sum(weight * F.log1p(F.col(f"in_{place}") - _own(place, weight))).alias(f"fit_{place}")
-                for place in _CATEGORIES
-            ],
+            *map(fit, _CATEGORIES),
         )
     )
 
@@ -55,7 +57,8 @@ def suggest_categories(invoices: DataFrame, accounts: DataFrame, versions: DataF
         return F.round(F.log(peers) + F.col(f"fit_{place}") - weight * F.log(peer_weight), 9)
 
     scores, best = F.col("scores"), F.array_max("scores")
-    suggestion = F.get(F.lit(list(_CATEGORIES.values())), F.array_position(scores, best).cast("int") - 1)
+    winner = F.array_position(scores, best).cast("int") - 1
+    suggestion = F.get(F.lit(list(_CATEGORIES.values())), winner)
     evidence = sum(F.coalesce(F.exp(scores[place] - best), F.lit(0.0)) for place in _CATEGORIES)
     return vendors.withColumn("scores", F.array(*map(log_posterior, _CATEGORIES))).select(
         "vendor_id",

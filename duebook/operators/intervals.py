@@ -47,8 +47,9 @@ class Ranges:
         # All ranges of one start but the last are followed by another range of that same start.
         among_equals = F.col("misfits") - (expected != F.col("start")).cast("int")
         next_start = F.lead("start").over(Window.partitionBy(self.key).orderBy("start"))
+        before_next = or_zero((expected != next_start).cast("int"))
         return (
-            starts.withColumn("broken", among_equals + or_zero((expected != next_start).cast("int")))
+            starts.withColumn("broken", among_equals + before_next)
             .groupBy(self.key)
             .agg(F.sum("broken").alias("broken_links"))
         )

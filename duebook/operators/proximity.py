@@ -16,7 +16,7 @@ from duebook.operators.running import running_totals
 
 @dataclass(frozen=True)
 class Proximity:
-    """Two rows are partners if their ``keys`` are equal and their ``day`` is at most ``days`` apart.
+    """Rows are partners if their ``keys`` are equal and their ``day`` is at most ``days`` apart.
 
     ``row_id`` tells rows apart and orders them. None of these columns may be null.
     """
@@ -53,7 +53,7 @@ class Proximity:
         own, other = ["own_day", "own_tile"], ["other_day", "other_tile"]
         hosts = seats.where("_involved").select(*self.keys, *own, *other, "row")
         guests = seats.select(*self.keys, *other, *own, "row", "_involved")
-        # A fixed task count, as Spark would merge partitions by their small input, not their output.
+        # A fixed task count, or Spark would merge partitions for their small input.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         met = (
             hosts.toDF(*meeting, "host")

@@ -29,5 +29,5 @@ def tally_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def rows_differing() -> Column:
-    """Aggregate over :func:`tally_rows`: the rows that one table holds more often than the other."""
+    """Aggregate over :func:`tally_rows`: rows that one table holds more often than the other."""
     return or_zero(F.sum(F.abs(F.col("actual_copies") - F.col("expected_copies"))))

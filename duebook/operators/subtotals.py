@@ -17,7 +17,7 @@ def add_up(figures: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def with_subtotals(figures: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Add a row for every way of putting 'All' in place of labels. The grand total always exists."""
+    """Add rows with 'All' in place of any of the labels. The grand total always exists."""
     for label in labels:
         choices = F.array(F.col(label).cast("string"), F.lit("All"))
         figures = figures.withColumn(label, F.explode(choices))

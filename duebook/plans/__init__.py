@@ -1 +1 @@
-"""Jobs of several steps that write the warehouse: the loads, the exports, the refresh and its gate."""
+"""Jobs of several steps that write the warehouse: loads, exports, the refresh and its gate."""

@@ -26,6 +26,8 @@ from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
 from duebook.sources.tables import EXTRACT_COLUMNS, literal_table, read_table, spread
 from duebook.sources.warehouse import Warehouse
 
+_LINEAGE_FIGURES = ("source_files", "first_source_file", "loaded_at")
+
 
 def bronze_load_extracts(
     spark: SparkSession,
@@ -35,12 +37,19 @@ def bronze_load_extracts(
 ) -> DataFrame:
     """Stage the six extracts as CSV, land them in Bronze, and prove that no value changed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
-    delivery = bronze_load.stage_delivery(warehouse, extracts)
-    bronze_load.load(warehouse, bronze_load.open_delivery(spark, delivery))
+    extracts = _land_extracts(warehouse, data_dir)
     audits = bronze_load.audit(warehouse, extracts, row_by_row=True, row_bounds=row_bounds)
+    return sign_off(warehouse, "bronze", audits).drop(*_LINEAGE_FIGURES)
+
+
+def bronze_lineage_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land the six extracts in Bronze, and tell from which files and when each table was filled."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    audits = bronze_load.audit(warehouse, _land_extracts(warehouse, data_dir))
     figures = sign_off(warehouse, "bronze", audits)
-    return figures.drop("source_files", "first_source_file", "loaded_at")
+    return figures.select("table_name", "rows_loaded", *_LINEAGE_FIGURES)
 
 
 def bronze_file_acceptance(
@@ -59,7 +68,9 @@ def bronze_load_invoice_files(
     return bronze_load.load_invoice_files(Warehouse(spark, warehouse_dir), lines)
 
 
-def silver_vendors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_vendors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Clean both vendor extracts by the same rules; ``extract_no`` tells them apart."""
     tables = _load_silver(spark, data_dir, warehouse_dir, "raw_vendors", "raw_vendors_update")
     return stack(
@@ -75,12 +86,16 @@ def silver_purchase_orders(
     return _load_silver(spark, data_dir, warehouse_dir, "raw_purchase_orders")[0]
 
 
-def silver_invoices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_invoices(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Clean the invoices, removing double loads but keeping what looks billed twice."""
     return _load_silver(spark, data_dir, warehouse_dir, "raw_invoices")[0]
 
 
-def silver_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_payments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Clean the payments and flag odd methods and amounts."""
     return _load_silver(spark, data_dir, warehouse_dir, "raw_payments")[0]
 
@@ -92,11 +107,16 @@ def silver_quarantine(
     warehouse = Warehouse(spark, warehouse_dir)
     extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
     fx_rates = read_table(spark, data_dir, "fx_rates")
-    jobs = [partial(silver_load.quarantine, warehouse, *item, fx_rates) for item in extracts.items()]
+    jobs = [
+        partial(silver_load.quarantine, warehouse, name, extract, fx_rates)
+        for name, extract in extracts.items()
+    ]
     return silver_load.quarantine_list(dict(zip(extracts, concurrently(spark, jobs))))
 
 
-def silver_load_all(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def silver_load_all(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Clean all six extracts into Silver, and account for every row that was removed."""
     warehouse = Warehouse(spark, warehouse_dir)
     extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
@@ -114,12 +134,15 @@ def dim_date(
 ) -> DataFrame:
     """Build the calendar dimension, and show how many documents fall on each of its days."""
     calendar = gold_load.load_calendar(Warehouse(spark, warehouse_dir), start, end)
-    return calendar.join(documents_per_day(Books.open(spark, data_dir)), "full_date", "left").select(
+    documents = documents_per_day(Books.open(spark, data_dir))
+    return calendar.join(documents, "full_date", "left").select(
         *calendar.columns, or_zero("fact_rows").alias("fact_rows")
     )
 
 
-def dim_gl_account(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_gl_account(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Clean the account master and replace the account dimension with it."""
     warehouse = Warehouse(spark, warehouse_dir)
     (accounts,) = silver_load.load(warehouse, _tables(spark, data_dir, "raw_gl_accounts")).values()
@@ -161,7 +184,7 @@ def dim_vendor_scd2_merge(
 def dim_vendor_extract_replay(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the later vendor extracts in order, carrying on from wherever an earlier run stopped."""
+    """Apply the later vendor extracts in order, carrying on where an earlier run stopped."""
     warehouse = Warehouse(spark, warehouse_dir)
     if not vendor_history.applied_extracts(warehouse):
         vendor_history.load(warehouse, Books.open(spark, data_dir))
@@ -205,7 +228,9 @@ def fact_invoice_rebind(
     return gold_load.rebind_invoices(warehouse)
 
 
-def gold_load_star(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gold_load_star(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the whole star, and reconcile the rows and money of each fact with Silver."""
     warehouse = Warehouse(spark, warehouse_dir)
     books = Books.open(spark, data_dir).materialized(
@@ -240,7 +265,9 @@ def view_three_way_match(
     return views.publish_view(Books.from_star(warehouse), views.THREE_WAY_MATCH_VIEW)
 
 
-def export_gold_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def export_gold_csv(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Build the star and export its six tables as ordered CSV; return figures read back from it."""
     warehouse = Warehouse(spark, warehouse_dir)
     gold_load.load(warehouse, Books.open(spark, data_dir))
@@ -282,6 +309,14 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
     return {name: spread(read_table(spark, data_dir, name)) for name in names}
 
 
+def _land_extracts(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
+    """Take the raw tables through CSV into Bronze, and return them for comparison."""
+    extracts = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS)
+    delivery = bronze_load.stage_delivery(warehouse, extracts)
+    bronze_load.load(warehouse, bronze_load.open_delivery(warehouse.spark, delivery))
+    return extracts
+
+
 def _stage_delivery(warehouse: Warehouse, data_dir: str) -> str:
     tables = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS, "fx_rates")
     return bronze_load.stage_delivery(warehouse, tables)
@@ -292,7 +327,8 @@ def _load_silver(
 ) -> list[DataFrame]:
     has_amounts = any(silver.RULES[name].amount for name in names)
     fx_rates = read_table(spark, data_dir, "fx_rates") if has_amounts else None
-    stored = silver_load.load(Warehouse(spark, warehouse_dir), _tables(spark, data_dir, *names), fx_rates)
+    extracts = _tables(spark, data_dir, *names)
+    stored = silver_load.load(Warehouse(spark, warehouse_dir), extracts, fx_rates)
     return [business_columns(table) for table in stored.values()]
 
 

@@ -30,7 +30,7 @@ def by_paid_count(*, neither: str, one: str, both: str) -> Column:
 
 
 def suspected_pairs(invoices: DataFrame, *carried: str) -> DataFrame:
-    """One row per pair. ``invoice_1``, the lower id, supplies the amounts and ``carried`` columns."""
+    """One row per pair. The lower id, ``invoice_1``, supplies amounts and ``carried`` columns."""
     compared = invoices.select(*RULE_COLUMNS, "currency", "amount_usd", "po_id", "status", *carried)
     return DUPLICATE_RULE.pairs(compared).select(
         F.col("lower.invoice_id").alias("invoice_1"),

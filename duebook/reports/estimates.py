@@ -1,4 +1,4 @@
-"""Figures from small mergeable summaries, where the plain query would sort or shuffle everything."""
+"""Figures from small mergeable summaries, where a plain query would sort or shuffle all rows."""
 
 from decimal import Decimal
 

@@ -83,8 +83,8 @@ def exception_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 def itemised_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Billed orders with their variance, their USD total and the ids of their invoices.
 
-    The id list is one cell and grows with its order. Only the two outputs that show it build it;
-    :func:`exception_invoices` gives the same detail as rows for an order of any size.
+    ``invoice_ids`` is one cell and grows with its order. Spark does not build it for a caller that
+    drops the column, and :func:`exception_invoices` gives the detail as rows at any size.
     """
     ids = F.array_join(F.sort_array(F.collect_list("invoice_id")), ", ")
     return billed_orders(
@@ -129,8 +129,9 @@ def exception_invoices(orders: DataFrame, invoices: DataFrame) -> DataFrame:
         .select("po_id", exception_type().alias("exception_type"), "po_amount")
         .where(F.col("exception_type").isin("Over-billed", "Under-billed"))
     )
+    details = ("vendor_id", "invoice_date", "amount", "currency", "status")
     behind = lookup(invoices, exceptions, "po_id", "inner").select(
-        "invoice_id", *exceptions.columns, "vendor_id", "invoice_date", "amount", "currency", "status"
+        "invoice_id", *exceptions.columns, *details
     )
     return running_totals(
         behind, ["invoice_date", "invoice_id"], {"billed_to_date": "amount"}, within=["po_id"]

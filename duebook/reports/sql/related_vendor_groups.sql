@@ -1,6 +1,7 @@
 -- Vendors connected by a shared name or by billing each other's orders.
 WITH RECURSIVE vendors AS (
-    SELECT vendor_id, nullif(regexp_replace(upper(vendor_name), '[ [:punct:]]', '', 'g'), '') AS name
+    SELECT vendor_id,
+           nullif(regexp_replace(upper(vendor_name), '[ [:punct:]]', '', 'g'), '') AS name
     FROM current_vendors
 ), billing AS (
     SELECT DISTINCT i.vendor_id AS here, o.vendor_id AS there

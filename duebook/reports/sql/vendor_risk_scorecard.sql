@@ -1,7 +1,8 @@
 -- Every risk figure of each invoicing vendor.
 WITH spend AS (
     SELECT vendor_id, sum(amount_usd) AS spend_usd,
-           sum(if(status = 'Unpaid' AND due_date < DATE '2026-08-15', amount_usd, 0)) AS overdue_usd,
+           sum(if(status = 'Unpaid' AND due_date < DATE '2026-08-15', amount_usd, 0))
+               AS overdue_usd,
            sum(if(po_id IS NULL, amount_usd, 0)) AS non_po_usd
     FROM clean_invoices GROUP BY ALL
 )

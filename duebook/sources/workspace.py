@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        if urlparse(configured).path not in (context.getCheckpointDir() or ""):
+            context.setCheckpointDir(configured)
+        return configured
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="duebook-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="duebook-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:

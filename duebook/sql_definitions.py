@@ -33,5 +33,6 @@ def with_definitions(query: str) -> str:
                 needed[name] = _definitions()[name]
 
     gather(query)
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in {**needed, "result": query}.items())
+    needed["result"] = query
+    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {tables}\nSELECT * FROM result"

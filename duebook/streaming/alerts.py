@@ -16,6 +16,7 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
     as a change of status does, raises nothing, and a correction withdraws nothing. A pair is
     raised by the batch that brings the later of its two sightings, and so exactly once.
     """
+    inbox = warehouse.table("duplicate_alerts", "inbox")
     sightings = warehouse.table("duplicate_alerts", "sightings")
     alerts = warehouse.table("duplicate_alerts", "alerts")
     append_batch(sightings, invoices.select(*RULE_COLUMNS), OPENING_BATCH)
@@ -25,7 +26,7 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
         return lookup(sightings.read(), keys, DUPLICATE_RULE.keys, "left_semi")
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().join(stored_sightings_like(batch), list(RULE_COLUMNS), "left_anti")
+        unseen = batch.distinct().join(stored_sightings_like(batch), batch.columns, "left_anti")
         new = append_batch(sightings, unseen, batch_id)
         pairs = DUPLICATE_RULE.pairs(stored_sightings_like(new), F.col("batch_id") == batch_id)
         raised = pairs.select(
@@ -39,5 +40,5 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
         )
         append_batch(alerts, raised, batch_id)
 
-    drain(messages.select(*RULE_COLUMNS), warehouse.table("duplicate_alerts", "inbox"), raise_alerts)
+    drain(messages.select(*RULE_COLUMNS), inbox, raise_alerts)
     return alerts.read().drop("batch_id")

@@ -1,6 +1,6 @@
 """Each feed job, run on a folder of raw tables until it has caught up.
 
-Calling a job again with the same ``warehouse_dir`` processes just the files that have arrived since,
+Called again with the same ``warehouse_dir``, a job takes just the files that have arrived since,
 and resumes correctly after a stop. Without one, it starts afresh under the session's shared folder.
 """
 
@@ -113,10 +113,12 @@ def stream_payment_matching(
 ) -> DataFrame:
     """Match payments to invoices as both arrive, with days to pay and days late."""
     fx_rates = read_table(spark, data_dir, "fx_rates")
-    invoices, payments = (
-        silver.valid_rows(read_stream(spark, data_dir, name, files_per_batch), silver.RULES[name], fx_rates)
-        for name in ("raw_invoices", "raw_payments")
-    )
+
+    def valid_rows(name: str) -> DataFrame:
+        stream = read_stream(spark, data_dir, name, files_per_batch)
+        return silver.valid_rows(stream, silver.RULES[name], fx_rates)
+
+    invoices, payments = valid_rows("raw_invoices"), valid_rows("raw_payments")
     return matching.match_payments(invoices, payments, Warehouse(spark, warehouse_dir))
 
 

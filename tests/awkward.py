@@ -11,13 +11,13 @@ from duebook.policy import AS_OF, OPEN_END, TERM_DAYS, VOCABULARIES
 from duebook.sources.tables import EXTRACT_HEADERS
 
 _MISSING = (None, "", "  ")
-_ODD_TEXT = ('say "no", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "\ttab", "#1", "商会 😀", '"')
+_ODD_TEXT = ('"no", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "\ttab", "#1", "商会 😀", '"')
 _BAD_DATES = (
     *("2025-02-29", "2026-13-01", "2026-1-05", "31-APR-2026", "01-XXX-2026", "13/01/2026"),
     *("20260105", "2026-01-05\n", "\t2026-01-05", "2026-01-05T00", "0000-01-01", "٢٠٢٦-٠١-٠٥"),
 )
-_FAR_DAYS = (date(2016, 3, 31), date(2024, 2, 29), date(2023, 12, 31), date(2036, 4, 1), date(1500, 1, 1))
-_AMOUNTS = ("100", "100.00", "+100.004", "50", "52.50", "47.5", "105.01", "94.99", "0", "-100", "0.005")
+_FAR_DAYS = ("2016-03-31", "2024-02-29", "2023-12-31", "2036-04-01", "1500-01-01")
+_AMOUNTS = "100 100.00 +100.004 50 52.50 47.5 105.01 94.99 0 -100 0.005".split()
 _ODD_AMOUNTS = (
     *("1e2", ".5", "5.", "1,000.00", "$5", "(5)", "NaN", "1 0", "10\n"),
     *("9999999999999.995", "1" + "0" * 45, "-0.005", "0007.125", "-52.5", "1000.04"),
@@ -33,7 +33,10 @@ _RECORDS = (
     'F2,a\\,"b\\",""""," ", ,,,',
     ",,,,,,,,",
 )
-_BAD_RECORDS = ("", "a,b", "1,2,3,4,5,6,7,8,9,10", '1,2,3,4,5,6,7,8,"open', '1,2,3,4,5,6,7,a"b,9', '"1" ,,,,,,,,')
+_BAD_RECORDS = (
+    *("", "a,b", "1,2,3,4,5,6,7,8,9,10"),
+    *('1,2,3,4,5,6,7,8,"open', '1,2,3,4,5,6,7,a"b,9', '"1" ,,,,,,,,'),
+)
 
 
 class _Draw(random.Random):
@@ -50,7 +53,8 @@ class _Draw(random.Random):
         return self.link(prefix, count) or ""
 
     def link(self, prefix: str, count: int) -> str | None:
-        return self.dirty(f"{prefix}{self.randrange(count)}", (f"{prefix}é", f"{prefix}😀", f"{prefix}ﬁ", "x"))
+        odd_ids = (f"{prefix}é", f"{prefix}😀", f"{prefix}ﬁ", "x")
+        return self.dirty(f"{prefix}{self.randrange(count)}", odd_ids)
 
     def label(self, spellings: tuple[str, ...]) -> str | None:
         recase = self.choice((str, str, str.upper, str.lower))
@@ -59,7 +63,7 @@ class _Draw(random.Random):
     def day(self, *days_before: int, spread: int = 2) -> str | None:
         day = AS_OF - timedelta(self.choice(days_before) + self.randint(-spread, spread))
         if self.random() < 0.03:
-            day = self.choice(_FAR_DAYS)
+            day = date.fromisoformat(self.choice(_FAR_DAYS))
         named = day.strftime("%d-%b-%Y")
         written = self.choice((day.isoformat(), day.strftime("%m/%d/%Y"), named, named.upper()))
         return self.dirty(written, _BAD_DATES)

@@ -6,14 +6,14 @@ import pytest
 
 from duebook.plans import bronze_load, jobs
 from duebook.sources.csv_files import read_csv
-from duebook.sources.tables import EXTRACT_HEADERS, SCHEMAS
+from duebook.sources.tables import EXTRACT_HEADERS, SCHEMAS, read_extracts
 from duebook.sources.warehouse import Warehouse
 from tests.support import account, failed_checks, mapping_of, raw_table, rows_of, settings
 
 NAME = "raw_gl_accounts"
 HEADER = EXTRACT_HEADERS[NAME]
 
-ONE_LINE_VALUES = [" padded ", "a,b", '"', '""', 'x"y', "\\", '\\"', "\t", "#", "\\N", "é商😀", "a\0b"]
+ODD_VALUES = [" padded ", "a,b", '"', '""', 'x"y', "\\", '\\"', "\t", "#", "\\N", "é商😀", "a\0b"]
 LINE_BREAKS = ["a\nb", "a\rb", "a\r\nb", "\n", '"\n"', "\n\n#"]
 
 
@@ -30,7 +30,7 @@ def csv_file(folder: Path, text: str, name: str = "accounts.csv") -> Path:
     return folder / name
 
 
-@pytest.mark.parametrize("values", [ONE_LINE_VALUES, ONE_LINE_VALUES + LINE_BREAKS])
+@pytest.mark.parametrize("values", [ODD_VALUES, ODD_VALUES + LINE_BREAKS])
 def test_any_text_survives_staging_and_loading(spark, warehouse, values):
     rows = [dict.fromkeys(account(), value) for value in [*values, *values, None]]
     source = raw_table(spark, NAME, rows)
@@ -47,7 +47,10 @@ def test_rows_know_their_line_when_files_are_split_and_packed(spark, warehouse,
     for name, lines in (("long", 400), ("short", 3), ("tiny", 2)):
         records = "".join(f"{name},{line},c,d\n" for line in range(2, lines + 1))
         csv_file(tmp_path / "in", f"{HEADER}\n{records}", f"{name}.csv")
-    small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with settings(spark, small_splits):
         assert read_csv(spark, str(tmp_path / "in"), SCHEMAS[NAME]).rdd.getNumPartitions() > 3
         rows = land(warehouse, tmp_path / "in").collect()
@@ -59,7 +62,7 @@ def test_rows_know_their_line_when_files_are_split_and_packed(spark, warehouse,
 
 
 def test_a_spreadsheet_style_file_is_read(warehouse, tmp_path):
-    path = csv_file(tmp_path, f'﻿{HEADER}\r\n1,"",,d\r\n')
+    path = csv_file(tmp_path, f'\ufeff{HEADER}\r\n1,"",,d\r\n')
     assert rows_of(land(warehouse, path), *account()) == [("1", None, None, "d")]
 
 
@@ -86,7 +89,18 @@ def test_the_audit_notices_a_changed_value_and_an_unexpected_volume(spark, wareh
     shifted = {NAME: raw_table(spark, NAME, [account(department=None)])}
     by_checksum = bronze_load.audit(warehouse, shifted, row_bounds={NAME: (5, 9)})
     assert failed_checks(by_checksum) == {"checksum_differs", "rows_within_bounds"}
-    assert failed_checks(bronze_load.audit(warehouse, shifted, row_by_row=True)) == {"rows_differing"}
+    row_by_row = bronze_load.audit(warehouse, shifted, row_by_row=True)
+    assert failed_checks(row_by_row) == {"rows_differing"}
+
+
+def test_loading_again_replaces_the_tables_and_their_lineage(spark, awkward_dir, warehouse):
+    first = jobs.bronze_lineage_summary(spark, awkward_dir, warehouse.root)
+    again = jobs.bronze_lineage_summary(spark, awkward_dir, warehouse.root)
+    counts = {name: table.count() for name, table in read_extracts(spark, awkward_dir).items()}
+    assert mapping_of(again, "table_name", "rows_loaded") == counts
+    assert min(rows_of(again, "loaded_at")) > max(rows_of(first, "loaded_at"))
+    for name, file in mapping_of(again, "table_name", "first_source_file").items():
+        assert f"/{bronze_load.csv_name(name)}/" in file
 
 
 def test_refused_invoice_files_and_their_lines_are_listed(spark, awkward_dir, warehouse):
@@ -95,7 +109,8 @@ def test_refused_invoice_files_and_their_lines_are_listed(spark, awkward_dir, wa
     assert rows_of(again.drop("load_ts")) == rows_of(first.drop("load_ts"))
     assert again.select("load_ts").dropna().distinct().count() == 1
 
-    refused = mapping_of(warehouse.read("exceptions", "refused_invoice_files"), "source_file", "verdict")
+    refusals = warehouse.read("exceptions", "refused_invoice_files")
+    refused = mapping_of(refusals, "source_file", "verdict")
     bad_lines = warehouse.read("quarantine", "invoice_file_lines").collect()
     assert set(refused.values()) == {"BAD_HEADER", "BAD_RECORD"}
     assert {line.source_file for line in bad_lines} == set(refused)

@@ -22,7 +22,9 @@ def books(spark):
             invoice("I1", status="Paid"),
             invoice("I2"),
             invoice("I3", vendor_id="V2", po_id=None, gl_account_id="A2", amount="200"),
-            invoice("I4", vendor_id="V3", po_id=None, invoice_date="2026-02-02", due_date="2026-09-01"),
+            invoice(
+                "I4", vendor_id="V3", po_id=None, invoice_date="2026-02-02", due_date="2026-09-01"
+            ),
         ],
         raw_payments=[
             payment("this month", amount_paid="30"),
@@ -70,7 +72,8 @@ def test_the_aging_chart_is_a_grouping_like_any_other(books):
 
 def test_equal_spenders_share_their_place_on_the_curve_of_the_selection(books):
     def curve(selection):
-        return rows_of(Dashboard(books, selection).evaluate(["cumulative_spend_ratio"], ["vendor_id"]))
+        board = Dashboard(books, selection)
+        return rows_of(board.evaluate(["cumulative_spend_ratio"], by=["vendor_id"]))
 
     assert curve(Selection()) == [("V1", 0.8), ("V2", 0.8), ("V3", 1)]
     assert curve(Selection(values={"region": ["EMEA"]})) == [("V1", 2 / 3), ("V3", 1)]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from duebook.controls.recall import duplicate_recall
 from duebook.drills.defects import Planter, repeat_invoices
 from duebook.drills.jobs import rehearsal_delivery
+from duebook.drills.rehearsal import control_totals
 from duebook.drills.scoring import detected_findings, score
 from duebook.layers.books import Books
 from duebook.plans import bronze_load
+from duebook.policy import AS_OF
 from tests.support import books_of, invoice, rows_of
 
 
@@ -20,10 +22,13 @@ def test_planted_findings_are_recovered_from_csv(spark, request, warehouse, tabl
     truth = rehearsal_delivery(spark, request.getfixturevalue(tables), warehouse.root)
     (run_id,) = warehouse.table("audit", "planted_findings").labels()
     delivery = f"{warehouse.root}/staging/{run_id}"
-    detected = detected_findings(
-        bronze_load.open_delivery(spark, delivery), bronze_load.delivered_fx_rates(spark, delivery)
-    )
-    marks = score(detected, truth).collect()
+    extracts = bronze_load.open_delivery(spark, delivery)
+    fx_rates = bronze_load.delivered_fx_rates(spark, delivery)
+    books = Books.from_extracts(extracts, fx_rates)
+    totals = control_totals(books.invoices, books.payments, AS_OF)
+    assert rows_of(totals) == rows_of(warehouse.read("audit", "planted_totals"))
+
+    marks = score(detected_findings(extracts, fx_rates), truth).collect()
     assert sum(mark.planted > 0 for mark in marks) == kinds
     for mark in marks:
         assert (mark.recovered, mark.missed) == (mark.planted, 0)

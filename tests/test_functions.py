@@ -73,14 +73,16 @@ def test_amounts_round_half_away_from_zero(spark):
 
 
 def test_decorated_or_oversized_amounts_are_unreadable(spark):
-    values = [None, "", "$5", "1,000", "(5)", "1e3", ".5", "5.", "5\n", "9999999999999.995", "9" * 60]
+    values = [None, "", "$5", "1,000", "(5)", "1e3", ".5", "5.", "5\n"]
+    values += ["9999999999999.995", "9" * 60]
     assert evaluate(spark, money.parse_amount, values) == dict.fromkeys(values)
 
 
 def test_conversion_rounds_per_row_and_refuses_to_overflow(spark):
     expected = {Decimal("1.00"): Decimal("1.12"), Decimal("9999999999999.99"): None}
     rate = F.lit(Decimal("1.115000"))
-    assert evaluate(spark, lambda value: money.to_usd(value, rate), expected, money.MONEY) == expected
+    converted = evaluate(spark, lambda value: money.to_usd(value, rate), expected, money.MONEY)
+    assert converted == expected
 
 
 _CENTS = st.integers(-(10**24), 10**24) | st.integers(-2000, 2000)
@@ -118,7 +120,8 @@ def test_only_names_in_one_case_are_title_cased(spark):
 
 def test_labels_match_in_any_case_and_padding(spark):
     expected = {" it SERVICES ": "IT Services", "IT  Services": "Unknown", None: "Unknown"}
-    assert evaluate(spark, lambda value: text.to_label(value, ["IT Services"]), expected) == expected
+    labels = evaluate(spark, lambda value: text.to_label(value, ["IT Services"]), expected)
+    assert labels == expected
 
 
 @pytest.mark.parametrize(

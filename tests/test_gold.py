@@ -53,6 +53,7 @@ def books(spark):
         raw_payments=[
             payment("after change", invoice_id="last day", payment_date="2026-04-01"),
             payment("stray", invoice_id="nothing"),
+            payment("to stranger", invoice_id="stranger"),
         ],
     )
 
@@ -94,7 +95,8 @@ def test_keys_stay_unique_and_repeatable_when_vendors_share_a_counter(spark, boo
     first = dimensions.initial_vendor_versions(vendors)
     reordered = dimensions.initial_vendor_versions(vendors.repartition(5))
     assert first.where("vendor_key >= 2 * 1048576").count() > 0
-    assert first.select("vendor_id", "vendor_key").exceptAll(reordered["vendor_id", "vendor_key"]).isEmpty()
+    identity = ("vendor_id", "vendor_key")
+    assert rows_of(first, *identity) == rows_of(reordered, *identity)
     keys = dimensions.merge_vendor_extract(first, changed).select("vendor_key")
     assert keys.dropna().distinct().count() == 40_000
 
@@ -114,7 +116,8 @@ def test_a_replay_resumes_without_applying_an_extract_twice(spark, awkward_dir,
     so_far = set(rows_of(warehouse.read("gold", "dim_vendor"), *identity))
 
     resumed = jobs.dim_vendor_extract_replay(spark, awkward_dir, warehouse.root)
-    assert vendor_history.applied_extracts(warehouse)[1:] == ["extract-3", "extract-4", "extract-10"]
+    _, *later = vendor_history.applied_extracts(warehouse)
+    assert later == ["extract-3", "extract-4", "extract-10"]
     assert so_far < set(rows_of(resumed, *identity))
     assert_as_defined(resumed.drop("vendor_key"), "dim_vendor_extract_replay", awkward_dir)
 
@@ -126,6 +129,7 @@ def test_facts_take_the_version_of_their_day_and_failed_lookups_are_listed(wareh
     assert rows_of(star.payments, "payment_id", "vendor_version", "days_to_pay", "days_late") == [
         ("after change", 1, 32, 51),
         ("stray", None, None, None),
+        ("to stranger", None, 30, 0),
     ]
 
     def problems(fact, row_id):
@@ -133,7 +137,10 @@ def test_facts_take_the_version_of_their_day_and_failed_lookups_are_listed(wareh
 
     assert problems("fact_purchase_order", "po_id") == {"too early": "NO_VENDOR_VERSION"}
     assert problems("fact_invoice", "invoice_id") == {"stranger": "NO_VENDOR_VERSION,NO_ACCOUNT"}
-    assert problems("fact_payment", "payment_id") == {"stray": "NO_INVOICE,NO_VENDOR_VERSION"}
+    assert problems("fact_payment", "payment_id") == {
+        "stray": "NO_INVOICE,NO_VENDOR_VERSION",
+        "to stranger": "NO_VENDOR_VERSION",
+    }
     assert failed_checks(gold_load.audit_facts(warehouse, books)) == {"rows_without_version"}
 
 

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out invoices, and freedom from what they must not see."""
 
 from datetime import timedelta
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -56,7 +57,7 @@ def test_late_payment_risk_beats_the_vendors_late_share(spark, sample_dir, outco
     assert scores.index.equals(new.index)
     assert scores.was_late.dropna().to_dict() == known.late.to_dict()
 
-    past = outcomes[(outcomes.invoice_date < LEARNING_CUTOFF) & (outcomes.due_date < LEARNING_CUTOFF)]
+    past = outcomes[outcomes.due_date < LEARNING_CUTOFF].drop(new.index, errors="ignore")
     shares = known.vendor_id.map(past.groupby("vendor_id").late.mean()).fillna(past.late.mean())
     area = area_under_roc(known.late, scores.late_probability[known.index])
     assert area > area_under_roc(known.late, shares)
@@ -85,11 +86,11 @@ def test_days_to_pay_beats_the_invoices_own_terms(spark, sample_dir, outcomes, w
 @pytest.mark.parametrize(
     ("train", "score", "bounds"),
     [
-        (lambda books, day: payment_models.late_payment_risk(books, day, AS_OF), "late_probability", (0, 1)),
+        (partial(payment_models.late_payment_risk, as_of=AS_OF), "late_probability", (0, 1)),
         (payment_models.days_to_pay, "predicted_days", (1, 364)),
     ],
 )
-def test_scores_ignore_status_and_payments_from_the_cutoff_on(spark, awkward_dir, train, score, bounds):
+def test_scores_ignore_status_and_later_payments(spark, awkward_dir, train, score, bounds):
     cutoff = AS_OF - timedelta(88)
     books = Books.open(spark, awkward_dir)
     hidden = {
@@ -104,7 +105,8 @@ def test_scores_ignore_status_and_payments_from_the_cutoff_on(spark, awkward_dir
 
 
 def test_without_a_past_the_models_fall_back_on_plain_guesses(spark):
-    books = books_of(spark, raw_invoices=[invoice(invoice_date="2026-03-01", due_date="2026-03-21")])
+    only_invoice = invoice(invoice_date="2026-03-01", due_date="2026-03-21")
+    books = books_of(spark, raw_invoices=[only_invoice])
     risk = payment_models.late_payment_risk(books, LEARNING_CUTOFF, AS_OF)
     assert (risk.model, rows_of(risk.scores, "late_probability")) == (None, [(0.5,)])
     days = payment_models.days_to_pay(books, LEARNING_CUTOFF)

@@ -116,8 +116,8 @@ class TestProximity:
             for chain in map(sorted, members.values())
             for _, number, _ in chain
         ]
-        found = self.rule.clusters(frame, "value")
-        assert rows_of(found, "id", "cluster_id", "cluster_size", "repeated_value") == sorted(expected)
+        found = self.rule.clusters(frame, "value").drop("key", "day", "value")
+        assert_same_rows(found.collect(), expected)
 
 
 def brute_force_roots(links):

@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from duebook import cli
 from duebook.dashboard.views import DUPLICATE_PAIRS_VIEW, THREE_WAY_MATCH_VIEW
 from duebook.plans import bronze_load, exports, jobs
+from duebook.plans.exit_gate import run_gate
 from duebook.plans.refresh import delivery_run_id, refresh
 from duebook.policy import AS_OF, FEED_AS_OF
 from duebook.sources.tables import EXTRACT_COLUMNS, read_extracts
@@ -79,7 +81,7 @@ def test_a_resumed_refresh_loses_and_repeats_nothing(spark, resumed, awkward_dir
         ("report", "dpo_by_vendor", lambda row: -Decimal(row["avg_days_beyond_terms"])),
         ("report", "vendor_spend_concentration", lambda row: int(row["spend_rank"])),
         ("report", "three_way_match", lambda row: -abs(Decimal(row["pct_variance"] or 0))),
-        ("report", "vendor_history_at_invoice", lambda row: (row["vendor_id"], row["invoice_date"])),
+        ("report", "vendor_history_at_invoice", itemgetter("vendor_id", "invoice_date")),
         (
             "report",
             "duplicate_invoice_pairs",
@@ -96,13 +98,18 @@ def test_exports_are_in_order_across_their_files(resumed, awkward_dir, area, nam
         assert_as_defined(resumed.read(area, name), name, awkward_dir)
 
 
-def test_the_gate_releases_reports_despite_faults_of_the_source(spark, awkward_dir, warehouse):
+def test_faults_of_the_source_hold_reports_back_only_if_strict(spark, awkward_dir, warehouse):
     checks = jobs.warehouse_exit_gate(spark, awkward_dir, warehouse.root).collect()
     assert {check.layer for check in checks} == {"bronze", "silver", "gold", "report"}
     assert len({(check.layer, check.subject, check.check_name) for check in checks}) == len(checks)
     assert {check.blocking for check in checks if check.result == "FAIL"} == {False}
     assert all(check.released for check in checks)
-    assert warehouse.table("report", "three_way_match").exists()
+    report = warehouse.table("report", "three_way_match")
+    (first_run,) = report.labels()
+
+    strict = run_gate(warehouse, f"{warehouse.root}/staging/{first_run}", strict=True)
+    assert not strict.first().released
+    assert report.labels() == [first_run]
 
 
 def test_the_command_line_stops_on_a_damaged_warehouse(spark, warehouse, tmp_path):
@@ -124,7 +131,7 @@ def test_the_command_line_stops_on_a_damaged_warehouse(spark, warehouse, tmp_pat
     assert cli.main(["refresh", delivery, warehouse.root, "--as-of", "2026-02-10"]) == 1
     assert cli.main(["gate", delivery, warehouse.root]) == 1
     blocked = warehouse.read("audit", "exit_gate").where("blocking AND result = 'FAIL'")
-    assert ("fact_invoice", "usd_from_silver", False) in rows_of(blocked, "subject", "check_name", "released")
+    assert ("fact_invoice", "usd_from_silver") in rows_of(blocked, "subject", "check_name")
     assert exported_rows(warehouse, "report", "ap_aging_buckets") == [band]
 
 
@@ -140,4 +147,5 @@ def test_any_job_can_be_listed_and_run_by_name(spark, awkward_dir, warehouse, ca
     assert cli.main(["list"]) == 0
     assert "cost_center_spend" in capsys.readouterr().out
     assert cli.main(["run", "cost_center_spend", awkward_dir, warehouse.root]) == 0
-    assert_as_defined(warehouse.read("results", "cost_center_spend"), "cost_center_spend", awkward_dir)
+    stored = warehouse.read("results", "cost_center_spend")
+    assert_as_defined(stored, "cost_center_spend", awkward_dir)

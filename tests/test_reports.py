@@ -80,8 +80,10 @@ def test_each_instalment_counts_towards_days_payable(spark):
 
 def test_a_payment_on_the_month_end_closes_the_invoice_that_day(spark):
     paid = [payment(payment_date="2026-03-31")]
-    books = books_of(spark, raw_invoices=[invoice(), invoice("open", amount="1")], raw_payments=paid)
-    history = aging.aging_history(books.invoices, books.payments, date(2025, 1, 1), date(2026, 4, 29))
+    billed = [invoice(), invoice("open", amount="1")]
+    books = books_of(spark, raw_invoices=billed, raw_payments=paid)
+    period = date(2025, 1, 1), date(2026, 4, 29)
+    history = aging.aging_history(books.invoices, books.payments, *period)
     assert rows_of(history, "month_end", "aging_bucket", "outstanding_usd") == [
         (date(2026, 1, 31), "Not Due", 101),
         (date(2026, 2, 28), "0-30 Days", 101),
@@ -124,7 +126,9 @@ class TestEstimates:
             assert estimated[3:] == pytest.approx(true[3:], rel=0.05)
 
     def test_dominant_vendors_are_all_found_and_closely_estimated(self, spark, data_dir):
-        exact = "SELECT vendor_id, sum(amount_usd) FROM clean_invoices WHERE amount_usd > 0 GROUP BY 1"
+        exact = """
+            SELECT vendor_id, sum(amount_usd) FROM clean_invoices WHERE amount_usd > 0 GROUP BY 1
+        """
         truth = dict(run_sql(data_dir, with_definitions(exact))[1])
         whole = sum(truth.values())
         reported = rows_of(jobs.approx_dominant_vendors(spark, data_dir))

@@ -53,8 +53,15 @@ def test_a_profile_reads_only_the_columns_it_needs(spark, awkward_dir):
     assert schemas and not any("," in schema for schema in schemas)
 
 
+def test_the_list_of_invoice_ids_is_built_only_if_it_is_read(spark, awkward_dir):
+    report = JOBS["three_way_match"](spark, awkward_dir)
+    assert "collect_list" in final_plan(report)
+    assert "collect_list" not in final_plan(report.drop("invoice_ids"))
+
+
 def test_a_lookup_splits_its_hot_key_where_a_plain_join_would_not(spark):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS n")
+    numbers = spark.range(0, 60_000, numPartitions=12)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS n")
     table = spark.range(60_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
     table = table.repartition("key")
     small_cluster = NO_BROADCASTS | {
@@ -96,7 +103,8 @@ def test_overlaps_of_a_crowded_vendor_are_counted_without_a_self_join(spark):
         F.lit(False).alias("is_current"),
     )
     half = CROWD // 2
-    assert version_chains(versions).first().overlapping_pairs == half * (half - 1) // 2 + half * half
+    among_proper, with_reversed = half * (half - 1) // 2, half * half
+    assert version_chains(versions).first().overlapping_pairs == among_proper + with_reversed
 
 
 def test_only_a_table_too_small_to_split_is_spread(spark, tmp_path):

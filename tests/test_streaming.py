@@ -37,7 +37,11 @@ def message(feed_seq: int, invoice_id: str, **values: str) -> dict:
         (jobs.stream_open_payables, ["invoice_feed"], "open_payables/balances"),
         (jobs.stream_po_overbilling, ["invoice_feed"], "over_billing/balances"),
         (jobs.stream_duplicate_alerts, ["invoice_feed"], "duplicate_alerts/alerts"),
-        (jobs.stream_payment_matching, ["raw_invoices", "raw_payments"], "payment_matching/matches"),
+        (
+            jobs.stream_payment_matching,
+            ["raw_invoices", "raw_payments"],
+            "payment_matching/matches",
+        ),
     ],
 )
 def test_shuffled_overlapping_deliveries_with_a_stop_in_mid_batch(
@@ -91,14 +95,16 @@ def test_rebooking_an_invoice_moves_the_over_billing_to_the_other_order(spark, t
 
 
 def test_pairs_of_the_extract_raise_no_alert_before_any_message(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_invoices=[invoice("I1"), invoice("I2")], invoice_feed=None)
+    pair = [invoice("I1"), invoice("I2")]
+    data_dir = write_tables(tmp_path, raw_invoices=pair, invoice_feed=None)
     assert jobs.stream_duplicate_alerts(spark, data_dir).isEmpty()
 
 
 def test_an_invalid_message_is_quarantined_once(spark, warehouse, tmp_path):
     feed = [message(1, "I1", currency="XXX")] * 2 + [message(2, "I2")]
     data_dir = write_tables(tmp_path / "data", invoice_feed=feed)
-    assert rows_of(jobs.stream_invoice_intake(spark, data_dir, warehouse.root), "feed_seq") == [(2,)]
+    accepted = jobs.stream_invoice_intake(spark, data_dir, warehouse.root)
+    assert rows_of(accepted, "feed_seq") == [(2,)]
     quarantine = warehouse.read("intake", "quarantine")
     assert rows_of(quarantine, "feed_seq", "reason", "currency") == [(1, "UNKNOWN_CURRENCY", "XXX")]
 
