@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.text import clean_text
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.sources import csv_files
 from duebook.sources.tables import EXTRACT_COLUMNS, EXTRACT_HEADERS
 
@@ -39,7 +39,7 @@ def inspect_lines(lines: DataFrame, extract: str = "raw_invoices") -> DataFrame:
     is_sound = F.when(is_header, F.col("line_text") == EXTRACT_HEADERS[extract]).otherwise(
         csv_files.is_record("line_text", len(EXTRACT_COLUMNS[extract]))
     )
-    return lookup(lines, first_lines, "source_file", "inner").withColumns(
+    return lookup(lines, broadcast_if_small(first_lines), "source_file", "inner").withColumns(
         {"is_header": is_header, "is_sound": is_sound}
     )
 
@@ -75,7 +75,7 @@ def malformed_lines(inspected: DataFrame) -> DataFrame:
 
 def accepted_lines(inspected: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The record lines of accepted files. One bad line keeps its whole file out."""
-    accepted = verdicts.where("verdict = 'ACCEPTED'").select("source_file")
+    accepted = broadcast_if_small(verdicts.where("verdict = 'ACCEPTED'").select("source_file"))
     return lookup(inspected.where(~F.col("is_header")), accepted, "source_file", "left_semi")
 
 

@@ -23,24 +23,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("high != low")
         .distinct()
     )
-    edges = materialize(_contract_batches(edges))
+    edges = materialize(_contract_chunks(edges))
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
-def _contract_batches(edges: DataFrame) -> DataFrame:
-    """Replace what each Arrow batch connects by itself with stars, which saves whole passes."""
+def _contract_chunks(edges: DataFrame) -> DataFrame:
+    """Replace what each chunk of edges connects by itself with stars, which saves whole passes.
+
+    A chunk is a hundred Arrow batches, by default a million edges.
+    """
 
     # Nested, and importing for itself, so that executors can run it without this package.
     def contract(batches):
+        from itertools import batched
+
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        for batch in batches:
-            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            high, low = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
+        for chunk in batched(batches, 100):
+            columns = pa.concat_batches(chunk).columns
+            nodes = pc.unique(pa.concat_arrays(columns)).sort()
+            high, low = (pc.index_in(ends, nodes).to_numpy() for ends in columns)
             root = np.arange(len(nodes))
             while (root[high] != root[low]).any():
                 ends = root[high], root[low]

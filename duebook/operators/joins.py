@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.sources.workspace import materialize
+
+# Narrow rows of this number take some tens of megabytes in every executor.
+_MOST_BROADCAST_ROWS = 200_000
+
 
 def lookup(
     rows: DataFrame,
@@ -34,3 +39,13 @@ def lookup(
     renamed = table.withColumnsRenamed(dict(zip(keys, table_keys)))
     condition = same_key if where is None else same_key & where
     return rows.join(renamed, condition, how).drop(*table_keys)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a narrow table once, count it, and mark it for broadcast only if it proves small.
+
+    Spark learns the size of a derived table only after it has begun to shuffle the other side of
+    the join. Where that side is a plain scan, counting first saves its only shuffle.
+    """
+    computed = materialize(table)
+    return F.broadcast(computed) if computed.count() <= _MOST_BROADCAST_ROWS else computed

@@ -16,7 +16,7 @@ from duebook.dashboard import views
 from duebook.functions.money import TOTAL, or_zero
 from duebook.layers import dimensions, facts, silver
 from duebook.layers.books import Books
-from duebook.layers.bronze import business_columns
+from duebook.layers.bronze import business_columns, inspect_lines
 from duebook.operators.sets import stack
 from duebook.plans import bronze_load, exports, gold_load, silver_load, vendor_history
 from duebook.plans.exit_gate import run_gate
@@ -56,7 +56,7 @@ def bronze_file_acceptance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Decide for each delivered invoice file whether it is fit to load."""
-    lines = read_table(spark, data_dir, "invoice_file_lines")
+    lines = inspect_lines(read_table(spark, data_dir, "invoice_file_lines"))
     return bronze_load.accept_invoice_files(Warehouse(spark, warehouse_dir), lines)
 
 
@@ -64,7 +64,7 @@ def bronze_load_invoice_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the accepted invoice files into Bronze, with the file and line of every row."""
-    lines = read_table(spark, data_dir, "invoice_file_lines")
+    lines = inspect_lines(read_table(spark, data_dir, "invoice_file_lines"))
     return bronze_load.load_invoice_files(Warehouse(spark, warehouse_dir), lines)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions import ColumnOrName, as_column
 from duebook.functions.text import empty_to_null
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 
 CSV_OPTIONS = {
     "header": "true",
@@ -81,7 +81,7 @@ def with_file_position(records: DataFrame) -> DataFrame:
             "_source_file", "_split", (earlier_records + 2 - F.col("first_serial")).alias("_offset")
         )
     )
-    return lookup(numbered, offsets, ["_source_file", "_split"]).select(
+    return lookup(numbered, broadcast_if_small(offsets), ["_source_file", "_split"]).select(
         *records.columns,
         "_source_file",
         (F.col("_serial") + F.col("_offset")).alias("_file_row_number"),

@@ -1,7 +1,7 @@
 """The output folder of the jobs, laid out as ``<root>/<area>/<table>``."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +35,15 @@ class Warehouse:
         """The current rows of a table."""
         return self.table(area, name).read()
 
-    def publish(self, area: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, at most once per run, and return its rows as stored."""
+    def publish(self, area: str, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Replace a table, at most once per run, and return its rows as stored.
+
+        Rows that take work even to plan can be given as a function, which a resumed run skips.
+        """
         table = self.table(area, name)
         if self.is_published(area, name):
             return table.read()
-        return table.replace(rows, self.run_id)
+        return table.replace(rows() if callable(rows) else rows, self.run_id)
 
     def publish_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[DataFrame]:
         """Publish independent tables, keyed by area and name, side by side."""

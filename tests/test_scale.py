@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duebook.catalog import JOBS
 from duebook.controls.history import version_chains
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.reports import duplicates
 from duebook.reports.duplicates import DUPLICATE_RULE
 from duebook.sources.tables import spread
@@ -79,6 +79,16 @@ def test_a_lookup_splits_its_hot_key_where_a_plain_join_would_not(spark):
         assert not is_split(rows.join(table, "key", "left"))
 
 
+def test_a_derived_table_is_broadcast_only_after_it_proved_small(spark):
+    def is_broadcast(size):
+        joined = lookup(spark.range(10), broadcast_if_small(spark.range(size)), "id")
+        return "Broadcast" in final_plan(joined)
+
+    with settings(spark, NO_BROADCASTS):
+        assert is_broadcast(1000)
+        assert not is_broadcast(300_000)
+
+
 def test_twenty_billion_duplicate_pairs_are_counted_without_being_formed(spark):
     same_bill = spark.range(CROWD).select(
         F.col("id").cast("string").alias("invoice_id"),
