@@ -68,15 +68,17 @@ def read_extracts(
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table that is too small for Spark to split over the idle cores.
+    """Deal the rows of a Parquet scan that is too small to split over the idle cores.
 
     Parsing costs several times more than scanning, so this small shuffle pays for itself where it
-    at least triples the number of tasks. Any larger table is returned untouched.
+    at least triples the number of tasks. Any larger table is returned untouched. Rows are dealt by
+    their position, so copies of one row part ways and a retried task deals them as before.
     """
     size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
-    scan_tasks = size // _SMALLEST_SPLIT_BYTES + 1
-    return table.repartition(tasks, *table.columns) if tasks >= 3 * scan_tasks else table
+    if tasks < 3 * (size // _SMALLEST_SPLIT_BYTES + 1):
+        return table
+    return table.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Balances that follow the invoice journal. A batch recomputes only the keys that it touches."""
+"""Balances that follow the invoice journal. A batch revises only the keys that it touches."""
 
 from collections.abc import Callable
 from datetime import date
@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.aging import is_unpaid
-from duebook.functions.money import total, total_or_zero
+from duebook.functions.money import TOTAL, or_zero, total, total_or_zero
 from duebook.operators.joins import lookup
+from duebook.operators.sets import stack
+from duebook.operators.subtotals import add_up
 from duebook.reports.matching import is_over_billed, variance
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.journal import EXTRACT, InvoiceJournal
+from duebook.streaming.journal import InvoiceJournal
 from duebook.streaming.runner import (
     OPENING_BATCH,
     append_batch,
@@ -32,50 +34,62 @@ def open_payables(
     keys = ["vendor_id", "due_date"]
 
     def positions(entries: DataFrame) -> DataFrame:
-        sign = F.when(is_unpaid(), F.col("sign")).otherwise(0)
-        return entries.groupBy(*keys).agg(
-            F.sum(sign).alias("invoices"),
-            total(sign * F.col("amount_usd")).alias("usd"),
-            (F.sum(sign) > 0).alias("is_listed"),
+        usd = total(F.col("sign") * F.col("amount_usd")).alias("usd")
+        return entries.where(is_unpaid()).groupBy(*keys).agg(F.sum("sign").alias("invoices"), usd)
+
+    def revised(before: DataFrame, entries: DataFrame) -> DataFrame:
+        return add_up(stack([before, positions(entries)]), keys)
+
+    return (
+        _follow(messages, invoices, warehouse, "open_payables", keys, positions, revised)
+        .where("invoices > 0")
+        .groupBy("vendor_id")
+        .agg(
+            F.sum("invoices").alias("open_invoices"),
+            total("usd").alias("outstanding_usd"),
+            total_or_zero("usd", F.col("due_date") < as_of).alias("overdue_usd"),
+            F.min("due_date").alias("oldest_due_date"),
         )
-
-    stored = _follow(messages, invoices, warehouse, "open_payables", keys, positions)
-    return stored.groupBy("vendor_id").agg(
-        F.sum("invoices").alias("open_invoices"),
-        total("usd").alias("outstanding_usd"),
-        total_or_zero("usd", F.col("due_date") < as_of).alias("overdue_usd"),
-        F.min("due_date").alias("oldest_due_date"),
     )
 
 
 def over_billed_orders(
     messages: DataFrame, invoices: DataFrame, orders: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Keep the list of orders billed above tolerance current, and return it.
+    """Keep every order's billed total and its ``is_over`` mark current; return the marked ones.
 
-    ``newly_over`` marks those that the opening invoices alone did not put on the list.
+    ``newly_over`` tells which of them the opening invoices alone did not put on the list. Like
+    those invoices, the orders are read once, when the job first runs.
     """
 
-    def billing(entries: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        opening = (F.col("origin") == EXTRACT) & (sign > 0)
-        billed = entries.groupBy("po_id").agg(
-            F.sum(sign).alias("invoice_count"),
-            total(sign * F.col("amount")).alias("total_invoiced"),
-            total_or_zero("amount", opening).alias("opening_total"),
+    def revised(before: DataFrame, entries: DataFrame) -> DataFrame:
+        movements = entries.groupBy("po_id").agg(
+            F.sum("sign").alias("invoices"), total(F.col("sign") * F.col("amount")).alias("billed")
         )
-        return orders.join(billed, "po_id").select(
-            "po_id",
-            "vendor_id",
-            "po_amount",
-            "invoice_count",
-            "total_invoiced",
-            variance().alias("excess_amount"),
-            (~is_over_billed("opening_total")).alias("newly_over"),
-            is_over_billed().alias("is_listed"),
+        return (
+            before.join(movements, "po_id", "left")
+            .withColumn("invoice_count", F.col("invoice_count") + or_zero("invoices"))
+            .withColumn("total_invoiced", (F.col("total_invoiced") + or_zero("billed")).cast(TOTAL))
+            .withColumn("is_over", is_over_billed())
+            .drop("invoices", "billed")
         )
 
-    return _follow(messages, invoices, warehouse, "over_billing", ["po_id"], billing)
+    def opening(entries: DataFrame) -> DataFrame:
+        unbilled = orders.selectExpr(
+            "po_id", "vendor_id", "po_amount", "0 AS invoice_count", "0 AS total_invoiced"
+        )
+        return revised(unbilled, entries).withColumn("was_over", F.col("is_over"))
+
+    billing = _follow(messages, invoices, warehouse, "over_billing", ["po_id"], opening, revised)
+    return billing.where("is_over").select(
+        "po_id",
+        "vendor_id",
+        "po_amount",
+        "invoice_count",
+        "total_invoiced",
+        variance().alias("excess_amount"),
+        (~F.col("was_over")).alias("newly_over"),
+    )
 
 
 def _follow(
@@ -84,22 +98,23 @@ def _follow(
     warehouse: Warehouse,
     area: str,
     keys: list[str],
-    summarise: Callable[[DataFrame], DataFrame],
+    opening: Callable[[DataFrame], DataFrame],
+    revised: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Drain a stream of valid messages into a journal, keeping a summary of it up to date.
+    """Drain a stream of valid messages into a journal, and return the balances that follow it.
 
-    ``summarise`` turns all entries of some keys into one row per key, with ``is_listed``. A key
-    leaves the result through a revision in which that is false.
+    ``opening`` gives one row per key from the journal's first entries. ``revised`` gives new rows
+    from the standing rows of the keys that a batch touches and from that batch's entries.
     """
     journal = InvoiceJournal(warehouse.table(area, "journal"), invoices)
-    revisions = warehouse.table(area, "balances")
-    if not revisions.exists():
-        append_batch(revisions, summarise(journal.entries()).where("is_listed"), OPENING_BATCH)
+    balances = warehouse.table(area, "balances")
+    if not balances.exists():
+        append_batch(balances, opening(journal.entries()), OPENING_BATCH)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        touched = journal.post(batch, batch_label(batch_id)).select(*keys).distinct()
-        entries = lookup(journal.entries(), touched, keys, "left_semi")
-        append_batch(revisions, summarise(entries), batch_id)
+        entries = journal.post(batch, batch_label(batch_id))
+        touched = lookup(balances.read(), entries.select(*keys).distinct(), keys, "left_semi")
+        append_batch(balances, revised(latest_revisions(touched, keys), entries), batch_id)
 
     drain(messages, warehouse.table(area, "inbox"), revise)
-    return latest_revisions(revisions, keys).where("is_listed").drop("is_listed")
+    return latest_revisions(balances.read(), keys)

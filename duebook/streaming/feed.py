@@ -70,4 +70,4 @@ def daily_quality(feed: DataFrame, fx_rates: DataFrame, warehouse: Warehouse) ->
     )
     revisions = warehouse.table("feed_quality", "days")
     drain(days, revisions, output_mode="update")
-    return latest_revisions(revisions, ["sent_date"])
+    return latest_revisions(revisions.read(), ["sent_date"])

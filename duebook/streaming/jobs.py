@@ -85,12 +85,9 @@ def stream_po_overbilling(
 ) -> DataFrame:
     """Keep a list of the orders whose cumulative billing is above tolerance."""
     books = Books.open(spark, data_dir)
-    return balances.over_billed_orders(
-        _valid_messages(spark, data_dir, files_per_batch),
-        books.invoices,
-        materialize(books.orders.select("po_id", "vendor_id", "po_amount")),
-        Warehouse(spark, warehouse_dir),
-    )
+    messages = _valid_messages(spark, data_dir, files_per_batch)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return balances.over_billed_orders(messages, books.invoices, books.orders, warehouse)
 
 
 def stream_duplicate_alerts(

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from duebook.controls.outcomes import measure
 from duebook.operators.dedup import first_per_key
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.sources.store import StoredTable
 
-EXTRACT = "EXTRACT"
-
+_EXTRACT = "EXTRACT"
+_ID = "invoice_id"
 _VALUES = (
     "vendor_id",
     "po_id",
@@ -36,10 +36,10 @@ class InvoiceJournal:
         self._table = table
         if not table.exists():
             entries = opening_invoices.select(
-                "invoice_id",
+                _ID,
                 *_VALUES,
                 F.lit(None).cast("bigint").alias("last_feed_seq"),
-                F.lit(EXTRACT).alias("origin"),
+                F.lit(_EXTRACT).alias("origin"),
                 F.lit(1).alias("sign"),
             )
             table.replace(entries, "extract")
@@ -49,8 +49,14 @@ class InvoiceJournal:
         return self._table.read()
 
     def current(self) -> DataFrame:
-        """One row per invoice, with its ``origin``: EXTRACT, UPDATED or INSERTED."""
-        return _standing(self.entries())
+        """One row per invoice, with its ``origin``: EXTRACT, UPDATED or INSERTED.
+
+        Only the invoices that had messages are ranked. The rest of the extract is passed through.
+        """
+        entries, is_extract = self.entries(), F.col("origin") == _EXTRACT
+        replaced = broadcast_if_small(entries.where(is_extract).where("sign < 0").select(_ID))
+        untouched = lookup(entries.where(is_extract).drop("sign"), replaced, _ID, "left_anti")
+        return untouched.unionByName(_standing(entries.where(~is_extract)))
 
     def post(self, messages: DataFrame, label: str) -> DataFrame:
         """Merge valid messages under a label, once, and return the entries that they caused.
@@ -58,23 +64,23 @@ class InvoiceJournal:
         A message that is no newer than the invoice's standing entry causes none, so the order of
         arrival and repeated deliveries do not matter.
         """
-        newest = first_per_key(messages, ["invoice_id"], [F.desc("feed_seq")]).select(
-            "invoice_id", F.struct(*_VALUES, F.col("feed_seq").alias("last_feed_seq")).alias("new")
+        newest = first_per_key(messages, [_ID], [F.desc("feed_seq")]).select(
+            _ID, F.struct(*_VALUES, F.col("feed_seq").alias("last_feed_seq")).alias("new")
         )
-        touched = lookup(self.entries(), newest.select("invoice_id"), "invoice_id", "left_semi")
+        touched = lookup(self.entries(), newest.select(_ID), _ID, "left_semi")
         standing = _standing(touched).select(
-            "invoice_id", F.struct(*_VALUES, "last_feed_seq", "origin").alias("old")
+            _ID, F.struct(*_VALUES, "last_feed_seq", "origin").alias("old")
         )
         new, old = F.col("new"), F.col("old")
-        origin = F.when(old["origin"].isin(EXTRACT, "UPDATED"), "UPDATED").otherwise("INSERTED")
+        origin = F.when(old["origin"].isin(_EXTRACT, "UPDATED"), "UPDATED").otherwise("INSERTED")
         reversal = old.withField("sign", F.lit(-1))
         posting = new.withField("origin", origin).withField("sign", F.lit(1))
         entries = (
-            newest.join(standing, "invoice_id", "left")
+            newest.join(standing, _ID, "left")
             .where(old["last_feed_seq"].isNull() | (new["last_feed_seq"] > old["last_feed_seq"]))
-            .select("invoice_id", F.explode(F.array(reversal, posting)).alias("entry"))
+            .select(_ID, F.explode(F.array(reversal, posting)).alias("entry"))
             .where("entry IS NOT NULL")
-            .select("invoice_id", "entry.*")
+            .select(_ID, "entry.*")
         )
         return self._table.append(entries, label)
 
@@ -96,4 +102,4 @@ def sequence_batches(messages: DataFrame, count: int) -> Iterator[tuple[str, Dat
 
 def _standing(entries: DataFrame) -> DataFrame:
     postings = entries.where("sign > 0").drop("sign")
-    return first_per_key(postings, ["invoice_id"], [F.desc_nulls_last("last_feed_seq")])
+    return first_per_key(postings, [_ID], [F.desc_nulls_last("last_feed_seq")])

@@ -45,9 +45,9 @@ def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFram
     return table.append(stamped, batch_label(batch_id))
 
 
-def latest_revisions(table: StoredTable, keys: Sequence[str]) -> DataFrame:
-    """Read a table in which each batch appends new rows for the keys that it changed."""
-    return first_per_key(table.read(), keys, [F.desc("batch_id")]).drop("batch_id")
+def latest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The standing rows of a table to which each batch appends the keys that it changed."""
+    return first_per_key(revisions, keys, [F.desc("batch_id")]).drop("batch_id")
 
 
 def drain(
