@@ -16,6 +16,7 @@ from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
 from duebook.policy import AS_OF
 from duebook.session import build_session
+from duebook.sources.delivery import Delivery
 from duebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("warehouse_dir")
         subparser.add_argument("--as-of", type=date.fromisoformat, default=AS_OF)
     add("export", _export).add_argument("warehouse_dir")
+    convert = add("convert", _convert)
+    convert.add_argument("input_dir", help="the folder with the CSV extracts")
+    convert.add_argument("data_dir", help="a new folder for the raw Parquet tables")
     add("list", _list)
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -83,6 +87,11 @@ def _export(options: argparse.Namespace) -> None:
         print(*warehouse.table("export", name).folders())
 
 
+def _convert(options: argparse.Namespace) -> None:
+    """Turn a delivery into the folder of raw tables that single jobs run on."""
+    Delivery(build_session(), options.input_dir).to_parquet(options.data_dir)
+
+
 def _list(_: argparse.Namespace) -> None:
     """Name the jobs that can be run."""
     for name, job in JOBS.items():

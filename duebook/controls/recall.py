@@ -1,8 +1,11 @@
 """Measuring the duplicate control against copies that are known to be there."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.money import or_zero
 from duebook.operators.sets import stack
 from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS
 
@@ -10,31 +13,27 @@ from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS
 def duplicate_recall(invoices: DataFrame, copies: DataFrame) -> DataFrame:
     """Per ``offset_days``, how many known copies the duplicate rule pairs with their original.
 
-    ``copies`` are invoices under ids of their own, with the ``original_id`` that each repeats.
-    A copy counts as recovered only by that identity. Its pairs with other invoices are
-    ``side_pairs``; pairs of two copies count nowhere.
+    ``copies`` are invoices under ids of their own, with the ``original_id`` that each repeats. A
+    copy is ``recovered`` only if the rule lists that very pair. Its pairs with other invoices,
+    which can be any number, are counted as ``side_pairs`` without being listed.
     """
-    everything = stack(
-        [invoices.select(*RULE_COLUMNS), copies.select(*RULE_COLUMNS, "original_id", "offset_days")]
-    )
-    lower_is_copy = F.isnotnull("lower.original_id")
-    found = (
-        DUPLICATE_RULE.pairs(everything, involving=F.isnotnull("original_id"))
-        .where(lower_is_copy != F.isnotnull("higher.original_id"))
-        .select(
-            F.coalesce("lower.offset_days", "higher.offset_days").alias("offset_days"),
-            F.when(lower_is_copy, F.col("lower.original_id") == F.col("higher.invoice_id"))
-            .otherwise(F.col("higher.original_id") == F.col("lower.invoice_id"))
-            .alias("with_original"),
-        )
+    copies = copies.select(*RULE_COLUMNS, "original_id", "offset_days")
+    originals = invoices.select(*RULE_COLUMNS, F.col("invoice_id").alias("original_id"))
+    within_family = replace(DUPLICATE_RULE, keys=(*DUPLICATE_RULE.keys, "original_id"))
+    recovered = (
+        within_family.pairs(stack([originals, copies]))
+        .where("lower.original_id IN (lower.invoice_id, higher.invoice_id)")
+        .groupBy(F.coalesce("lower.offset_days", "higher.offset_days").alias("offset_days"))
+        .agg(F.count("*").alias("found"))
     )
-    with_original = F.col("with_original")
-    return (
-        stack([found, copies.select("offset_days")])
+    planted = (
+        DUPLICATE_RULE.with_partner_count(copies, among=invoices)
         .groupBy("offset_days")
-        .agg(
-            F.count_if(with_original.isNull()).alias("planted"),
-            F.count_if(with_original).alias("recovered"),
-            F.count_if(~with_original).alias("side_pairs"),
-        )
+        .agg(F.count("*").alias("planted"), F.sum("partners").alias("pairs"))
+    )
+    return planted.join(recovered, "offset_days", "left").select(
+        "offset_days",
+        "planted",
+        or_zero("found").alias("recovered"),
+        (F.col("pairs") - or_zero("found")).alias("side_pairs"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.drills.rehearsal import make_rehearsal
 from duebook.layers.books import Books
-from duebook.plans.bronze_load import stage_delivery
+from duebook.plans import bronze_load
 from duebook.policy import AS_OF
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def rehearsal_delivery(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     extracts, truth, totals = make_rehearsal(Books.open(spark, data_dir), as_of, seed)
-    stage_delivery(warehouse, {**extracts, "fx_rates": read_table(spark, data_dir, "fx_rates")})
+    bronze_load.stage(warehouse, {**extracts, "fx_rates": read_table(spark, data_dir, "fx_rates")})
     planted, _ = warehouse.publish_all(
         {("audit", "planted_findings"): truth, ("audit", "planted_totals"): totals}
     )

@@ -1,20 +1,26 @@
 """Suggesting a vendor's category from the accounts and the sizes of its invoices.
 
 The model is multinomial naive Bayes. It consists of counts only, so a vendor's own contribution can
-be subtracted exactly, and each vendor is judged by a model that has never seen its label.
+be subtracted exactly, and each vendor is judged by a model that has never seen its label. Figures
+per category travel as structs with one field for each.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.controls.outcomes import measure
-from duebook.functions.money import ratio
+from duebook.functions.money import or_zero, ratio
+from duebook.functions.text import or_unknown
 from duebook.layers.dimensions import with_current_version
 from duebook.operators.joins import lookup
 from duebook.policy import UNKNOWN, VOCABULARIES
 from duebook.sources.workspace import materialize
 
-_CATEGORIES = dict(enumerate(VOCABULARIES["category"]))
+_CATEGORIES = VOCABULARIES["category"]
+
+# The trait that every vendor has once. It carries the vendor's invoice count and no evidence.
+_ANY_INVOICE = "any"
 
 
 def suggest_categories(invoices: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
@@ -22,68 +28,37 @@ def suggest_categories(invoices: DataFrame, accounts: DataFrame, versions: DataF
 
     The suggestion is 'Unknown' only if no other vendor has a known category.
     """
-    traits = materialize(_traits(invoices, accounts, versions))
-    weight = F.col("weight")
-    by_category = {f"in_{place}": F.sum(_own(place, weight)) for place in _CATEGORIES}
-    is_vendor_row = F.col("trait") == "vendor"
-    totals = measure(
-        traits,
-        **by_category,
-        **{f"vendors_{place}": F.count_if(is_vendor_row & _is(place)) for place in _CATEGORIES},
-        traits=F.countDistinct("trait"),
-    )
-    trait_weights = traits.groupBy("trait").agg(
-        *[value.alias(name) for name, value in by_category.items()]
-    )
-
-    def fit(place: int) -> Column:
-        among_peers = F.col(f"in_{place}") - _own(place, weight)
-        return F.sum(weight * F.log1p(among_peers)).alias(f"fit_{place}")
-
-    vendors = (
-        lookup(traits, trait_weights, "trait")
-        .groupBy("vendor_id", "current_category")
-        .agg(
-            F.max("invoices").alias("invoice_count"),
-            F.sum(weight).alias("weight"),
-            *map(fit, _CATEGORIES),
+    scores = {category: F.col("score")[category] for category in _CATEGORIES}
+    best = F.col("best")
+    winner = F.coalesce(*[F.when(score == best, category) for category, score in scores.items()])
+    odds_against_best = [or_zero(F.exp(score - best)) for score in scores.values()]
+    return (
+        _log_posteriors(materialize(_traits(invoices, accounts, versions)))
+        .withColumn("best", F.greatest(*scores.values()))
+        .select(
+            "vendor_id",
+            "current_category",
+            "invoice_count",
+            or_unknown(winner).alias("suggested_category"),
+            or_zero(ratio(F.lit(1), sum(odds_against_best))).alias("confidence"),
         )
     )
 
-    def log_posterior(place: int) -> Column:
-        """Null for a category that no other vendor has."""
-        peers = totals[f"vendors_{place}"] - _own(place, F.lit(1))
-        peer_weight = (totals[f"in_{place}"] or 0) - _own(place, weight) + totals["traits"]
-        return F.round(F.log(peers) + F.col(f"fit_{place}") - weight * F.log(peer_weight), 9)
-
-    scores, best = F.col("scores"), F.array_max("scores")
-    winner = F.array_position(scores, best).cast("int") - 1
-    suggestion = F.get(F.lit(list(_CATEGORIES.values())), winner)
-    evidence = sum(F.coalesce(F.exp(scores[place] - best), F.lit(0.0)) for place in _CATEGORIES)
-    return vendors.withColumn("scores", F.array(*map(log_posterior, _CATEGORIES))).select(
-        "vendor_id",
-        "current_category",
-        "invoice_count",
-        F.coalesce(suggestion, F.lit(UNKNOWN)).alias("suggested_category"),
-        F.coalesce(ratio(F.lit(1), evidence), F.lit(0.0)).alias("confidence"),
-    )
-
 
 def agreement(suggestions: DataFrame) -> DataFrame:
     """Per known category and for 'All', how often the suggestion is the category on record."""
-    agrees = F.col("suggested_category") == F.col("category")
     return (
         suggestions.where(F.col("current_category") != UNKNOWN)
-        .withColumn("category", F.col("current_category"))
+        .withColumn("agrees", F.col("suggested_category") == F.col("current_category"))
         .rollup("current_category")
-        .agg(F.count("*").alias("vendors"), F.count_if(agrees).alias("agreeing"))
+        .agg(F.count("*").alias("vendors"), F.count_if("agrees").alias("agreeing"))
         .fillna({"current_category": "All"})
         .withColumn("agreement_ratio", ratio("agreeing", "vendors"))
     )
 
 
 def _traits(invoices: DataFrame, accounts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per vendor, its invoices in each account and order of magnitude, and in all ('vendor').
+    """Per vendor, how many invoices it has on each account and of each order of magnitude.
 
     A trait's weight is the number of binary digits of that count, so that a very large vendor
     neither swamps its category nor is judged with false certainty.
@@ -93,11 +68,11 @@ def _traits(invoices: DataFrame, accounts: DataFrame, versions: DataFrame) -> Da
     magnitude = F.concat(F.lit("digits:"), F.floor(F.log10(F.abs("amount_usd") + 1)))
     counts = (
         lookup(invoices, known, "gl_account_id")
-        .select("vendor_id", F.explode(F.array(F.lit("vendor"), account, magnitude)).alias("trait"))
+        .withColumn("trait", F.explode(F.array(F.lit(_ANY_INVOICE), account, magnitude)))
         .groupBy("vendor_id", "trait")
         .agg(F.count("*").alias("invoices"))
     )
-    weight = F.when(F.col("trait") == "vendor", 0).otherwise(F.length(F.bin("invoices")))
+    weight = F.when(F.col("trait") == _ANY_INVOICE, 0).otherwise(F.length(F.bin("invoices")))
     return (
         with_current_version(counts, versions, current_category="category")
         .where("current_category IS NOT NULL")
@@ -105,10 +80,52 @@ def _traits(invoices: DataFrame, accounts: DataFrame, versions: DataFrame) -> Da
     )
 
 
-def _is(place: int) -> Column:
-    return F.col("current_category") == _CATEGORIES[place]
+def _log_posteriors(traits: DataFrame) -> DataFrame:
+    """Each vendor's ``score`` per category; null for a category that no other vendor has."""
+    weight, one = F.col("weight"), F.lit(1)
+    once_per_vendor = (F.col("trait") == _ANY_INVOICE).cast("int")
+    per_trait = traits.groupBy("trait").agg(_sums_per_category(weight).alias("trait_weight"))
+    overall = traits.agg(
+        F.struct(
+            _sums_per_category(weight).alias("weight"),
+            _sums_per_category(once_per_vendor).alias("vendors"),
+            F.countDistinct("trait").alias("traits"),
+        )
+    )
+
+    def of_peers(sums: str, category: str, own: Column) -> Column:
+        return F.col(sums)[category] - _if_of(category, own)
+
+    def fit(category: str) -> Column:
+        return F.sum(weight * F.log1p(of_peers("trait_weight", category, weight)))
+
+    def score(category: str) -> Column:
+        prior = F.log(of_peers("overall.vendors", category, one))
+        smoothed_weight = of_peers("overall.weight", category, weight) + F.col("overall.traits")
+        # Rounded, so that the order in which the fit was summed cannot decide a tie.
+        return F.round(prior + F.col("fit")[category] - weight * F.log(smoothed_weight), 9)
+
+    return (
+        lookup(traits, per_trait, "trait")
+        .groupBy("vendor_id", "current_category")
+        .agg(
+            F.max("invoices").alias("invoice_count"),
+            F.sum(weight).alias("weight"),
+            _per_category(fit).alias("fit"),
+        )
+        .withColumn("overall", overall.scalar())
+        .withColumn("score", _per_category(score))
+    )
+
+
+def _per_category(figure: Callable[[str], Column]) -> Column:
+    return F.struct(*[figure(category).alias(category) for category in _CATEGORIES])
+
+
+def _sums_per_category(value: Column) -> Column:
+    return _per_category(lambda category: F.sum(_if_of(category, value)))
 
 
-def _own(place: int, value: Column) -> Column:
+def _if_of(category: str, value: Column) -> Column:
     """The value if the row's vendor is of this category, else 0."""
-    return F.when(_is(place), value).otherwise(0)
+    return F.when(F.col("current_category") == category, value).otherwise(0)

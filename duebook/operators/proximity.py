@@ -1,6 +1,6 @@
 """Rows that agree on some keys and lie within a few days of each other.
 
-Every operator here first reduces the rows to one per key and day. Windows run over those days, of
+The operators here first reduce the rows to one per key and day. Windows run over those days, of
 which even the largest group has only as many as the calendar, and only :meth:`Proximity.pairs`
 ever lists pairs.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
 from duebook.operators.running import running_totals
+from duebook.operators.sets import stack
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,21 @@ class Proximity:
             *rows.columns, (F.col("_place") - 1).alias("pairs")
         )
 
+    def with_partner_count(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """All rows, with the number of ``partners`` that each has in another table."""
+        place = [*self.keys, self.day]
+        both = stack([rows.select(*place), among.select(*place, F.lit(True).alias("_counts"))])
+        days = self._days(both, F.count("_counts").alias("_others")).select(
+            *place, F.sum("_others").over(self._reach(after=self.days)).alias("partners")
+        )
+        return lookup(rows, days, place)
+
+    def within_reach(self, rows: DataFrame, of: DataFrame) -> DataFrame:
+        """The rows that have the keys of a row in a smaller table and lie close enough to it."""
+        days = F.sequence(F.date_sub(self.day, self.days), F.date_add(self.day, self.days))
+        places = of.select(*self.keys, F.explode(days).alias(self.day)).distinct()
+        return lookup(rows, places, places.columns, "left_semi")
+
     def with_lower_partner_flag(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``has_lower_partner`` telling whether a partner has a lower id."""
         reach = self._reach(after=self.days)

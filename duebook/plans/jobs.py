@@ -23,6 +23,7 @@ from duebook.plans.exit_gate import run_gate
 from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
+from duebook.sources.delivery import Delivery
 from duebook.sources.tables import EXTRACT_COLUMNS, literal_table, read_table, spread
 from duebook.sources.warehouse import Warehouse
 
@@ -290,7 +291,7 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Stage the raw tables as a CSV delivery and run the whole refresh on it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return refresh(spark, _stage_delivery(warehouse, data_dir), warehouse.root, as_of)
+    return refresh(spark, _stage_delivery(warehouse, data_dir).folder, warehouse.root, as_of)
 
 
 def warehouse_exit_gate(
@@ -299,10 +300,10 @@ def warehouse_exit_gate(
     """Load all three layers without stopping, then let the gate decide on releasing the reports."""
     warehouse = Warehouse(spark, warehouse_dir)
     delivery = _stage_delivery(warehouse, data_dir)
-    landed = bronze_load.load(warehouse, bronze_load.open_delivery(spark, delivery))
-    silver_load.load(warehouse, landed, read_table(spark, data_dir, "fx_rates"))
+    landed = bronze_load.load(warehouse, delivery.read())
+    silver_load.load(warehouse, landed, delivery.fx_rates())
     gold_load.load(warehouse, Books.from_silver(warehouse))
-    return run_gate(warehouse, delivery, as_of)
+    return run_gate(warehouse, delivery.folder, as_of)
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -312,14 +313,13 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
 def _land_extracts(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """Take the raw tables through CSV into Bronze, and return them for comparison."""
     extracts = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS)
-    delivery = bronze_load.stage_delivery(warehouse, extracts)
-    bronze_load.load(warehouse, bronze_load.open_delivery(warehouse.spark, delivery))
+    bronze_load.load(warehouse, bronze_load.stage(warehouse, extracts).read())
     return extracts
 
 
-def _stage_delivery(warehouse: Warehouse, data_dir: str) -> str:
+def _stage_delivery(warehouse: Warehouse, data_dir: str) -> Delivery:
     tables = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS, "fx_rates")
-    return bronze_load.stage_delivery(warehouse, tables)
+    return bronze_load.stage(warehouse, tables)
 
 
 def _load_silver(

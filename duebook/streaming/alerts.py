@@ -21,14 +21,12 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
     alerts = warehouse.table("duplicate_alerts", "alerts")
     append_batch(sightings, invoices.select(*RULE_COLUMNS), OPENING_BATCH)
 
-    def stored_sightings_like(rows: DataFrame) -> DataFrame:
-        keys = rows.select(*DUPLICATE_RULE.keys).distinct()
-        return lookup(sightings.read(), keys, DUPLICATE_RULE.keys, "left_semi")
-
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().join(stored_sightings_like(batch), batch.columns, "left_anti")
-        new = append_batch(sightings, unseen, batch_id)
-        pairs = DUPLICATE_RULE.pairs(stored_sightings_like(new), F.col("batch_id") == batch_id)
+        arrived = batch.distinct()
+        known = lookup(sightings.read(), arrived, RULE_COLUMNS, "left_semi")
+        new = append_batch(sightings, arrived.join(known, arrived.columns, "left_anti"), batch_id)
+        nearby = DUPLICATE_RULE.within_reach(sightings.read(), of=new)
+        pairs = DUPLICATE_RULE.pairs(nearby, involving=F.col("batch_id") == batch_id)
         raised = pairs.select(
             F.col("lower.invoice_id").alias("invoice_1"),
             F.col("higher.invoice_id").alias("invoice_2"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.layers.facts import settlements
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.operators.sets import stack
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.runner import append_batch, drain
@@ -33,18 +33,29 @@ def match_payments(invoices: DataFrame, payments: DataFrame, warehouse: Warehous
     matches = warehouse.table("payment_matching", "matches")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("invoice_id").distinct()
-        seen = lookup(arrivals.read(), touched, "invoice_id", "left_semi")
-        is_payment = F.isnotnull("payment_id")
-        found = settlements(
-            seen.where(is_payment).select(*_PAYMENT),
-            seen.where(~is_payment).select(*_INVOICE).distinct(),
-        )
-        new = found.select(*_MATCH).distinct()
+        so_far = arrivals.read()
+        named = _payments(batch).select("invoice_id").distinct()
+        their_invoices = _invoices(lookup(so_far, named, "invoice_id", "left_semi"))
+        waiting_payments = _payments(so_far.where(F.col("batch_id") < batch_id))
+        found = stack(
+            [
+                settlements(_payments(batch), their_invoices).select(*_MATCH),
+                settlements(waiting_payments, _invoices(batch)).select(*_MATCH),
+            ]
+        ).distinct()
         if matches.exists():
-            known = lookup(matches.read(), touched, "invoice_id", "left_semi")
-            new = new.join(known, list(_MATCH), "left_anti")
-        append_batch(matches, new, batch_id)
+            # A row that is delivered again finds its old matches again.
+            known = lookup(matches.read(), broadcast_if_small(found), _MATCH, "left_semi")
+            found = found.join(known, list(_MATCH), "left_anti")
+        append_batch(matches, found, batch_id)
 
     drain(stack([invoices.select(*_INVOICE), payments.select(*_PAYMENT)]), arrivals, match)
     return matches.read().drop("batch_id")
+
+
+def _invoices(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("payment_id IS NULL").select(*_INVOICE).distinct()
+
+
+def _payments(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("payment_id IS NOT NULL").select(*_PAYMENT)

@@ -6,6 +6,7 @@ import pytest
 
 from duebook.plans import bronze_load, jobs
 from duebook.sources.csv_files import read_csv
+from duebook.sources.delivery import csv_name
 from duebook.sources.tables import EXTRACT_HEADERS, SCHEMAS, read_extracts
 from duebook.sources.warehouse import Warehouse
 from tests.support import account, failed_checks, mapping_of, raw_table, rows_of, settings
@@ -34,8 +35,8 @@ def csv_file(folder: Path, text: str, name: str = "accounts.csv") -> Path:
 def test_any_text_survives_staging_and_loading(spark, warehouse, values):
     rows = [dict.fromkeys(account(), value) for value in [*values, *values, None]]
     source = raw_table(spark, NAME, rows)
-    delivery = bronze_load.stage_delivery(warehouse, {NAME: source})
-    stored = land(warehouse, f"{delivery}/gl_accounts.csv")
+    delivery = bronze_load.stage(warehouse, {NAME: source})
+    stored = land(warehouse, f"{delivery.folder}/gl_accounts.csv")
 
     assert rows_of(stored, *source.columns) == rows_of(source)
     assert all(row["_source_file"].endswith(".csv.gz") for row in stored.collect())
@@ -100,7 +101,7 @@ def test_loading_again_replaces_the_tables_and_their_lineage(spark, awkward_dir,
     assert mapping_of(again, "table_name", "rows_loaded") == counts
     assert min(rows_of(again, "loaded_at")) > max(rows_of(first, "loaded_at"))
     for name, file in mapping_of(again, "table_name", "first_source_file").items():
-        assert f"/{bronze_load.csv_name(name)}/" in file
+        assert f"/{csv_name(name)}/" in file
 
 
 def test_refused_invoice_files_and_their_lines_are_listed(spark, awkward_dir, warehouse):

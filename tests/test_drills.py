@@ -11,8 +11,8 @@ from duebook.drills.jobs import rehearsal_delivery
 from duebook.drills.rehearsal import control_totals
 from duebook.drills.scoring import detected_findings, score
 from duebook.layers.books import Books
-from duebook.plans import bronze_load
 from duebook.policy import AS_OF
+from duebook.sources.delivery import Delivery
 from tests.support import books_of, invoice, rows_of
 
 
@@ -21,9 +21,8 @@ from tests.support import books_of, invoice, rows_of
 def test_planted_findings_are_recovered_from_csv(spark, request, warehouse, tables, kinds):
     truth = rehearsal_delivery(spark, request.getfixturevalue(tables), warehouse.root)
     (run_id,) = warehouse.table("audit", "planted_findings").labels()
-    delivery = f"{warehouse.root}/staging/{run_id}"
-    extracts = bronze_load.open_delivery(spark, delivery)
-    fx_rates = bronze_load.delivered_fx_rates(spark, delivery)
+    delivery = Delivery(spark, f"{warehouse.root}/staging/{run_id}")
+    extracts, fx_rates = delivery.read(), delivery.fx_rates()
     books = Books.from_extracts(extracts, fx_rates)
     totals = control_totals(books.invoices, books.payments, AS_OF)
     assert rows_of(totals) == rows_of(warehouse.read("audit", "planted_totals"))

@@ -100,6 +100,13 @@ class TestProximity:
         per_lower_id = mapping_of(self.rule.higher_partner_counts(frame), "id", "pairs")
         assert per_lower_id == Counter(lower for lower, _ in pairs)
 
+    def test_partners_in_another_table_are_counted_and_found(self, frame, rows, pairs):
+        low, high = frame.where("id < 500"), frame.where("id >= 500")
+        across = Counter(lower for lower, higher in pairs if lower < 500 <= higher)
+        counts = mapping_of(self.rule.with_partner_count(low, among=high), "id", "partners")
+        assert counts == {row[0]: across[row[0]] for row in rows if row[0] < 500}
+        assert rows_of(self.rule.within_reach(low, of=high), "id") == sorted(zip(across))
+
     def test_rows_with_a_lower_partner_are_flagged(self, frame, rows, pairs):
         flags = mapping_of(self.rule.with_lower_partner_flag(frame), "id", "has_lower_partner")
         higher_ids = {higher for _, higher in pairs}

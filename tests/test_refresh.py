@@ -13,6 +13,7 @@ from duebook.plans import bronze_load, exports, jobs
 from duebook.plans.exit_gate import run_gate
 from duebook.plans.refresh import delivery_run_id, refresh
 from duebook.policy import AS_OF, FEED_AS_OF
+from duebook.sources.delivery import Delivery, csv_name
 from duebook.sources.tables import EXTRACT_COLUMNS, read_extracts
 from duebook.sources.warehouse import Warehouse
 from tests.support import (
@@ -41,7 +42,7 @@ def exported_rows(warehouse, area, name):
 def write_delivery(folder: Path, **extracts) -> str:
     folder.mkdir(exist_ok=True)
     for name, columns in EXTRACT_COLUMNS.items():
-        with (folder / bronze_load.csv_name(name)).open("w", newline="", encoding="utf-8") as file:
+        with (folder / csv_name(name)).open("w", newline="", encoding="utf-8") as file:
             writer = csv.DictWriter(file, columns)
             writer.writeheader()
             writer.writerows(extracts.get(name, ()))
@@ -53,7 +54,7 @@ def resumed(spark, awkward_dir, tmp_path_factory):
     """A warehouse whose refresh was stopped in every layer before it got through."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("resumed")))
     tables = read_extracts(spark, awkward_dir, [*EXTRACT_COLUMNS, "fx_rates"])
-    delivery = bronze_load.stage_delivery(warehouse, tables)
+    delivery = bronze_load.stage(warehouse, tables).folder
     for table in ("bronze/raw_payments", "silver/raw_invoices", "gold/fact_payment"):
         with stop_before_publishing(table), pytest.raises(Stop):
             refresh(spark, delivery, warehouse.root)
@@ -136,16 +137,20 @@ def test_the_command_line_stops_on_a_damaged_warehouse(spark, warehouse, tmp_pat
 
 
 def test_a_changed_delivery_or_date_is_a_new_run(spark, tmp_path):
-    delivery = write_delivery(tmp_path)
-    first = delivery_run_id(spark, delivery, AS_OF)
-    assert delivery_run_id(spark, delivery, AS_OF) == first
-    assert delivery_run_id(spark, delivery, FEED_AS_OF) != first
-    assert delivery_run_id(spark, write_delivery(tmp_path, raw_vendors=[vendor()]), AS_OF) != first
+    delivery = Delivery(spark, write_delivery(tmp_path))
+    first = delivery_run_id(delivery, AS_OF)
+    assert delivery_run_id(delivery, AS_OF) == first
+    assert delivery_run_id(delivery, FEED_AS_OF) != first
+    write_delivery(tmp_path, raw_vendors=[vendor()])
+    assert delivery_run_id(delivery, AS_OF) != first
 
 
-def test_any_job_can_be_listed_and_run_by_name(spark, awkward_dir, warehouse, capsys):
+def test_a_job_can_be_run_by_name_on_a_converted_delivery(spark, warehouse, tmp_path, capsys):
+    job, tables = "ap_aging_buckets", str(tmp_path / "tables")
     assert cli.main(["list"]) == 0
-    assert "cost_center_spend" in capsys.readouterr().out
-    assert cli.main(["run", "cost_center_spend", awkward_dir, warehouse.root]) == 0
-    stored = warehouse.read("results", "cost_center_spend")
-    assert_as_defined(stored, "cost_center_spend", awkward_dir)
+    assert job in capsys.readouterr().out
+    delivery = write_delivery(tmp_path / "delivery", raw_invoices=[invoice(currency="EUR")])
+    assert cli.main(["convert", delivery, tables]) == 0
+    assert cli.main(["run", job, tables, warehouse.root, "--as-of", "2026-01-31"]) == 0
+    result = warehouse.read("results", job)
+    assert rows_of(result, "aging_bucket", "outstanding_usd") == [("Not Due", 108)]
