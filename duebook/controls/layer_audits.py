@@ -15,7 +15,7 @@ from duebook.layers.bronze import LINEAGE_COLUMNS, business_columns
 from duebook.layers.dimensions import with_own_version
 from duebook.operators.history import END, START
 from duebook.operators.joins import lookup
-from duebook.operators.sets import rows_differing, tally_rows
+from duebook.operators.sets import checksum, rows_differing, tally_rows
 from duebook.policy import OPEN_END, UNKNOWN, VOCABULARIES
 
 
@@ -53,21 +53,14 @@ def bronze_lineage(name: str, stored: DataFrame) -> Audit:
 
 
 def bronze_checksum(name: str, stored: DataFrame, source: DataFrame) -> Audit:
-    """The table has the source's rows, by count and by a sum of row hashes. Nothing is shuffled."""
-    row_hash = F.xxhash64(*map(null_to_empty, source.columns)).cast("decimal(20,0)")
-    signed = stored.select(row_hash.alias("hash"), F.lit(1).alias("sign")).union(
-        source.select(row_hash, F.lit(-1))
-    )
-    sign = F.col("sign")
-    figures = measure(
-        signed,
-        stored=F.count_if(sign > 0),
-        source=F.count_if(sign < 0),
-        difference=or_zero(F.sum(F.col("hash") * sign)),
+    """The table has the source's rows, by count and by checksum, with empty text as null."""
+    content = checksum(map(null_to_empty, source.columns))
+    found, expected = (
+        measure(table, row_count=F.count("*"), content=content) for table in (stored, source)
     )
     outcomes = [
-        Outcome(name, "rows_loaded", figures["stored"], figures["source"]),
-        Outcome(name, "checksum_differs", int(figures["difference"] != 0)),
+        Outcome(name, "rows_loaded", found["row_count"], expected["row_count"]),
+        Outcome(name, "checksum_differs", int(found["content"] != expected["content"])),
     ]
     return Audit({}, outcomes)
 
@@ -162,9 +155,9 @@ def vendor_dimension(versions: DataFrame) -> list[Outcome]:
 def fact(name: str, star: Books, clean: Books) -> Audit:
     """The fact of an extract keeps Silver's rows and money, and its keys lead where dates do."""
     table, usd = STAR_TABLES[name], silver.RULES[name].usd_column
-    rows, checks = _FACT_CHECKS[name](star)
-    broken_account = checks.pop("broken_account", F.lit(False))
+    rows, checks, broken_keys = _CROSS_CHECKS[name](star)
     is_current = F.col("is_current")
+    broken_keys += (F.isnotnull("vendor_key") & is_current.isNull(),)
     figures = measure(
         lookup(rows, star.versions.select("vendor_key", is_current), "vendor_key"),
         gold_rows=F.count("*"),
@@ -172,8 +165,7 @@ def fact(name: str, star: Books, clean: Books) -> Audit:
         on_current_version=F.count_if(is_current),
         on_closed_version=F.count_if(~is_current),
         without_version=F.count_if(F.isnull("vendor_key")),
-        broken_keys=F.count_if(F.isnotnull("vendor_key") & is_current.isNull())
-        + F.count_if(broken_account),
+        broken_keys=sum(map(F.count_if, broken_keys)),
         routes_disagree=F.count_if(_differ("vendor_key", F.col("expected_key"))),
         **{check: F.count_if(violated) for check, violated in checks.items()},
     ) | measure(clean[name], silver_rows=F.count("*"), silver_usd=total_or_zero(usd))
@@ -193,33 +185,42 @@ def _differ(stored: str, expected: Column) -> Column:
     return ~F.col(stored).eqNullSafe(expected)
 
 
-def _order_checks(star: Books) -> tuple[DataFrame, dict[str, Column]]:
-    return with_own_version(star.orders, star.versions, "po_date", expected_key="vendor_key"), {}
+class _CrossCheck(NamedTuple):
+    """A fact's rows with the ``expected_key`` found by another route, and its further tests."""
+
+    rows: DataFrame
+    violations: dict[str, Column]
+    broken_keys: tuple[Column, ...] = ()
+
 
+def _cross_check_orders(star: Books) -> _CrossCheck:
+    rows = with_own_version(star.orders, star.versions, "po_date", expected_key="vendor_key")
+    return _CrossCheck(rows, {})
 
-def _invoice_checks(star: Books) -> tuple[DataFrame, dict[str, Column]]:
+
+def _cross_check_invoices(star: Books) -> _CrossCheck:
     rows = with_own_version(star.invoices, star.versions, "invoice_date", expected_key="vendor_key")
-    rows = lookup(rows, star.accounts.select("account_key", "account_id"), "account_key")
-    return rows, {
-        "broken_account": F.isnotnull("account_key") & F.isnull("account_id"),
-        "wrong_term_days": _differ("term_days", F.datediff("due_date", "invoice_date")),
-    }
+    return _CrossCheck(
+        lookup(rows, star.accounts.select("account_key", "account_id"), "account_key"),
+        {"wrong_term_days": _differ("term_days", F.datediff("due_date", "invoice_date"))},
+        (F.isnotnull("account_key") & F.isnull("account_id"),),
+    )
 
 
-def _payment_checks(star: Books) -> tuple[DataFrame, dict[str, Column]]:
+def _cross_check_payments(star: Books) -> _CrossCheck:
     billed = star.invoices.select(
         "invoice_id", "invoice_date", "due_date", F.col("vendor_key").alias("expected_key")
     )
     days_late = F.datediff(F.greatest("payment_date", "due_date"), "due_date")
-    return lookup(star.payments, billed, "invoice_id"), {
+    violations = {
         "wrong_days_to_pay": _differ("days_to_pay", F.datediff("payment_date", "invoice_date")),
         "wrong_days_late": _differ("days_late", days_late),
     }
+    return _CrossCheck(lookup(star.payments, billed, "invoice_id"), violations)
 
 
-# Per fact: its rows with the ``expected_key`` found by another route, and further violations.
-_FACT_CHECKS = {
-    "raw_purchase_orders": _order_checks,
-    "raw_invoices": _invoice_checks,
-    "raw_payments": _payment_checks,
+_CROSS_CHECKS = {
+    "raw_purchase_orders": _cross_check_orders,
+    "raw_invoices": _cross_check_invoices,
+    "raw_payments": _cross_check_payments,
 }

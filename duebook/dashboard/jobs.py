@@ -24,7 +24,7 @@ AGING_PAGE_SELECTION = Selection(
 def dashboard_free_filtering(
     spark: SparkSession,
     data_dir: str,
-    measures: Collection[str] = tuple(HEADLINE_MEASURES),
+    measures: Collection[str] = HEADLINE_MEASURES,
     by: Sequence[str] = ("month_start", "category"),
     selection: Selection = Selection(),
     as_of: date = AS_OF,

@@ -71,44 +71,57 @@ def sums(fact: Fact, as_of: date) -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class Measure:
-    """A figure of one fact. ``formula`` gets the measure's name; by default it is that sum."""
+    """A figure of one fact, computed from its :func:`sums`."""
 
+    name: str
     fact: Fact
-    formula: Callable[[str], Column] = F.col
+    formula: Callable[[], Column]
 
 
-def _share(part: str, whole: str) -> Callable[[str], Column]:
-    return lambda _: ratio(part, whole)
+def _amount(name: str, fact: Fact) -> Measure:
+    """The sum of this name; null over no rows."""
+    return Measure(name, fact, lambda: F.col(name))
 
 
-def _month_over_month(_: str) -> Column:
+def _count(name: str, fact: Fact) -> Measure:
+    """The count of this name; 0 over no rows."""
+    return Measure(name, fact, lambda: or_zero(name))
+
+
+def _quotient(name: str, fact: Fact, part: str, whole: str) -> Measure:
+    """One sum over another; null if either is null or the divisor is 0."""
+    return Measure(name, fact, lambda: ratio(part, whole))
+
+
+def _month_over_month() -> Column:
     prior = F.col("paid_prior_month_usd")
     return ratio(or_zero("total_paid_usd") - prior, prior)
 
 
-# Counts over no rows are 0. Sums and means over no rows, and shares of nothing, are null.
-HEADLINE_MEASURES = {
-    "invoice_count": Measure(Fact.INVOICES, or_zero),
-    "total_invoiced_usd": Measure(Fact.INVOICES),
-    "total_outstanding_usd": Measure(Fact.INVOICES),
-    "total_overdue_usd": Measure(Fact.INVOICES),
-    "overdue_invoice_count": Measure(Fact.INVOICES, or_zero),
-    "overdue_ratio": Measure(Fact.INVOICES, _share("total_overdue_usd", "total_outstanding_usd")),
-    "cumulative_spend_ratio": Measure(Fact.INVOICES, _share("spend_at_or_above", "selected_spend")),
-    "total_paid_usd": Measure(Fact.PAYMENTS),
-    "avg_dpo_days": Measure(Fact.PAYMENTS, _share("days_to_pay", "timed_payments")),
-    "paid_last_year_usd": Measure(Fact.PAYMENTS),
-    "paid_mom_ratio": Measure(Fact.PAYMENTS, _month_over_month),
-    "duplicate_pairs": Measure(Fact.DUPLICATE_PAIRS, or_zero),
-    "duplicate_exposure_usd": Measure(Fact.DUPLICATE_PAIRS),
-    "match_exceptions": Measure(Fact.MATCH_EXCEPTIONS, or_zero),
-}
-MEASURES = {
-    **HEADLINE_MEASURES,
-    **dict.fromkeys(BAND_MEASURES, Measure(Fact.INVOICES)),
-    "payment_count": Measure(Fact.PAYMENTS, or_zero),
-    "paid_prior_month_usd": Measure(Fact.PAYMENTS),
-}
+_HEADLINE = (
+    _count("invoice_count", Fact.INVOICES),
+    _amount("total_invoiced_usd", Fact.INVOICES),
+    _amount("total_outstanding_usd", Fact.INVOICES),
+    _amount("total_overdue_usd", Fact.INVOICES),
+    _count("overdue_invoice_count", Fact.INVOICES),
+    _quotient("overdue_ratio", Fact.INVOICES, "total_overdue_usd", "total_outstanding_usd"),
+    _quotient("cumulative_spend_ratio", Fact.INVOICES, "spend_at_or_above", "selected_spend"),
+    _amount("total_paid_usd", Fact.PAYMENTS),
+    _quotient("avg_dpo_days", Fact.PAYMENTS, "days_to_pay", "timed_payments"),
+    _amount("paid_last_year_usd", Fact.PAYMENTS),
+    Measure("paid_mom_ratio", Fact.PAYMENTS, _month_over_month),
+    _count("duplicate_pairs", Fact.DUPLICATE_PAIRS),
+    _amount("duplicate_exposure_usd", Fact.DUPLICATE_PAIRS),
+    _count("match_exceptions", Fact.MATCH_EXCEPTIONS),
+)
+_SUPPORTING = (
+    *[_amount(band, Fact.INVOICES) for band in BAND_MEASURES],
+    _count("payment_count", Fact.PAYMENTS),
+    _amount("paid_prior_month_usd", Fact.PAYMENTS),
+)
+
+HEADLINE_MEASURES = tuple(measure.name for measure in _HEADLINE)
+MEASURES = {measure.name: measure for measure in (*_HEADLINE, *_SUPPORTING)}
 
 # The measures that look at the payments of an earlier period.
 LOOKING_BACK = frozenset({"paid_prior_month_usd", "paid_last_year_usd", "paid_mom_ratio"})

@@ -75,7 +75,8 @@ class Dashboard:
         """One row per combination of the attributes in ``by``, with one column per measure.
 
         A measure repeats across the values of an attribute that does not describe its fact.
-        ``subtotals`` adds rows with 'All' in place of any of the attributes.
+        ``cumulative_spend_ratio`` runs over the vendor attributes, anew for each value of the
+        others. ``subtotals`` adds rows with 'All' in place of any of the attributes.
         """
         self._check(measures, by, subtotals)
         by_grain = defaultdict(list)
@@ -91,7 +92,7 @@ class Dashboard:
             figures = _repeat_across(figures, combine(stack(by_grain[grain]), grain), grain)
         if "cumulative_spend_ratio" in measures:
             figures = _with_pareto_sums(figures, [a for a in by if a not in _VENDOR_ATTRIBUTES])
-        return figures.select(*by, *[MEASURES[name].formula(name).alias(name) for name in measures])
+        return figures.select(*by, *[MEASURES[name].formula().alias(name) for name in measures])
 
     def _check(self, measures: Collection[str], by: Sequence[str], subtotals: bool) -> None:
         attributes = {*by, *self.selection.values}

@@ -32,7 +32,7 @@ def inspect_lines(lines: DataFrame, extract: str = "raw_invoices") -> DataFrame:
     """Mark each physical line of delivered files with ``is_header`` and ``is_sound``.
 
     A file's lowest line is its header and must be exactly the extract's. Any other line must be a
-    well-formed record. What the fields contain is not judged here.
+    well-formed record. What the fields contain does not matter here.
     """
     first_lines = lines.groupBy("source_file").agg(F.min("line_no").alias("header_line"))
     is_header = F.col("line_no") == F.col("header_line")

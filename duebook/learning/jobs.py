@@ -20,7 +20,8 @@ from duebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Judge = Callable[[DataFrame], DataFrame]
+# Turns scores into the figures that tell how good they are.
+Grader = Callable[[DataFrame], DataFrame]
 
 
 def learn_late_payment_risk(
@@ -64,15 +65,17 @@ def suspicious_invoice_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_queue(books.invoices, books.orders, books.versions)
 
 
-def _store_scores(warehouse: Warehouse, name: str, scores: DataFrame, judge: Judge) -> DataFrame:
+def _store_scores(warehouse: Warehouse, name: str, scores: DataFrame, grade: Grader) -> DataFrame:
     stored = warehouse.publish("scores", name, scores)
-    warehouse.publish("audit", f"{name}_quality", judge(stored))
+    warehouse.publish("audit", f"{name}_quality", grade(stored))
     return stored
 
 
-def _store_fit(warehouse: Warehouse, name: str, fit: payment_models.Fit, judge: Judge) -> DataFrame:
+def _store_fit(
+    warehouse: Warehouse, name: str, fit: payment_models.Fit, grade: Grader
+) -> DataFrame:
     jobs = [
-        partial(_store_scores, warehouse, name, fit.scores, judge),
+        partial(_store_scores, warehouse, name, fit.scores, grade),
         partial(warehouse.publish, "models", f"{name}_vendor_records", fit.vendor_records),
     ]
     if fit.model is None:

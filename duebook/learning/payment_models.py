@@ -1,7 +1,7 @@
 """Predicting, for each new invoice, whether it will be paid late and after how many days.
 
 Both models learn only from what was known before a cutoff. They never see an invoice's status, nor
-a payment dated from the cutoff on; such payments serve only to judge the predictions afterwards.
+a payment dated from the cutoff on; such payments serve only to grade the predictions afterwards.
 """
 
 from datetime import date

@@ -1,7 +1,7 @@
 """Suggesting a vendor's category from the accounts and the sizes of its invoices.
 
 The model is multinomial naive Bayes. It consists of counts only, so a vendor's own contribution can
-be subtracted exactly, and each vendor is judged by a model that has never seen its label. Figures
+be subtracted exactly, and each vendor is scored by a model that has never seen its label. Figures
 per category travel as structs with one field for each.
 """
 
@@ -61,7 +61,7 @@ def _traits(invoices: DataFrame, accounts: DataFrame, versions: DataFrame) -> Da
     """Per vendor, how many invoices it has on each account and of each order of magnitude.
 
     A trait's weight is the number of binary digits of that count, so that a very large vendor
-    neither swamps its category nor is judged with false certainty.
+    neither swamps its category nor is scored with false certainty.
     """
     known = accounts.select(F.col("account_id").alias("gl_account_id"), "account_id")
     account = F.concat_ws(":", F.lit("account"), "account_id")

@@ -23,20 +23,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where("high != low")
         .distinct()
     )
-    edges = materialize(_contract_chunks(edges))
+    edges = materialize(_collapse_chunks(edges))
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
-def _contract_chunks(edges: DataFrame) -> DataFrame:
+def _collapse_chunks(edges: DataFrame) -> DataFrame:
     """Replace what each chunk of edges connects by itself with stars, which saves whole passes.
 
     A chunk is a hundred Arrow batches, by default a million edges.
     """
 
     # Nested, and importing for itself, so that executors can run it without this package.
-    def contract(batches):
+    def collapse(batches):
         from itertools import batched
 
         import numpy as np
@@ -56,7 +56,7 @@ def _contract_chunks(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(collapse, edges.schema)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

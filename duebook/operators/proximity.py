@@ -52,8 +52,11 @@ class Proximity:
         )
         meeting = [*self.keys, "host_day", "host_tile", "guest_day", "guest_tile"]
         own, other = ["own_day", "own_tile"], ["other_day", "other_tile"]
-        hosts = seats.where("_involved").select(*self.keys, *own, *other, "row")
-        guests = seats.select(*self.keys, *other, *own, "row", "_involved")
+        # An involved row hosts its partners. Of two involved rows, only the earlier one does.
+        may_host = "other_day >= own_day" if involving is None else "_involved"
+        may_visit = "other_day <= own_day OR NOT _involved"
+        hosts = seats.where(may_host).select(*self.keys, *own, *other, "row")
+        guests = seats.where(may_visit).select(*self.keys, *other, *own, "row", "_involved")
         # A fixed task count, or Spark would merge partitions for their small input.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         met = (
@@ -63,8 +66,8 @@ class Proximity:
         )
         host, guest = F.col("host"), F.col("guest")
         in_order = host[self.row_id] < guest[self.row_id]
-        only_meeting = ~F.col("_involved") & (host[self.row_id] > guest[self.row_id])
-        return met.where(in_order | only_meeting).select(
+        meets_once = F.expr("host_day < guest_day OR NOT _involved")
+        return met.where(in_order | (meets_once & (host[self.row_id] > guest[self.row_id]))).select(
             F.when(in_order, host).otherwise(guest).alias("lower"),
             F.when(in_order, guest).otherwise(host).alias("higher"),
         )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions import ColumnOrName
 from duebook.functions.money import or_zero
 
 
@@ -14,6 +15,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def checksum(columns: Iterable[ColumnOrName]) -> Column:
+    """Aggregate: the sum of the rows' 64-bit hashes, which compares tables without a shuffle."""
+    # The hash skips nulls, so each value is preceded by whether it is one.
+    parts = [part for column in columns for part in (F.isnull(column), column)]
+    return or_zero(F.sum(F.xxhash64(*parts).cast("decimal(28,0)")))
+
+
 def tally_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Each distinct row of two tables with its ``actual_copies`` and ``expected_copies``.
 

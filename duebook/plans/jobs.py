@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duebook.concurrency import concurrently
 from duebook.controls.integrity import documents_per_day
 from duebook.dashboard import views
-from duebook.functions.money import TOTAL, or_zero
+from duebook.functions.money import or_zero
 from duebook.layers import dimensions, facts, silver
 from duebook.layers.books import Books
 from duebook.layers.bronze import business_columns, inspect_lines
@@ -24,7 +24,7 @@ from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
 from duebook.sources.delivery import Delivery
-from duebook.sources.tables import EXTRACT_COLUMNS, literal_table, read_table, spread
+from duebook.sources.tables import EXTRACT_COLUMNS, read_table, spread
 from duebook.sources.warehouse import Warehouse
 
 _LINEAGE_FIGURES = ("source_files", "first_source_file", "loaded_at")
@@ -281,9 +281,8 @@ def export_reports_csv(
     """Build the star and deliver the six standard reports as CSV; return their control totals."""
     warehouse = Warehouse(spark, warehouse_dir)
     star = gold_load.load(warehouse, Books.open(spark, data_dir))
-    totals = exports.release_reports(warehouse, exports.build_reports(warehouse, star, as_of))
-    schema = f"report_name string, row_count bigint, control_total {TOTAL}"
-    return warehouse.publish("audit", "report_totals", literal_table(spark, totals, schema))
+    exports.release_reports(warehouse, exports.build_reports(warehouse, star, as_of))
+    return warehouse.publish("audit", "report_totals", exports.report_totals(warehouse))
 
 
 def warehouse_full_refresh(

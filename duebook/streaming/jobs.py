@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.layers import silver
 from duebook.layers.books import Books
+from duebook.operators.history import END, START
 from duebook.policy import FEED_AS_OF
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
@@ -42,10 +43,11 @@ def stream_invoice_intake(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Validate, convert and enrich invoice messages as they arrive, storing each exactly once."""
+    versions = Books.open(spark, data_dir).versions
     return feed.take_in(
         read_stream(spark, data_dir, "invoice_feed", files_per_batch),
         read_table(spark, data_dir, "fx_rates"),
-        materialize(Books.open(spark, data_dir).versions),
+        materialize(versions.select("vendor_id", "version_number", "payment_terms", START, END)),
         Warehouse(spark, warehouse_dir),
     )
 

@@ -17,7 +17,6 @@ FILES_PER_BATCH = 1000
 OPENING_BATCH = -1
 _EMPTY_BATCH = -2
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -73,7 +72,7 @@ def drain(
         if on_batch is not None:
             on_batch(rows.drop("batch_id"), batch_id)
 
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = (
             stream.writeStream.foreachBatch(handle)
             .outputMode(output_mode)
@@ -88,13 +87,20 @@ def drain(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query on RocksDB unless the session names a store: this state outgrows the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query fixes at its first start, where the session has chosen none.
+
+    State goes to RocksDB, because it outgrows the heap. A single machine gets one store per core
+    instead of two hundred.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,15 +1,21 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from duebook.catalog import JOBS
 from duebook.session import build_session
 from duebook.sources.warehouse import Warehouse
+from duebook.sources.workspace import materialize
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Tiny inputs never repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,8 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the time zone shows it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -55,6 +62,36 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the jobs of all selected tests that use ``job_result``, while other tests run.
+
+    On small tables a job is mostly planning, on one core, so several fit side by side.
+    """
+
+    def run(spark: SparkSession, job: str, data_dir: str) -> DataFrame:
+        return materialize(JOBS[job](spark.newSession(), data_dir))
+
+    value_of = request.getfixturevalue
+    cases = [
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "job_result" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (job, tables): pool.submit(run, value_of("spark"), job, value_of(tables))
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def job_result(started_jobs: dict[tuple[str, str], Future], job: str, tables: str) -> DataFrame:
+    """What the test's ``job`` returns for the folder that its ``tables`` fixture gives."""
+    return started_jobs[job, tables].result()
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -16,6 +16,7 @@ from duebook.controls.layer_audits import Audit
 from duebook.layers.books import Books
 from duebook.sources import files
 from duebook.sources.tables import EXTRACT_COLUMNS, SCHEMAS, literal_table
+from duebook.sources.warehouse import Warehouse
 from duebook.sql_definitions import definition
 
 FX_RATES = [
@@ -168,12 +169,12 @@ class Stop(Exception):
 
 
 @contextmanager
-def stop_before_publishing(table: str, label: str = "") -> Iterator[None]:
+def stop_before_publishing(warehouse: Warehouse, table: str, label: str = "") -> Iterator[None]:
     """Kill a job at the worst moment: a table's files are written, but not yet published."""
     write_text = files.write_text
 
     def write_or_stop(spark: SparkSession, folder: str, name: str, text: str) -> None:
-        if f"/{table}/" in folder and label in name:
+        if folder.startswith(f"{warehouse.root}/{table}/") and label in name:
             raise Stop(table)
         write_text(spark, folder, name, text)
 

@@ -110,7 +110,7 @@ def test_a_merge_onto_a_broken_history_is_not_published(warehouse, books):
 
 
 def test_a_replay_resumes_without_applying_an_extract_twice(spark, awkward_dir, warehouse):
-    with stop_before_publishing("gold/dim_vendor", "extract-4"), pytest.raises(Stop):
+    with stop_before_publishing(warehouse, "gold/dim_vendor", "extract-4"), pytest.raises(Stop):
         jobs.dim_vendor_extract_replay(spark, awkward_dir, warehouse.root)
     identity = ("vendor_key", "vendor_id", "version_number")
     so_far = set(rows_of(warehouse.read("gold", "dim_vendor"), *identity))

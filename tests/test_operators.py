@@ -64,7 +64,7 @@ def test_group_totals_repeat_on_every_row(spark):
 class TestProximity:
     rule = Proximity(keys=("key",), day="day", row_id="id", days=3, rows_per_tile=4)
 
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def rows(self):
         draw = random.Random(2)
         places = [("hot", draw.choice([0, 0, 0, 3, 4, 7, 11])) for _ in range(60)]
@@ -75,7 +75,7 @@ class TestProximity:
             for number, (key, offset) in zip(ids, places)
         ]
 
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def pairs(self, rows):
         return [
             (a[0], b[0])
@@ -147,7 +147,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 
 class TestRanges:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def by_key(self):
         draw = random.Random(4)
         days = [date(1, 1, 1), OPEN_END, *[FIRST_DAY + timedelta(offset) for offset in range(20)]]

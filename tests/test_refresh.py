@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from duebook import cli
+from duebook.catalog import JOBS
 from duebook.dashboard.views import DUPLICATE_PAIRS_VIEW, THREE_WAY_MATCH_VIEW
 from duebook.plans import bronze_load, exports, jobs
 from duebook.plans.exit_gate import run_gate
@@ -56,7 +57,7 @@ def resumed(spark, awkward_dir, tmp_path_factory):
     tables = read_extracts(spark, awkward_dir, [*EXTRACT_COLUMNS, "fx_rates"])
     delivery = bronze_load.stage(warehouse, tables).folder
     for table in ("bronze/raw_payments", "silver/raw_invoices", "gold/fact_payment"):
-        with stop_before_publishing(table), pytest.raises(Stop):
+        with stop_before_publishing(warehouse, table), pytest.raises(Stop):
             refresh(spark, delivery, warehouse.root)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         refresh(spark, delivery, warehouse.root)
@@ -99,6 +100,12 @@ def test_exports_are_in_order_across_their_files(resumed, awkward_dir, area, nam
         assert_as_defined(resumed.read(area, name), name, awkward_dir)
 
 
+def test_an_export_that_differs_from_its_table_is_counted_row_by_row(resumed):
+    table = resumed.read("gold", "dim_gl_account")
+    wrong = table.where("account_key != 1").union(table.where("account_key = 2"))
+    assert exports.audit_export("dim_gl_account", wrong, table).figures["rows_differing"] == 2
+
+
 def test_faults_of_the_source_hold_reports_back_only_if_strict(spark, awkward_dir, warehouse):
     checks = jobs.warehouse_exit_gate(spark, awkward_dir, warehouse.root).collect()
     assert {check.layer for check in checks} == {"bronze", "silver", "gold", "report"}
@@ -145,6 +152,11 @@ def test_a_changed_delivery_or_date_is_a_new_run(spark, tmp_path):
     assert delivery_run_id(delivery, AS_OF) != first
 
 
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"| `{job}` |" not in catalogue] == []
+
+
 def test_a_job_can_be_run_by_name_on_a_converted_delivery(spark, warehouse, tmp_path, capsys):
     job, tables = "ap_aging_buckets", str(tmp_path / "tables")
     assert cli.main(["list"]) == 0

@@ -1,6 +1,5 @@
 """Stored tables and the shared folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -62,10 +61,8 @@ def test_a_run_publishes_each_table_once(spark, warehouse):
 
 def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
-    before = set(Path(shared).glob("*/rdd-*"))
-    kept = materialize(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before
-    assert kept.count() == 3
+    checkpointed = materialize(spark.range(3))._jdf.queryExecution().analyzed().rdd()
+    assert shared in checkpointed.getCheckpointFile().get()
     assert new_folder(spark).startswith(shared)
 
 

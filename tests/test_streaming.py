@@ -57,7 +57,7 @@ def test_shuffled_overlapping_deliveries_with_a_stop_in_mid_batch(
 
     deliver_part(0)
     deliver_part(1)
-    with stop_before_publishing(last_table_written, "batch-1"):
+    with stop_before_publishing(warehouse, last_table_written, "batch-1"):
         with pytest.raises(StreamingQueryException, match="Stop"):
             job(spark, data_dir, warehouse.root, files_per_batch=1)
     deliver_part(2)
@@ -110,7 +110,7 @@ def test_an_invalid_message_is_quarantined_once(spark, warehouse, tmp_path):
 
 
 def test_an_upsert_resumes_even_with_other_batch_boundaries(spark, awkward_dir, warehouse):
-    with stop_before_publishing("silver/invoice_journal", "to-299"), pytest.raises(Stop):
+    with stop_before_publishing(warehouse, "silver/invoice_journal", "to-299"), pytest.raises(Stop):
         jobs.invoice_feed_upsert(spark, awkward_dir, warehouse.root, batches=3)
     assert len(warehouse.table("silver", "invoice_journal").labels()) == 3
     resumed = jobs.invoice_feed_upsert(spark, awkward_dir, warehouse.root, batches=2)
