@@ -37,19 +37,9 @@ class Proximity:
         reach, so the work is proportional to the result. A crowded day is cut into tiles and each
         pair of tiles has its own join key, which spreads a large result over the cluster.
         """
-        marked = rows.withColumn("_involved", F.lit(True) if involving is None else involving)
-        seats = (
-            self._with_nearby_days(marked, F.col("_involved"))
-            .select(
-                *self.keys,
-                "_involved",
-                F.struct(*rows.columns).alias("row"),
-                F.col(self.day).alias("own_day"),
-                F.pmod(F.xxhash64(self.row_id), "_tiles").alias("own_tile"),
-                F.inline("_nearby").alias("other_day", "other_tiles"),
-            )
-            .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        )
+        # A fixed task count, or Spark would merge partitions for their small input.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        seats = self._seats(rows, F.lit(True) if involving is None else involving, tasks)
         meeting = [*self.keys, "host_day", "host_tile", "guest_day", "guest_tile"]
         own, other = ["own_day", "own_tile"], ["other_day", "other_tile"]
         # An involved row hosts its partners. Of two involved rows, only the earlier one does.
@@ -57,8 +47,6 @@ class Proximity:
         may_visit = "other_day <= own_day OR NOT _involved"
         hosts = seats.where(may_host).select(*self.keys, *own, *other, "row")
         guests = seats.where(may_visit).select(*self.keys, *other, *own, "row", "_involved")
-        # A fixed task count, or Spark would merge partitions for their small input.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         met = (
             hosts.toDF(*meeting, "host")
             .repartition(tasks, *meeting)
@@ -167,6 +155,24 @@ class Proximity:
         in_order = Window.partitionBy(*self.keys).orderBy(F.unix_date(self.day))
         return in_order.rangeBetween(-self.days, after)
 
+    def _seats(self, rows: DataFrame, involving: Column, tasks: int) -> DataFrame:
+        """Each row that is in a wanted pair, once for every tile that its own tile has to meet."""
+        marked = rows.withColumn("_involved", involving)
+        return (
+            self._with_nearby_days(marked, F.col("_involved"))
+            # Both sides of the pair join read this small shuffle, instead of searching twice.
+            .repartition(tasks, self.row_id)
+            .select(
+                *self.keys,
+                "_involved",
+                F.struct(*rows.columns).alias("row"),
+                F.col(self.day).alias("own_day"),
+                F.pmod(F.xxhash64(self.row_id), "_tiles").alias("own_tile"),
+                F.inline("_nearby").alias("other_day", "other_tiles"),
+            )
+            .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+        )
+
     def _with_nearby_days(self, rows: DataFrame, involving: Column) -> DataFrame:
         """The rows that are in a wanted pair, with the occupied days in reach and their tiles."""
         reach = self._reach(after=self.days)
