@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from duebook.plans.exit_gate import run_gate
 from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
 from duebook.policy import AS_OF
+from duebook.reports.standard import STANDARD_REPORTS
 from duebook.session import build_session
 from duebook.sources.delivery import Delivery
 from duebook.sources.warehouse import Warehouse
@@ -68,23 +69,24 @@ def _refresh(options: argparse.Namespace) -> None:
     """Load a delivery through Bronze, Silver and Gold, and write the six reports."""
     stored = refresh(build_session(), options.input_dir, options.warehouse_dir, options.as_of)
     _show(stored.orderBy("layer", "table_name"))
+    _show_folders(Warehouse(stored.sparkSession, options.warehouse_dir), "report", STANDARD_REPORTS)
 
 
 def _gate(options: argparse.Namespace) -> None:
     """Run all exit tests on a loaded warehouse, and release its reports if they pass."""
     warehouse = Warehouse(build_session(), options.warehouse_dir)
     checks = run_gate(warehouse, options.input_dir, options.as_of, options.strict)
-    _show(checks.orderBy("result", "layer", "subject", "check_name"))
+    _show(checks.orderBy(checks["result"] == "PASS", "result", "layer", "subject", "check_name"))
     if not checks.first().released:
         raise ControlFailure("a blocking check failed; the reports were not released")
+    _show_folders(warehouse, "report", STANDARD_REPORTS)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Export the Gold tables of a loaded warehouse as CSV."""
     warehouse = Warehouse(build_session(), options.warehouse_dir)
     _show(sign_off(warehouse, "export", exports.export_gold(warehouse)))
-    for name in exports.GOLD_TABLES:
-        print(*warehouse.table("export", name).folders())
+    _show_folders(warehouse, "export", exports.GOLD_TABLES)
 
 
 def _convert(options: argparse.Namespace) -> None:
@@ -111,3 +113,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
+
+
+def _show_folders(warehouse: Warehouse, area: str, names: Iterable[str]) -> None:
+    for name in names:
+        print(*warehouse.table(area, name).folders())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duebook.concurrency import concurrently
 from duebook.controls import history, integrity, raw, tieout
 from duebook.controls.outcomes import outcome_table, require
+from duebook.functions.text import pass_or_fail
 from duebook.layers import bronze, dimensions
 from duebook.layers.books import Books
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
@@ -143,6 +144,10 @@ def check_report_tieout(
         }
     )
     require(figures.shapes())
+    reported, expected = F.col("observed"), F.col("expected")
     return outcome_table(spark, figures.totals()).select(
-        "check_name", F.col("observed").alias("reported"), "expected", "result"
+        "check_name",
+        reported.alias("reported"),
+        expected,
+        pass_or_fail(reported == expected).alias("result"),
     )

@@ -33,6 +33,12 @@ class Outcome:
     def blocks(self) -> bool:
         return self.blocking and not self.passed
 
+    @property
+    def result(self) -> str:
+        if self.passed:
+            return "PASS"
+        return "FAIL" if self.blocking else "WARN"
+
     def __str__(self) -> str:
         return f"{self.subject}: {self.check} is {self.observed}, expected {self.expected}"
 
@@ -69,7 +75,7 @@ def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
                 "blocking": outcome.blocking,
                 "observed": outcome.observed,
                 "expected": outcome.expected,
-                "result": "PASS" if outcome.passed else "FAIL",
+                "result": outcome.result,
             }
             for outcome in outcomes
         ),

@@ -49,9 +49,14 @@ class StoredTable:
         return bool(self._writes())
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows. Any other one may be expired."""
+        """The subfolders that hold the current rows."""
         return [f"{self.path}/{write.name}" for write in self._current()]
 
+    def superseded_folders(self) -> list[str]:
+        """The subfolders of replaced writes, which may be expired once nobody is reading them."""
+        first = self._current()[0].number
+        return [f"{self.path}/{write.name}" for write in self._writes() if write.number < first]
+
     def read(self) -> DataFrame:
         """The rows of the last replacement and of everything appended since."""
         return self._load(self._current())

@@ -110,7 +110,7 @@ def test_faults_of_the_source_hold_reports_back_only_if_strict(spark, awkward_di
     checks = jobs.warehouse_exit_gate(spark, awkward_dir, warehouse.root).collect()
     assert {check.layer for check in checks} == {"bronze", "silver", "gold", "report"}
     assert len({(check.layer, check.subject, check.check_name) for check in checks}) == len(checks)
-    assert {check.blocking for check in checks if check.result == "FAIL"} == {False}
+    assert {check.result for check in checks} == {"PASS", "WARN"}
     assert all(check.released for check in checks)
     report = warehouse.table("report", "three_way_match")
     (first_run,) = report.labels()

@@ -46,7 +46,7 @@ def test_a_label_is_appended_once_even_after_compaction(spark, table):
     table.compact()
     assert rows_of(table.append(spark.range(99), "second")) == [(5,)]
     assert rows_of(table.read()) == [(0,), (5,)]
-    assert len(table.folders()) == 1
+    assert (len(table.folders()), len(table.superseded_folders())) == (1, 2)
 
 
 def test_a_label_cannot_leave_the_table_folder(spark, table):
