@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from duebook.sources.workspace import materialize
 
-# Narrow rows of this number take some tens of megabytes in every executor.
+# A table within both bounds takes some tens of megabytes in every executor.
 _MOST_BROADCAST_ROWS = 200_000
+_MOST_BROADCAST_BYTES = 32 << 20
 
 
 def lookup(
@@ -42,10 +43,13 @@ def lookup(
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table once, count it, and mark it for broadcast only if it proves small.
+    """Compute a narrow table once, measure it, and mark it for broadcast only if it is small.
 
     Spark learns the size of a derived table only after it has begun to shuffle the other side of
-    the join. Where that side is a plain scan, counting first saves its only shuffle.
+    the join. Where that side is a plain scan, measuring first saves its only shuffle.
     """
     computed = materialize(table)
-    return F.broadcast(computed) if computed.count() <= _MOST_BROADCAST_ROWS else computed
+    as_text = F.struct("*").cast("string")
+    rows, size = computed.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    is_small = rows <= _MOST_BROADCAST_ROWS and (size or 0) <= _MOST_BROADCAST_BYTES
+    return F.broadcast(computed) if is_small else computed
