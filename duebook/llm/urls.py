@@ -5,11 +5,14 @@ path. Rules and blocked domains are keys of the same form. A Bloom filter cascad
 all pages tells exactly which are listed, so pages are judged where they lie, whatever their host.
 """
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.batches import as_strings, text_function
 from duebook.llm.bloom import build_cascade
 from duebook.llm.frames import with_fields
 
@@ -56,11 +59,11 @@ def judge_urls(
         .where((F.col("host") != "") & ~F.col("host").contains("/") & F.col("path").rlike("^(/|$)"))
     )
     most_labels, path_lengths = entries.agg(
-        F.max(_label_count(F.col("host"))), F.collect_set(F.length("path"))
+        F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))
     ).first()
 
     located = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    keys = _keys(F.col("host"), F.col("path"), most_labels or 1, sorted(path_lengths) or [0])
+    keys = _keys(most_labels or 1, path_lengths)
     listed = entries.select(F.concat("verdict", F.lit(" "), "host", "path"))
     cascade = build_cascade(listed, located.select(keys), **cascade_options)
     found = located.withColumn("rule", cascade.members(keys))
@@ -75,26 +78,25 @@ def _lowered(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _label_count(host: Column) -> Column:
-    return F.size(F.split(host, r"\."))
+def _keys(most_labels: int, path_lengths: list[int]) -> Column:
+    """The keys of a row's ``host`` and ``path`` that have the shape of a listed one.
 
+    Longer hosts come first, and blocks before allows.
+    """
 
-def _keys(host: Column, path: Column, most_labels: int, path_lengths: list[int]) -> Column:
-    """A URL's keys that have the shape of a listed one, longer hosts and blocks first."""
-    depths = F.sequence(F.least(_label_count(host), F.lit(most_labels)), F.lit(1))
-    domains = F.transform(
-        depths, lambda depth: F.call_function("substring_index", host, F.lit("."), -depth)
-    )
-    starts = F.array_distinct(F.transform(F.lit(path_lengths), lambda size: F.left(path, size)))
-
-    def keys_under(domain: Column) -> Column:
-        def rule_keys(kind: str) -> Column:
-            return F.transform(starts, lambda start: F.concat(F.lit(f"{kind} "), domain, start))
+    def keys_of(host: str, path: str) -> Iterator[str]:
+        labels = host.rsplit(".", most_labels)[-most_labels:]
+        starts = [path[:length] for length in path_lengths if length <= len(path)]
+        for first in range(len(labels)):
+            domain = ".".join(labels[first:])
+            yield from (f"{kind} {domain}{start}" for kind in (BLOCK, ALLOW) for start in starts)
+            yield f"{_DOMAIN} {domain}"
 
-        domain_key = F.concat(F.lit(f"{_DOMAIN} "), domain)
-        return F.concat(rule_keys(BLOCK), rule_keys(ALLOW), F.array(domain_key))
+    def url_keys(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        keys = [list(keys_of(*url)) for url in zip(as_strings(hosts), as_strings(paths))]
+        return pa.array(keys, pa.list_(pa.string()))
 
-    return F.flatten(F.transform(domains, keys_under))
+    return text_function(url_keys, "array<string>")("host", "path")
 
 
 def _decision(listed_keys: Column) -> Column:
