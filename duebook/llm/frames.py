@@ -16,10 +16,9 @@ _PARTS_SCHEMA = "name string, part int, dtype string, content binary"
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that clashes with none of the frame's own."""
-    taken = {name.lower() for name in frame.columns}
+    """A name for a working column that, even with a prefix, is none of the frame's own."""
     name = f"_{stem}"
-    while name in taken:
+    while any(column.lower().endswith(name) for column in frame.columns):
         name += "_"
     return name
 

@@ -101,7 +101,7 @@ def without_near_duplicates(
 def _with_sets(
     blocks: DataFrame, texts: DataFrame, similarity: Similarity, options: JoinOptions
 ) -> DataFrame:
-    """The members of all blocks with their ``shingles``, and their ``load`` as a share of a chunk."""
+    """The members of all blocks with their ``shingles`` and their ``load``, a share of a chunk."""
     wanted = lookup(texts, broadcast_if_small(blocks.select("id").distinct()), "id", "semi")
     sets = wanted.distinct().select("id", shingle_set("text", similarity.width).alias("shingles"))
     load = F.greatest(F.size("shingles") / options.chunk_shingles, F.lit(1 / _MOST_SETS_PER_CHUNK))
