@@ -5,6 +5,7 @@ which even the largest group has only as many as the calendar, and only :meth:`P
 ever lists pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,8 @@ from duebook.operators.joins import lookup
 from duebook.operators.running import running_totals
 from duebook.operators.sets import stack
 
+Describe = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Proximity:
@@ -28,10 +31,13 @@ class Proximity:
     days: int
     rows_per_tile: int = 500
 
-    def pairs(self, rows: DataFrame, involving: Column | None = None) -> DataFrame:
+    def pairs(
+        self, rows: DataFrame, involving: Column | None = None, describe: Describe | None = None
+    ) -> DataFrame:
         """Each pair of partners once, as structs ``lower`` and ``higher`` in order of their ids.
 
         With ``involving``, only pairs in which a row meets that condition are ever formed.
+        ``describe`` adds columns to the rows that have a partner, so the pairs need no later join.
 
         Rows without a partner are dropped before the join. The others meet only the days within
         reach, so the work is proportional to the result. A crowded day is cut into tiles and each
@@ -39,7 +45,7 @@ class Proximity:
         """
         # A fixed task count, or Spark would merge partitions for their small input.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        seats = self._seats(rows, F.lit(True) if involving is None else involving, tasks)
+        seats = self._seats(rows, F.lit(True) if involving is None else involving, describe, tasks)
         meeting = [*self.keys, "host_day", "host_tile", "guest_day", "guest_tile"]
         own, other = ["own_day", "own_tile"], ["other_day", "other_tile"]
         # An involved row hosts its partners. Of two involved rows, only the earlier one does.
@@ -155,17 +161,21 @@ class Proximity:
         in_order = Window.partitionBy(*self.keys).orderBy(F.unix_date(self.day))
         return in_order.rangeBetween(-self.days, after)
 
-    def _seats(self, rows: DataFrame, involving: Column, tasks: int) -> DataFrame:
+    def _seats(
+        self, rows: DataFrame, involving: Column, describe: Describe | None, tasks: int
+    ) -> DataFrame:
         """Each row that is in a wanted pair, once for every tile that its own tile has to meet."""
         marked = rows.withColumn("_involved", involving)
+        paired = self._with_nearby_days(marked, F.col("_involved"))
+        described = paired if describe is None else describe(paired)
+        added = [column for column in described.columns if column not in paired.columns]
         return (
-            self._with_nearby_days(marked, F.col("_involved"))
             # Both sides of the pair join read this small shuffle, instead of searching twice.
-            .repartition(tasks, self.row_id)
+            described.repartition(tasks, self.row_id)
             .select(
                 *self.keys,
                 "_involved",
-                F.struct(*rows.columns).alias("row"),
+                F.struct(*rows.columns, *added).alias("row"),
                 F.col(self.day).alias("own_day"),
                 F.pmod(F.xxhash64(self.row_id), "_tiles").alias("own_tile"),
                 F.inline("_nearby").alias("other_day", "other_tiles"),

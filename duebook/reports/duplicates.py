@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import TOTAL
 from duebook.layers.dimensions import with_current_version
-from duebook.operators.proximity import Proximity
+from duebook.operators.proximity import Describe, Proximity
 from duebook.policy import DUPLICATE_WINDOW_DAYS
 
 # Currency is not compared, because a vendor is meant to bill in only one.
@@ -29,10 +29,18 @@ def by_paid_count(*, neither: str, one: str, both: str) -> Column:
     return F.when(first & second, both).when(first | second, one).otherwise(neither)
 
 
-def suspected_pairs(invoices: DataFrame, *carried: str) -> DataFrame:
-    """One row per pair. The lower id, ``invoice_1``, supplies amounts and ``carried`` columns."""
-    compared = invoices.select(*RULE_COLUMNS, "currency", "amount_usd", "po_id", "status", *carried)
-    return DUPLICATE_RULE.pairs(compared).select(
+def suspected_pairs(
+    invoices: DataFrame, *carried: str, describe: Describe | None = None
+) -> DataFrame:
+    """One row per pair.
+
+    The lower id, ``invoice_1``, supplies the amounts, the ``carried`` columns and those that
+    ``describe`` adds to an invoice.
+    """
+    compared = (*RULE_COLUMNS, "currency", "amount_usd", "po_id", "status")
+    pairs = DUPLICATE_RULE.pairs(invoices.select(*compared, *carried), describe=describe)
+    further = pairs.select("lower.*").drop(*compared).columns
+    return pairs.select(
         F.col("lower.invoice_id").alias("invoice_1"),
         F.col("higher.invoice_id").alias("invoice_2"),
         "lower.vendor_id",
@@ -46,7 +54,7 @@ def suspected_pairs(invoices: DataFrame, *carried: str) -> DataFrame:
         F.col("higher.po_id").alias("invoice_2_po"),
         F.col("lower.status").alias("invoice_1_status"),
         F.col("higher.status").alias("invoice_2_status"),
-        *[f"lower.{column}" for column in carried],
+        *[f"lower.{column}" for column in further],
     )
 
 
@@ -57,7 +65,11 @@ def pair_report(invoices: DataFrame, versions: DataFrame) -> DataFrame:
         one="ONE PAID - hold the second",
         both="BOTH PAID - recover overpayment",
     )
-    return with_current_version(suspected_pairs(invoices), versions, "vendor_name").select(
+
+    def named(rows: DataFrame) -> DataFrame:
+        return with_current_version(rows, versions, "vendor_name")
+
+    return suspected_pairs(invoices, describe=named).select(
         "invoice_1",
         "invoice_2",
         "vendor_id",

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import fiscal_year
-from duebook.functions.money import TOTAL
+from duebook.functions.money import TOTAL, total
 from duebook.functions.text import or_unknown
 from duebook.layers.dimensions import with_account, with_own_version
 from duebook.layers.facts import settlements
-from duebook.operators.heavy_hitters import weight_summary
+from duebook.operators.running import with_group_total
 from duebook.sources.workspace import materialize
 
 _PERCENTILES = (50, 90, 99)
@@ -78,19 +78,15 @@ def active_vendors(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
 def dominant_vendors(invoices: DataFrame, share: Decimal = Decimal("0.002")) -> DataFrame:
     """Every vendor with at least this share of all positive spend, without ranking all vendors.
 
-    An estimate is short by at most a fifth of that share, so a reported vendor holds at least four
-    fifths of it.
+    Tasks add up their vendors before the shuffle, so exact sums cost no more than a sketch would.
     """
-    slack = share / 5
-    summary = materialize(
-        weight_summary(
-            invoices.where("amount_usd > 0"), "vendor_id", "amount_usd", counters=int(1 / slack)
-        )
+    spend = (
+        invoices.where("amount_usd > 0")
+        .groupBy("vendor_id")
+        .agg(total("amount_usd").alias("estimated_spend_usd"))
     )
-    spend = F.col("amount_usd").cast(TOTAL)
-    all_spend = summary.where("vendor_id IS NULL").select(spend).scalar()
     return (
-        summary.where("vendor_id IS NOT NULL")
-        .select("vendor_id", spend.alias("estimated_spend_usd"), all_spend.alias("total_spend_usd"))
-        .where(F.col("estimated_spend_usd") >= F.col("total_spend_usd") * (share - slack))
+        with_group_total(materialize(spend), "total_spend_usd", "estimated_spend_usd")
+        .withColumn("total_spend_usd", F.col("total_spend_usd").cast(TOTAL))
+        .where(F.col("estimated_spend_usd") >= F.col("total_spend_usd") * share)
     )

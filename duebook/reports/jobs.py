@@ -1,4 +1,4 @@
-"""Each report, run straight from a folder of raw tables."""
+"""Each report, run on a folder of raw tables or on the star of a loaded warehouse."""
 
 from datetime import date
 

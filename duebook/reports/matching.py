@@ -16,6 +16,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.running import running_totals
 from duebook.policy import MATCH_TOLERANCE_PCT
 from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS
+from duebook.sources.workspace import materialize
 
 EXCEPTION = "Exception - Review"
 OVER_BILLED_ADVICE = "Over-billed - do not pay difference"
@@ -83,13 +84,27 @@ def exception_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
 def itemised_orders(orders: DataFrame, invoices: DataFrame) -> DataFrame:
     """Billed orders with their variance, their USD total and the ids of their invoices.
 
-    ``invoice_ids`` is one cell and grows with its order. Spark does not build it for a caller that
-    drops the column, and :func:`exception_invoices` gives the detail as rows at any size.
+    ``invoice_ids`` is one cell and grows with its order. The ids are sorted and joined up in range
+    slices, so a large order spans many tasks and one task only strings its few slices together.
+    Spark does not build the cell for a caller that drops it, and :func:`exception_invoices` gives
+    the detail as rows at any size.
     """
-    ids = F.array_join(F.sort_array(F.collect_list("invoice_id")), ", ")
-    return billed_orders(
-        orders, invoices, total("amount_usd").alias("total_invoiced_usd"), ids.alias("invoice_ids")
-    ).withColumns(
+    # Checkpointed because the slices' bounds come from a sample and must not move on a retry.
+    sliced = materialize(
+        invoices.where("po_id IS NOT NULL")
+        .select("po_id", "invoice_id", "amount", "amount_usd")
+        .repartitionByRange("po_id", "invoice_id")
+        .withColumn("slice", F.spark_partition_id())
+    )
+    ids = (
+        sliced.groupBy("po_id", "slice")
+        .agg(F.array_join(F.sort_array(F.collect_list("invoice_id")), ", ").alias("ids"))
+        .groupBy("po_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slice", "ids"))).alias("slices"))
+        .select("po_id", F.array_join("slices.ids", ", ").alias("invoice_ids"))
+    )
+    billed = billed_orders(orders, sliced, total("amount_usd").alias("total_invoiced_usd"))
+    return billed.join(ids, "po_id", "left").withColumns(
         {"variance_amount": variance(), "pct_variance": percentage(variance(), "po_amount")}
     )
 

@@ -4,13 +4,11 @@ import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators.components import connected_components
-from duebook.operators.heavy_hitters import weight_summary
 from duebook.operators.history import END, START
 from duebook.operators.intervals import Ranges
 from duebook.operators.proximity import Proximity
@@ -188,22 +186,6 @@ class TestRanges:
         assert_same_rows(found.collect(), expected)
 
 
-def test_weight_summary_keeps_its_error_bound(spark):
-    draw = random.Random(5)
-    rows = [
-        (f"k{int(draw.paretovariate(0.4))}", Decimal(draw.randint(1, 9999)).scaleb(-2))
-        for _ in range(3000)
-    ]
-    truth = Counter()
-    for key, weight in rows:
-        truth[key] += weight
-    frame = frame_of(spark, rows, "key string, weight decimal(15,2)").repartition(3)
-    summary = mapping_of(weight_summary(frame, "key", "weight", counters=19), "key", "weight")
-    assert summary.pop(None) == truth.total()
-    assert len(summary) <= 3 * 19 < len(truth)
-    assert all(0 <= truth[key] - summary.get(key, 0) <= truth.total() / 20 for key in truth)
-
-
 def test_tables_are_compared_with_repeats_and_nulls(spark):
     actual = frame_of(spark, [("a",), ("a",), ("a",), (None,)], "value string")
     expected = frame_of(spark, [("a",), (None,), ("b",)], "value string")

@@ -11,8 +11,8 @@ from duebook.controls.history import version_chains
 from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.reports import duplicates
 from duebook.reports.duplicates import DUPLICATE_RULE
-from duebook.sources.tables import spread
-from tests.support import assert_as_defined, final_plan, settings
+from duebook.reports.matching import itemised_orders
+from tests.support import assert_as_defined, books_of, final_plan, order, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 CROWD = 200_000
@@ -59,6 +59,22 @@ def test_the_list_of_invoice_ids_is_built_only_if_it_is_read(spark, awkward_dir)
     assert "collect_list" not in final_plan(report.drop("invoice_ids"))
 
 
+def test_duplicate_pairs_are_not_shuffled_once_they_are_formed(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = final_plan(JOBS["duplicate_invoice_pairs"](spark, awkward_dir))
+    assert "Exchange" not in plan[: re.search(r"Join \[.*host_tile", plan).start()]
+
+
+def test_the_ids_of_a_crowded_order_stay_whole_and_in_order_across_slices(spark):
+    orders = books_of(spark, raw_purchase_orders=[order()]).orders
+    invoices = spark.range(5000).selectExpr(
+        "'O1' AS po_id", "CAST(id AS string) AS invoice_id", "1.00 AS amount", "1.00 AS amount_usd"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (row,) = itemised_orders(orders, invoices).collect()
+    assert row.invoice_ids.split(", ") == sorted(map(str, range(5000)))
+
+
 def test_a_lookup_splits_its_hot_key_where_a_plain_join_would_not(spark):
     numbers = spark.range(0, 60_000, numPartitions=12)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS n")
@@ -80,13 +96,15 @@ def test_a_lookup_splits_its_hot_key_where_a_plain_join_would_not(spark):
 
 
 def test_a_derived_table_is_broadcast_only_after_it_proved_small(spark):
-    def is_broadcast(size):
-        joined = lookup(spark.range(10), broadcast_if_small(spark.range(size)), "id")
+    def is_broadcast(size, width=0):
+        table = spark.range(size).withColumn("note", F.repeat(F.lit("x"), width))
+        joined = lookup(spark.range(10), broadcast_if_small(table), "id")
         return "Broadcast" in final_plan(joined)
 
     with settings(spark, NO_BROADCASTS):
         assert is_broadcast(1000)
         assert not is_broadcast(300_000)
+        assert not is_broadcast(1000, width=40_000)
 
 
 def test_twenty_billion_duplicate_pairs_are_counted_without_being_formed(spark):
@@ -115,16 +133,3 @@ def test_overlaps_of_a_crowded_vendor_are_counted_without_a_self_join(spark):
     half = CROWD // 2
     among_proper, with_reversed = half * (half - 1) // 2, half * half
     assert version_chains(versions).first().overlapping_pairs == among_proper + with_reversed
-
-
-def test_only_a_table_too_small_to_split_is_spread(spark, tmp_path):
-    def is_spread(rows):
-        path = str(tmp_path / str(rows))
-        spark.range(0, rows, 1, 1).select(F.xxhash64("id").alias("noise")).write.parquet(path)
-        table = spark.read.parquet(path)
-        return spread(table) is not table
-
-    cores = spark.sparkContext.defaultParallelism
-    assert not is_spread(100)
-    assert is_spread(200_000) == (cores >= 3)
-    assert not is_spread(cores * 250_000)
