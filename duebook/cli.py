@@ -14,7 +14,6 @@ from duebook.plans import exports
 from duebook.plans.exit_gate import run_gate
 from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
-from duebook.policy import AS_OF
 from duebook.reports.standard import STANDARD_REPORTS
 from duebook.session import build_session
 from duebook.sources.delivery import Delivery
@@ -51,7 +50,6 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (whole_job, gate):
         subparser.add_argument("input_dir", help="the folder with the CSV extracts")
         subparser.add_argument("warehouse_dir")
-        subparser.add_argument("--as-of", type=date.fromisoformat, default=AS_OF)
     add("export", _export).add_argument("warehouse_dir")
     convert = add("convert", _convert)
     convert.add_argument("input_dir", help="the folder with the CSV extracts")
@@ -59,9 +57,12 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     run = add("run", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("data_dir", help="the folder with the raw Parquet tables")
+    run.add_argument("data_dir", help="raw Parquet tables or, for a report, a loaded warehouse")
     run.add_argument("warehouse_dir", help="the result goes to results/<job> below it")
-    run.add_argument("--as-of", type=date.fromisoformat)
+    for subparser in (whole_job, gate, run):
+        subparser.add_argument(
+            "--as-of", type=date.fromisoformat, default=date.today(), help="today by default"
+        )
     return parser
 
 

@@ -14,7 +14,7 @@ from duebook.layers import bronze, dimensions
 from duebook.layers.books import Books
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
 from duebook.reports.standard import STANDARD_REPORTS
-from duebook.sources.tables import read_extracts, read_table, spread
+from duebook.sources.tables import read_extracts, read_table
 from duebook.sources.warehouse import Warehouse
 from duebook.sources.workspace import materialize
 
@@ -26,8 +26,7 @@ def check_raw_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column for nulls, padding, spelling noise and length."""
-    extracts = read_extracts(spark, data_dir)
-    return raw.column_profile({name: spread(table) for name, table in extracts.items()})
+    return raw.column_profile(read_extracts(spark, data_dir))
 
 
 def profile_raw_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from duebook.controls.outcomes import Outcome, expect_none, measure
 from duebook.functions import any_of
-from duebook.functions.money import MONEY, or_zero, total_or_zero
+from duebook.functions.dates import date_key
+from duebook.functions.money import MONEY, or_zero, to_usd, total_or_zero
 from duebook.functions.text import empty_to_null, null_to_empty
 from duebook.layers import silver
 from duebook.layers.books import STAR_TABLES, Books
@@ -32,7 +33,7 @@ def bronze_lineage(name: str, stored: DataFrame) -> Audit:
     files = stored.groupBy("_source_file").agg(
         F.count("*").alias("rows"),
         F.count_if(any_of(map(F.isnull, LINEAGE_COLUMNS))).alias("untraced"),
-        ((F.min(position) != 2) | (F.max(position) != F.count("*") + 1)).alias("misnumbered"),
+        ((F.min(position) != 2) | (F.max(position) <= F.count("*"))).alias("misnumbered"),
         F.max("_load_ts").alias("loaded_at"),
     )
     figures = {"table_name": name} | measure(
@@ -124,6 +125,21 @@ def silver_table(name: str, stored: DataFrame, removed: DataFrame, source: DataF
     )
 
 
+def conversion(subject: str, rows: DataFrame, rules: silver.Rules, fx_rates: DataFrame) -> Outcome:
+    """Every stored USD amount is the entered amount at its currency's rate."""
+    rates = fx_rates.selectExpr("currency_code AS currency", "rate_to_usd")
+    wrong = _differ(rules.usd_column, to_usd(rules.amount, "rate_to_usd"))
+    miscounted = lookup(rows, rates, "currency").where(wrong)
+    return Outcome(subject, "wrong_usd_amounts", miscounted.count())
+
+
+def imputation(name: str, vendors: DataFrame) -> Outcome:
+    """Terms that were filled in carry their flag. Terms delivered as blanks have none, and warn."""
+    is_flagged = null_to_empty("data_quality_flags").contains("MISSING_PAYMENT_TERMS")
+    unflagged = vendors.where((F.col("payment_terms") == UNKNOWN) & ~is_flagged)
+    return Outcome(name, "imputed_without_flag", unflagged.count(), blocking=False)
+
+
 def calendar_dimension(calendar: DataFrame) -> list[Outcome]:
     """Every day between the first and the last is there once."""
     days = F.countDistinct("full_date")
@@ -156,6 +172,9 @@ def fact(name: str, star: Books, clean: Books) -> Audit:
     """The fact of an extract keeps Silver's rows and money, and its keys lead where dates do."""
     table, usd = STAR_TABLES[name], silver.RULES[name].usd_column
     rows, checks, broken_keys = _CROSS_CHECKS[name](star)
+    for key in rows.columns:
+        if key.endswith("_date_key"):
+            checks[f"wrong_{key}"] = _differ(key, date_key(key.removesuffix("_key")))
     is_current = F.col("is_current")
     broken_keys += (F.isnotnull("vendor_key") & is_current.isNull(),)
     figures = measure(

@@ -1,14 +1,16 @@
 """The clean tables that reports and controls read, wherever they come from."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.concurrency import concurrently
 from duebook.layers import dimensions, silver
 from duebook.layers.bronze import business_columns
-from duebook.sources.tables import read_table, spread
+from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
 from duebook.sources.workspace import materialize
 
@@ -20,6 +22,18 @@ STAR_TABLES = {
     "raw_invoices": "fact_invoice",
     "raw_payments": "fact_payment",
 }
+# Each document's own date. Its stored fact has one partition, ``MONTH``, per month of that date.
+OWN_DATES = {
+    "raw_purchase_orders": "po_date",
+    "raw_invoices": "invoice_date",
+    "raw_payments": "payment_date",
+}
+MONTH = "_month"
+
+
+def month_number(day: Column) -> Column:
+    """A date's month as the number YYYYMM."""
+    return F.year(day) * 100 + F.month(day)
 
 
 class Books:
@@ -31,12 +45,15 @@ class Books:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Books":
-        """Clean the raw Parquet tables of a folder on the fly."""
+        """Read a warehouse's stored star, or else clean a folder of raw tables on the fly."""
+        warehouse = Warehouse(spark, data_dir)
+        if warehouse.table("gold", "fact_invoice").exists():
+            return cls.from_star(warehouse)
 
         def clean(name: str) -> DataFrame:
             rules = silver.RULES[name]
             fx_rates = read_table(spark, data_dir, "fx_rates") if rules.amount else None
-            return silver.clean(spread(read_table(spark, data_dir, name)), rules, fx_rates)
+            return silver.clean(read_table(spark, data_dir, name), rules, fx_rates)
 
         return cls._deriving_versions(clean)
 
@@ -55,7 +72,7 @@ class Books:
     @classmethod
     def from_star(cls, warehouse: Warehouse) -> "Books":
         """Read a stored Gold layer. Each table keeps the state in which it was first used."""
-        return cls(lambda name: business_columns(warehouse.read("gold", STAR_TABLES[name])))
+        return cls(lambda name: warehouse.read("gold", STAR_TABLES[name]))
 
     @classmethod
     def _deriving_versions(cls, clean: Callable[[str], DataFrame]) -> "Books":
@@ -69,6 +86,16 @@ class Books:
         return books
 
     def __getitem__(self, name: str) -> DataFrame:
+        return business_columns(self._table(name))
+
+    def between(self, name: str, first: date, last: date) -> DataFrame:
+        """The documents whose own date lies in a range. A stored fact skips all other months."""
+        table, ends = self._table(name), [F.lit(first), F.lit(last)]
+        if MONTH in table.columns:
+            table = table.where(F.col(MONTH).between(*map(month_number, ends)))
+        return business_columns(table.where(F.col(OWN_DATES[name]).between(*ends)))
+
+    def _table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables.setdefault(name, self._load(name))
         return self._tables[name]

@@ -10,7 +10,7 @@ from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.sources import csv_files
 from duebook.sources.tables import EXTRACT_COLUMNS, EXTRACT_HEADERS
 
-LINEAGE_COLUMNS = ("_source_file", "_file_row_number", "_load_ts")
+LINEAGE_COLUMNS = (*csv_files.POSITION_COLUMNS, "_load_ts")
 
 
 def load_time() -> Column:
@@ -20,12 +20,13 @@ def load_time() -> Column:
 
 def business_columns(table: DataFrame) -> DataFrame:
     """A table without its lineage and load-time columns, whose names start with an underscore."""
-    return table.select(*[column for column in table.columns if not column.startswith("_")])
+    internal = [column for column in table.columns if column.startswith("_")]
+    return table.drop(*internal) if internal else table
 
 
 def with_lineage(records: DataFrame) -> DataFrame:
-    """Add the :data:`LINEAGE_COLUMNS` to a scan of CSV files."""
-    return csv_files.with_file_position(records).withColumn("_load_ts", load_time())
+    """Complete the :data:`LINEAGE_COLUMNS` of records that were read from CSV files."""
+    return records.withColumn("_load_ts", load_time())
 
 
 def inspect_lines(lines: DataFrame, extract: str = "raw_invoices") -> DataFrame:

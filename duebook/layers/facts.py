@@ -133,11 +133,22 @@ def moved_invoices(fact: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def moved_orders(fact: DataFrame, versions: DataFrame) -> DataFrame:
+    """Stored orders whose date now falls into another vendor version than the one they carry."""
+    return (
+        with_own_version(
+            fact, versions, "po_date", new_key="vendor_key", new_version="version_number"
+        )
+        .where(~F.col("new_key").eqNullSafe(F.col("vendor_key")))
+        .select("po_id", "new_key", "new_version")
+    )
+
+
 def rebound(fact: DataFrame, moved: DataFrame) -> DataFrame:
-    """The invoice or the payment fact with the new vendor keys of the :func:`moved_invoices`."""
-    repairs = moved.select("invoice_id", "new_key", "new_version")
+    """A fact with the new vendor keys of moved documents, whose id is their first column."""
+    document_id = moved.columns[0]
     return (
-        lookup(fact, repairs, "invoice_id")
+        lookup(fact, moved.select(document_id, "new_key", "new_version"), document_id)
         .withColumn("vendor_key", F.coalesce("new_key", "vendor_key"))
         .withColumn("vendor_version", F.coalesce("new_version", "vendor_version"))
         .select(*fact.columns)

@@ -1,7 +1,8 @@
 """Each load, run from a folder of raw tables.
 
 They write below ``warehouse_dir`` or, without one, into a new folder under the session's shared
-folder, and return what they stored.
+folder, and return what they stored. Loads of facts, views and exports bind to the dimensions that
+the warehouse already has, so they never cost it any vendor history.
 """
 
 from datetime import date
@@ -24,7 +25,7 @@ from duebook.plans.load_log import sign_off
 from duebook.plans.refresh import refresh
 from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
 from duebook.sources.delivery import Delivery
-from duebook.sources.tables import EXTRACT_COLUMNS, read_table, spread
+from duebook.sources.tables import EXTRACT_COLUMNS, read_extracts, read_table
 from duebook.sources.warehouse import Warehouse
 
 _LINEAGE_FIGURES = ("source_files", "first_source_file", "loaded_at")
@@ -46,11 +47,14 @@ def bronze_load_extracts(
 def bronze_lineage_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land the six extracts in Bronze, and tell from which files and when each table was filled."""
+    """Tell how many rows of each Bronze table came from which file, and when.
+
+    The six extracts are landed first only if the warehouse has no Bronze layer yet.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    audits = bronze_load.audit(warehouse, _land_extracts(warehouse, data_dir))
-    figures = sign_off(warehouse, "bronze", audits)
-    return figures.select("table_name", "rows_loaded", *_LINEAGE_FIGURES)
+    if not all(warehouse.table("bronze", name).exists() for name in EXTRACT_COLUMNS):
+        _land_extracts(warehouse, data_dir)
+    return bronze_load.lineage(warehouse)
 
 
 def bronze_file_acceptance(
@@ -106,7 +110,7 @@ def silver_quarantine(
 ) -> DataFrame:
     """List every raw row that cannot enter Silver, so that no money vanishes silently."""
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
+    extracts = read_extracts(spark, data_dir)
     fx_rates = read_table(spark, data_dir, "fx_rates")
     jobs = [
         partial(silver_load.quarantine, warehouse, name, extract, fx_rates)
@@ -120,7 +124,7 @@ def silver_load_all(
 ) -> DataFrame:
     """Clean all six extracts into Silver, and account for every row that was removed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts = _tables(spark, data_dir, *EXTRACT_COLUMNS)
+    extracts = read_extracts(spark, data_dir)
     silver_load.count_unreadable_dates(warehouse, extracts)
     silver_load.load(warehouse, extracts, read_table(spark, data_dir, "fx_rates"))
     return sign_off(warehouse, "silver", silver_load.audit(warehouse, extracts))
@@ -146,7 +150,8 @@ def dim_gl_account(
 ) -> DataFrame:
     """Clean the account master and replace the account dimension with it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    (accounts,) = silver_load.load(warehouse, _tables(spark, data_dir, "raw_gl_accounts")).values()
+    extracts = read_extracts(spark, data_dir, ["raw_gl_accounts"])
+    (accounts,) = silver_load.load(warehouse, extracts).values()
     return gold_load.load_accounts(warehouse, accounts)
 
 
@@ -187,8 +192,7 @@ def dim_vendor_extract_replay(
 ) -> DataFrame:
     """Apply the later vendor extracts in order, carrying on where an earlier run stopped."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if not vendor_history.applied_extracts(warehouse):
-        vendor_history.load(warehouse, Books.open(spark, data_dir))
+    vendor_history.stored_or_loaded(warehouse, Books.open(spark, data_dir))
     versions = vendor_history.replay(warehouse, _later_vendors(spark, data_dir))
     return versions.drop("data_quality_flags")
 
@@ -198,20 +202,22 @@ def fact_purchase_order(
 ) -> DataFrame:
     """Load the order fact, binding each order to the vendor version of its date."""
     warehouse, books = Warehouse(spark, warehouse_dir), Books.open(spark, data_dir)
-    return gold_load.load_orders(warehouse, books.orders, vendor_history.load(warehouse, books))
+    versions = vendor_history.stored_or_loaded(warehouse, books)
+    return gold_load.load_orders(warehouse, books.orders, versions)
 
 
 def fact_invoice(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the invoice fact with its vendor and account keys."""
     warehouse, books = Warehouse(spark, warehouse_dir), Books.open(spark, data_dir)
-    versions, accounts = gold_load.load_lookup_dimensions(warehouse, books)
+    versions, accounts = gold_load.lookup_dimensions(warehouse, books)
     return gold_load.load_invoices(warehouse, books.invoices, versions, accounts)
 
 
 def fact_payment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the payment fact with days to pay and days late."""
     warehouse, books = Warehouse(spark, warehouse_dir), Books.open(spark, data_dir)
-    bound = facts.bind_vendor(books.invoices, vendor_history.load(warehouse, books), "invoice_date")
+    versions = vendor_history.stored_or_loaded(warehouse, books)
+    bound = facts.bind_vendor(books.invoices, versions, "invoice_date")
     return gold_load.load_payments(warehouse, books.payments, bound)
 
 
@@ -247,7 +253,7 @@ def view_duplicate_pairs(
     """Load the invoice fact and publish the view of suspected duplicate pairs over it."""
     warehouse = Warehouse(spark, warehouse_dir)
     fact_invoice(spark, data_dir, warehouse.root)
-    return views.publish_view(Books.from_star(warehouse), views.DUPLICATE_PAIRS_VIEW)
+    return _publish_view(warehouse, views.DUPLICATE_PAIRS_VIEW)
 
 
 def view_three_way_match(
@@ -255,7 +261,7 @@ def view_three_way_match(
 ) -> DataFrame:
     """Load the order and invoice facts and publish the three-way match view over them."""
     warehouse, books = Warehouse(spark, warehouse_dir), Books.open(spark, data_dir)
-    versions, accounts = gold_load.load_lookup_dimensions(warehouse, books)
+    versions, accounts = gold_load.lookup_dimensions(warehouse, books)
     concurrently(
         spark,
         [
@@ -263,7 +269,7 @@ def view_three_way_match(
             partial(gold_load.load_orders, warehouse, books.orders, versions),
         ],
     )
-    return views.publish_view(Books.from_star(warehouse), views.THREE_WAY_MATCH_VIEW)
+    return _publish_view(warehouse, views.THREE_WAY_MATCH_VIEW)
 
 
 def export_gold_csv(
@@ -271,7 +277,7 @@ def export_gold_csv(
 ) -> DataFrame:
     """Build the star and export its six tables as ordered CSV; return figures read back from it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    gold_load.load(warehouse, Books.open(spark, data_dir))
+    gold_load.load(warehouse, Books.open(spark, data_dir), keep_dimensions=True)
     return sign_off(warehouse, "export", exports.export_gold(warehouse))
 
 
@@ -280,7 +286,7 @@ def export_reports_csv(
 ) -> DataFrame:
     """Build the star and deliver the six standard reports as CSV; return their control totals."""
     warehouse = Warehouse(spark, warehouse_dir)
-    star = gold_load.load(warehouse, Books.open(spark, data_dir))
+    star = gold_load.load(warehouse, Books.open(spark, data_dir), keep_dimensions=True)
     exports.release_reports(warehouse, exports.build_reports(warehouse, star, as_of))
     return warehouse.publish("audit", "report_totals", exports.report_totals(warehouse))
 
@@ -305,19 +311,21 @@ def warehouse_exit_gate(
     return run_gate(warehouse, delivery.folder, as_of)
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: spread(read_table(spark, data_dir, name)) for name in names}
+def _publish_view(warehouse: Warehouse, name: str) -> DataFrame:
+    rows = exports.build_views(warehouse, Books.from_star(warehouse), [name])[name]
+    exports.register_view(warehouse, name)
+    return rows.drop(*views.JOIN_KEYS)
 
 
 def _land_extracts(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """Take the raw tables through CSV into Bronze, and return them for comparison."""
-    extracts = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS)
+    extracts = read_extracts(warehouse.spark, data_dir)
     bronze_load.load(warehouse, bronze_load.stage(warehouse, extracts).read())
     return extracts
 
 
 def _stage_delivery(warehouse: Warehouse, data_dir: str) -> Delivery:
-    tables = _tables(warehouse.spark, data_dir, *EXTRACT_COLUMNS, "fx_rates")
+    tables = read_extracts(warehouse.spark, data_dir, [*EXTRACT_COLUMNS, "fx_rates"])
     return bronze_load.stage(warehouse, tables)
 
 
@@ -326,7 +334,7 @@ def _load_silver(
 ) -> list[DataFrame]:
     has_amounts = any(silver.RULES[name].amount for name in names)
     fx_rates = read_table(spark, data_dir, "fx_rates") if has_amounts else None
-    extracts = _tables(spark, data_dir, *names)
+    extracts = read_extracts(spark, data_dir, names)
     stored = silver_load.load(Warehouse(spark, warehouse_dir), extracts, fx_rates)
     return [business_columns(table) for table in stored.values()]
 

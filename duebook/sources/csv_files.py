@@ -2,10 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.functions import ColumnOrName, as_column
 from duebook.functions.text import empty_to_null
 from duebook.operators.joins import broadcast_if_small, lookup
+from duebook.operators.running import running_totals
+from duebook.sources.tables import literal_table
+from duebook.sources.workspace import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -21,6 +25,9 @@ CSV_OPTIONS = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
+# Where a record was read: its file, and the physical line on which it begins.
+POSITION_COLUMNS = ("_source_file", "_file_row_number")
+
 # A gzipped file is read by one task, so staged files are kept to about this many rows.
 ROWS_PER_STAGED_FILE = 2_000_000
 
@@ -42,52 +49,104 @@ class MalformedCsv(ValueError):
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file, or a folder of them, strictly. Empty fields become null.
 
-    The physical lines are scanned for unbalanced quotes first. A quote that is never closed would
-    swallow the rest of its file without an error. And if no value spans lines, as is usual, Spark
-    is free to split a large uncompressed file over many tasks.
+    Each record comes with its ``_source_file`` and ``_file_row_number``, the physical line on which
+    it begins. Every file must begin with the schema's header, and every further line must belong to
+    a well-formed record of that width. Anything else, even a blank line, fails the read.
+
+    The files are read once, as lines, so any uncompressed file is split over many tasks.
     """
-    unbalanced = (
-        spark.read.text(path)
-        .where(F.contains("value", F.lit('"')) & (F.regexp_count("value", F.lit('"')) % 2 == 1))
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .count()
+    fields = StructType.fromDDL(schema)
+    text, line = F.col("text"), F.col("line")
+    cells = F.when(~text.contains('"'), F.split(text, ",")).when(
+        is_record(text, len(fields)), record_fields(text)
+    )
+    values = [field_value(F.get("cells", place)) for place in range(len(fields))]
+    is_header = F.array(*map(F.lower, values)) == F.lit(fields.names)
+    is_sound = (F.size("cells") == len(fields)) & ((line > 1) | is_header)
+    refuse = F.raise_error(F.format_string("line %d of %s is malformed", line, "file"))
+
+    def typed(value: Column, field: StructField) -> Column:
+        if isinstance(field.dataType, StringType):
+            return value
+        return F.when(value.isNotNull(), F.coalesce(value.try_cast(field.dataType), refuse))
+
+    return (
+        _records(spark.read.text(path, lineSep="\n"))
+        .withColumn("text", F.rtrim(text, F.lit("\r")))
+        .withColumn("cells", cells)
+        .where(F.when(is_sound, line > 1).otherwise(refuse))
+        .select(
+            *[typed(value, field).alias(field.name) for value, field in zip(values, fields)],
+            F.col("file").alias("_source_file"),
+            line.alias("_file_row_number"),
+        )
     )
-    spanning_files, unclosed_file = unbalanced.agg(
-        F.count("*"), F.min(F.when(F.col("count") % 2 == 1, F.col("file")))
-    ).first()
-    if unclosed_file is not None:
-        raise MalformedCsv(f"{unclosed_file} has a quote that is never closed")
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path, multiLine=spanning_files > 0)
 
 
-def with_file_position(records: DataFrame) -> DataFrame:
-    """Add ``_source_file`` and ``_file_row_number`` to a file scan. The header is row 1.
+def _records(scan: DataFrame) -> DataFrame:
+    """The ``file``, first ``line`` and ``text`` of each record in a scan of lines.
 
-    A scan numbers the records of each file split consecutively. A first pass finds where each
-    split's numbers begin, so the records themselves are never sorted or grouped by file.
+    A scan numbers the lines of each file split consecutively. Checkpointed, those numbers give the
+    physical lines without sorting or grouping the lines by file.
     """
-    numbered = records.select(
-        "*",
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_serial"),
+    lines = materialize(
+        scan.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("text"),
+            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+        )
     )
-    so_far = Window.partitionBy("_source_file").orderBy("_split")
-    earlier_records = F.sum("records").over(so_far) - F.col("records")
-    offsets = (
-        numbered.groupBy("_source_file", "_split")
-        .agg(F.min("_serial").alias("first_serial"), F.count("*").alias("records"))
+    in_file = Window.partitionBy("file")
+    lines_before = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines")
+    splits = broadcast_if_small(
+        lines.groupBy("file", "split")
+        .agg(F.min("serial").alias("first"), F.count("*").alias("lines"), F.sum("odd").alias("odd"))
         .select(
-            "_source_file", "_split", (earlier_records + 2 - F.col("first_serial")).alias("_offset")
+            "file",
+            "split",
+            (lines_before + 1 - F.col("first")).alias("offset"),
+            F.sum("odd").over(in_file).alias("odd_lines"),
         )
     )
-    return lookup(numbered, broadcast_if_small(offsets), ["_source_file", "_split"]).select(
-        *records.columns,
-        "_source_file",
-        (F.col("_serial") + F.col("_offset")).alias("_file_row_number"),
+    files, spanning, unclosed = splits.selectExpr(
+        "count_if(split = 0)", "bool_or(odd_lines > 0)", "min(if(odd_lines % 2 = 1, file, NULL))"
+    ).first()
+    if files < len(scan.inputFiles()):
+        raise MalformedCsv(f"{_file_without_lines(scan, splits)} has no header")
+    if unclosed is not None:
+        raise MalformedCsv(f"{unclosed} is malformed: its quotes do not pair up")
+
+    numbered = lookup(lines, splits, ["file", "split"], "inner").withColumn(
+        "line", F.col("serial") + F.col("offset")
+    )
+    whole = numbered.where("odd_lines = 0").select("file", "line", "text")
+    return whole.union(_joined_lines(numbered.where("odd_lines > 0"))) if spanning else whole
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Records from lines: a line continues the one before it while a quote is open."""
+    lines = lines.select("file", "line", "text", "odd")
+    counted = running_totals(lines, ["line"], {"quotes": "odd"}, ["file"])
+    begins = 1 - (F.col("quotes") - F.col("odd")) % 2
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    return (
+        running_totals(counted, ["line"], {"record": begins}, ["file"])
+        .groupBy("file", "record")
+        .agg(F.min("line").alias("line"), F.array_join(in_order["text"], "\n").alias("text"))
+        .drop("record")
     )
 
 
+def _file_without_lines(scan: DataFrame, splits: DataFrame) -> str:
+    names = [{"file": name} for name in scan.inputFiles()]
+    # A listing writes "file:///" where a scan writes "file:/".
+    name = F.regexp_replace("file", ":///", ":/")
+    listed = literal_table(scan.sparkSession, names, "file string")
+    return listed.select(name).subtract(splits.select(name)).first()[0]
+
+
 def is_record(line: ColumnOrName, width: int) -> Column:
     """Whether a physical line is a well-formed record of exactly this many fields."""
     return as_column(line).rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")

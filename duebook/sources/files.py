@@ -36,3 +36,16 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, _resolve(spark, f"{folder}/{name}")[1]):
         raise OSError(f"could not create {folder}/{name}")
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a path that is not in use yet."""
+    system, source = _resolve(spark, path)
+    target = _resolve(spark, destination)[1]
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"could not move {path} to {destination}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)

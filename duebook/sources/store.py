@@ -7,7 +7,8 @@ a frame that was read keeps showing the same rows. Nothing is ever deleted.
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from duebook.sources import files
 from duebook.sources.csv_files import CSV_OPTIONS
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
-_WRITE_NAME = re.compile(r"(\d+)\.(replace|append)\.([\w-]+)\.\w+")
+_WRITE_NAME = re.compile(r"(\d+)\.(replace|append|merge)\.([\w-]+)\.\w+")
+# So many folders that hold equally many appends are merged into one.
+_FOLDERS_PER_MERGE = 8
 
 
 class _Write(NamedTuple):
@@ -41,8 +44,8 @@ class StoredTable:
         self._markers = f"{path}/_published"
 
     def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [write.label for write in self._writes()]
+        """The labels of all completed replacements and appends, oldest first."""
+        return [write.label for write in self._writes() if write.mode != "merge"]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -50,12 +53,12 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows."""
-        return [f"{self.path}/{write.name}" for write in self._current()]
+        return self._folders_of(self._current())
 
     def superseded_folders(self) -> list[str]:
         """The subfolders of replaced writes, which may be expired once nobody is reading them."""
-        first = self._current()[0].number
-        return [f"{self.path}/{write.name}" for write in self._writes() if write.number < first]
+        current = set(self._current())
+        return [f"{self.path}/{write.name}" for write in self._writes() if write not in current]
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of everything appended since."""
@@ -66,12 +69,13 @@ class StoredTable:
         rows: DataFrame,
         label: str = "load",
         audit: Callable[[DataFrame], None] | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """Make these rows the whole table and return them as stored.
 
         ``audit`` sees the written rows before anyone else can. If it raises, they stay unpublished.
         """
-        return self._write(rows, "replace", label, audit)
+        return self._write(rows, "replace", label, audit, partition_by)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the rows unless this label was appended before; return the rows stored under it."""
@@ -84,6 +88,17 @@ class StoredTable:
         """Rewrite the current rows as one write, once appends have left many small files."""
         return self.replace(self.read(), "compaction")
 
+    def merge_appends(self, order: Sequence[str]) -> None:
+        """Merge the latest appends, sorted, once there are enough of them; and such merges in turn.
+
+        Folders, and the times that a row is rewritten, then grow with the logarithm of the appends.
+        """
+        while len(latest := self._current()[-_FOLDERS_PER_MERGE - 1 :]) > _FOLDERS_PER_MERGE:
+            if len({after.number - before.number for before, after in pairwise(latest)}) > 1:
+                return
+            # A merge is labelled with the number of the last write that it leaves alone.
+            self._write(self._load(latest[1:]).orderBy(*order), "merge", str(latest[0].number))
+
     def _writes(self) -> list[_Write]:
         matches = map(_WRITE_NAME.fullmatch, files.list_names(self.spark, self._markers))
         return sorted(_Write(int(m[1]), m[2], m[3], m[0]) for m in matches if m)
@@ -92,15 +107,22 @@ class StoredTable:
         writes = self._writes()
         if not writes:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        first = max((write.number for write in writes if write.mode == "replace"), default=0)
-        return [write for write in writes if write.number >= first]
+        current: list[_Write] = []
+        for write in writes:
+            if write.mode != "append":
+                last_kept = int(write.label) if write.mode == "merge" else 0
+                current = [earlier for earlier in current if earlier.number <= last_kept]
+            current.append(write)
+        return current
 
     def _load(self, writes: list[_Write]) -> DataFrame:
         schema = files.read_text(self.spark, f"{self._markers}/{writes[-1].name}")
-        return self._scan([write.name for write in writes], schema)
+        return self._scan(self._folders_of(writes), schema)
+
+    def _folders_of(self, writes: list[_Write]) -> list[str]:
+        return [f"{self.path}/{write.name}" for write in writes]
 
-    def _scan(self, names: list[str], schema: str) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in names]
+    def _scan(self, folders: list[str], schema: str) -> DataFrame:
         return self.spark.read.options(**self._options).load(folders, self._format, schema)
 
     def _write(
@@ -109,15 +131,46 @@ class StoredTable:
         mode: str,
         label: str,
         audit: Callable[[DataFrame], None] | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         number = max((write.number for write in self._writes()), default=0) + 1
         name = f"{number:06d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
-        rows.write.options(**self._options).save(f"{self.path}/{name}", self._format)
+        folder = f"{self.path}/{name}"
+        rows.write.options(**self._options).save(folder, self._format, partitionBy=partition_by)
         schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        written = self._scan([name], schema)
         if audit is not None:
-            audit(written)
+            audit(self._scan([folder], schema))
+        folder = self._put_in_place(folder)
         files.write_text(self.spark, self._markers, name, schema)
-        return written
+        return self._scan([folder], schema)
+
+    def _put_in_place(self, folder: str) -> str:
+        """The folder in which readers are to find a finished write."""
+        return folder
+
+
+class ExportedTable(StoredTable):
+    """A CSV table for readers that know nothing of markers: one fixed folder holds each row once.
+
+    It is only ever replaced. A write is made and audited in ``history``, and then changes places
+    with the export before it. A frame that was read before that must be read again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, history: str):
+        super().__init__(spark, history, "csv")
+        self._folder = folder
+
+    def superseded_folders(self) -> list[str]:
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in sorted(names) if name.endswith(".before")]
+
+    def _folders_of(self, writes: list[_Write]) -> list[str]:
+        return [self._folder]
+
+    def _put_in_place(self, folder: str) -> str:
+        if files.exists(self.spark, self._folder):
+            files.move(self.spark, self._folder, f"{folder}.before")
+        files.move(self.spark, folder, self._folder)
+        return self._folder

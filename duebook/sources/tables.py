@@ -44,11 +44,6 @@ SCHEMAS = {
     ),
 }
 
-# Spark gives a scan task at least this much of a file, so smaller tables leave cores idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-# Compressed input that is worth a task of its own once its text has to be parsed.
-_PARSE_TASK_BYTES = 256 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -67,20 +62,6 @@ def read_extracts(
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal the rows of a Parquet scan that is too small to split over the idle cores.
-
-    Parsing costs several times more than scanning, so this small shuffle pays for itself where it
-    at least triples the number of tasks. Any larger table is returned untouched. Rows are dealt by
-    their position, so copies of one row part ways and a retried task deals them as before.
-    """
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _PARSE_TASK_BYTES)
-    if tasks < 3 * (size // _SMALLEST_SPLIT_BYTES + 1):
-        return table
-    return table.repartition(tasks, "_metadata.file_size", "_metadata.row_index")
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A handful of rows, such as the totals of a load, as a frame that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.concurrency import concurrently
-from duebook.sources.store import StoredTable
+from duebook.sources.store import ExportedTable, StoredTable
 from duebook.sources.workspace import new_folder
 
 # Areas meant for spreadsheets and dashboards hold CSV; all others hold Parquet.
@@ -28,22 +29,27 @@ class Warehouse:
 
     def table(self, area: str, name: str) -> StoredTable:
         """A table of this warehouse, whether or not it has been written yet."""
-        file_format = "csv" if area in _CSV_AREAS else "parquet"
-        return StoredTable(self.spark, f"{self.root}/{area}/{name}", file_format)
+        folder = f"{self.root}/{area}/{name}"
+        if area in _CSV_AREAS:
+            return ExportedTable(self.spark, folder, f"{self.root}/history/{area}/{name}")
+        return StoredTable(self.spark, folder)
 
     def read(self, area: str, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(area, name).read()
 
-    def publish(self, area: str, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    def publish(
+        self, area: str, name: str, rows: DataFrame | Callable[[], DataFrame], **options: Any
+    ) -> DataFrame:
         """Replace a table, at most once per run, and return its rows as stored.
 
         Rows that take work even to plan can be given as a function, which a resumed run skips.
+        ``options`` are those of :meth:`StoredTable.replace`.
         """
         table = self.table(area, name)
         if self.is_published(area, name):
             return table.read()
-        return table.replace(rows() if callable(rows) else rows, self.run_id)
+        return table.replace(rows() if callable(rows) else rows, self.run_id, **options)
 
     def publish_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[DataFrame]:
         """Publish independent tables, keyed by area and name, side by side."""

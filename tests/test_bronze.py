@@ -62,6 +62,15 @@ def test_rows_know_their_line_when_files_are_split_and_packed(spark, warehouse,
         assert row["_file_row_number"] == int(row.account_name)
 
 
+def test_records_that_span_lines_and_splits_keep_their_physical_line(spark, tmp_path):
+    records = "".join(f'{line},"a\n\nb ""c""",c,d\n' for line in range(2, 200, 3))
+    path = str(csv_file(tmp_path, f"{HEADER}\n{records}"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "230"}):
+        rows = read_csv(spark, path, SCHEMAS[NAME])
+    expected = [(line, str(line), 'a\n\nb "c"') for line in range(2, 200, 3)]
+    assert rows_of(rows, "_file_row_number", "account_id", "account_name") == expected
+
+
 def test_a_spreadsheet_style_file_is_read(warehouse, tmp_path):
     path = csv_file(tmp_path, f'\ufeff{HEADER}\r\n1,"",,d\r\n')
     assert rows_of(land(warehouse, path), *account()) == [("1", None, None, "d")]
@@ -76,6 +85,11 @@ def test_a_spreadsheet_style_file_is_read(warehouse, tmp_path):
         f'{HEADER}\n2,"quoted"tail,c,d\n',
         "account_name,account_id,cost_center,department\n2,b,c,d\n",
         "2,b,c,d\n3,b,c,d\n",
+        f'{HEADER}\n2,12" pipe,c,d\n',
+        f'{HEADER}\n2,12" pipe,c,d\n3,14" pipe,c,d\n',
+        f"{HEADER}\n2,b,c,d\n\n3,b,c,d\n",
+        f"{HEADER}\n2,b,c,d\n   \n",
+        "",
     ],
 )
 def test_a_malformed_file_leaves_the_earlier_table_intact(warehouse, tmp_path, text):
@@ -94,14 +108,23 @@ def test_the_audit_notices_a_changed_value_and_an_unexpected_volume(spark, wareh
     assert failed_checks(row_by_row) == {"rows_differing"}
 
 
-def test_loading_again_replaces_the_tables_and_their_lineage(spark, awkward_dir, warehouse):
+def test_lineage_lists_every_file_of_the_latest_load(spark, awkward_dir, warehouse, tmp_path):
     first = jobs.bronze_lineage_summary(spark, awkward_dir, warehouse.root)
-    again = jobs.bronze_lineage_summary(spark, awkward_dir, warehouse.root)
     counts = {name: table.count() for name, table in read_extracts(spark, awkward_dir).items()}
-    assert mapping_of(again, "table_name", "rows_loaded") == counts
-    assert min(rows_of(again, "loaded_at")) > max(rows_of(first, "loaded_at"))
-    for name, file in mapping_of(again, "table_name", "first_source_file").items():
-        assert f"/{csv_name(name)}/" in file
+    assert dict(first.groupBy("table_name").sum("rows_loaded").collect()) == counts
+    assert all(f"/{csv_name(row.table_name)}/" in row.source_file for row in first.collect())
+
+    for name, rows in (("a.csv", 1), ("b.csv", 2)):
+        csv_file(tmp_path / "in", f"{HEADER}\n" + "1,b,c,d\n" * rows, name)
+    land(warehouse, tmp_path / "in")
+    again = rows_of(jobs.bronze_lineage_summary(spark, awkward_dir, warehouse.root))
+    reloaded = sorted(set(again) - set(rows_of(first)))
+    assert [(Path(row[1]).name, *row[2:5]) for row in reloaded] == [
+        ("a.csv", 1, 2, 2),
+        ("b.csv", 2, 2, 3),
+    ]
+    assert reloaded == [row for row in again if row[0] == NAME]
+    assert reloaded[0][5:] > max(rows_of(first, "loaded_at"))
 
 
 def test_refused_invoice_files_and_their_lines_are_listed(spark, awkward_dir, warehouse):

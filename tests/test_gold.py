@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from duebook.controls import layer_audits
 from duebook.controls.outcomes import ControlFailure
 from duebook.layers import dimensions, facts
+from duebook.layers.books import Books
 from duebook.plans import gold_load, jobs, vendor_history
+from duebook.plans.exports import GOLD_TABLES
 from duebook.policy import OPEN_END
 from tests.support import (
     Stop,
@@ -26,6 +28,7 @@ from tests.support import (
 )
 
 CHANGE = {"payment_terms": "NET60", "last_update_date": "2026-03-01"}
+FACT_TABLES = {name: table for name, table in GOLD_TABLES.items() if table.usd}
 
 
 @pytest.fixture
@@ -171,6 +174,33 @@ def test_a_backdated_change_moves_stored_invoices_and_their_payments(spark, ware
     assert failed_checks(gold_load.audit_facts(warehouse, books)) == {"rows_without_version"}
 
 
+def test_no_fact_view_or_export_job_damages_a_replayed_star(spark, small_sample_dir, warehouse):
+    def run(*chosen):
+        for job in chosen:
+            job(spark, small_sample_dir, warehouse.root)
+
+    def stored(name, *columns, area="gold"):
+        return rows_of(warehouse.read(area, name), *columns)
+
+    def keys():
+        return [stored(name, table.key, "vendor_key") for name, table in FACT_TABLES.items()]
+
+    run(jobs.gold_load_star)
+    first_keys = keys()
+    run(jobs.fact_invoice_rebind)
+    history, repaired = stored("dim_vendor"), keys()
+    assert all(before != after for before, after in zip(first_keys, repaired))
+    unbound = [(po_id,) for po_id, key in repaired[0] if key is None]
+    assert stored("fact_purchase_order", "po_id", area="exceptions") == unbound
+
+    run(jobs.fact_purchase_order, jobs.fact_payment)
+    run(jobs.view_duplicate_pairs, jobs.view_three_way_match)
+    run(jobs.export_gold_csv, jobs.export_reports_csv)
+    assert (stored("dim_vendor"), keys()) == (history, repaired)
+    audits = gold_load.audit_facts(warehouse, Books.open(spark, small_sample_dir))
+    assert failed_checks(audits) <= {"rows_without_version"}
+
+
 def test_the_calendar_audit_notices_a_gap(spark):
     calendar = dimensions.calendar(spark, date(2024, 2, 27), date(2024, 3, 2))
     assert all(outcome.passed for outcome in layer_audits.calendar_dimension(calendar))

@@ -1,15 +1,18 @@
 """The whole job from CSV files to reports: resuming, exporting, the exit gate, the command line."""
 
 import csv
+import re
+from datetime import date
 from decimal import Decimal
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import cli
 from duebook.catalog import JOBS
-from duebook.dashboard.views import DUPLICATE_PAIRS_VIEW, THREE_WAY_MATCH_VIEW
+from duebook.dashboard.views import DUPLICATE_PAIRS_VIEW, JOIN_KEYS, THREE_WAY_MATCH_VIEW
 from duebook.plans import bronze_load, exports, jobs
 from duebook.plans.exit_gate import run_gate
 from duebook.plans.refresh import delivery_run_id, refresh
@@ -21,6 +24,7 @@ from tests.support import (
     Stop,
     account,
     assert_as_defined,
+    final_plan,
     invoice,
     order,
     rows_of,
@@ -32,9 +36,8 @@ from tests.support import (
 
 def exported_rows(warehouse, area, name):
     """An export as a spreadsheet user gets it: its files in name order, read by another parser."""
-    (folder,) = warehouse.table(area, name).folders()
     rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(warehouse.root, area, name).rglob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
@@ -53,6 +56,10 @@ def write_delivery(folder: Path, **extracts) -> str:
 @pytest.fixture(scope="module")
 def resumed(spark, awkward_dir, tmp_path_factory):
     """A warehouse whose refresh was stopped in every layer before it got through."""
+    # A database of its own keeps its views apart from those of the jobs that run meanwhile.
+    spark = spark.newSession()
+    spark.sql(f"CREATE DATABASE resumed LOCATION '{tmp_path_factory.mktemp('database')}'")
+    spark.catalog.setCurrentDatabase("resumed")
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("resumed")))
     tables = read_extracts(spark, awkward_dir, [*EXTRACT_COLUMNS, "fx_rates"])
     delivery = bronze_load.stage(warehouse, tables).folder
@@ -65,15 +72,28 @@ def resumed(spark, awkward_dir, tmp_path_factory):
     return warehouse
 
 
-def test_a_resumed_refresh_loses_and_repeats_nothing(spark, resumed, awkward_dir):
+def test_a_resumed_refresh_loses_and_repeats_nothing(resumed, awkward_dir):
     inventory = resumed.read("audit", "inventory")
     assert_as_defined(inventory, "warehouse_full_refresh", awkward_dir)
-    assert_as_defined(spark.table(DUPLICATE_PAIRS_VIEW), "view_duplicate_pairs", awkward_dir)
-    assert_as_defined(spark.table(THREE_WAY_MATCH_VIEW), "view_three_way_match", awkward_dir)
     for layer, name in rows_of(inventory, "layer", "table_name"):
         assert len(resumed.table(layer, name).labels()) == (2 if name == "dim_vendor" else 1)
 
 
+def test_another_session_can_query_both_views_with_their_keys(spark, resumed, awkward_dir):
+    names = {DUPLICATE_PAIRS_VIEW: "duplicate_pairs", THREE_WAY_MATCH_VIEW: "three_way_match"}
+    for view, definition in names.items():
+        rows = spark.newSession().table(f"resumed.{view}")
+        assert "vendor_key" in rows.columns
+        assert_as_defined(rows.drop(*JOIN_KEYS), f"view_{definition}", awkward_dir)
+
+
+def test_reports_run_on_the_stored_star_and_read_only_their_months(spark, resumed, awkward_dir):
+    assert_as_defined(JOBS["dpo_by_vendor"](spark, resumed.root), "dpo_by_vendor", awkward_dir)
+    page = JOBS["dashboard_sliced_page"](spark, resumed.root)
+    assert_as_defined(page, "dashboard_sliced_page", awkward_dir)
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*>= 202504", final_plan(page))) == 2
+
+
 @pytest.mark.parametrize(
     ("area", "name", "key"),
     [
@@ -100,6 +120,13 @@ def test_exports_are_in_order_across_their_files(resumed, awkward_dir, area, nam
         assert_as_defined(resumed.read(area, name), name, awkward_dir)
 
 
+def test_a_second_export_leaves_each_row_once_in_the_same_folder(resumed):
+    before = exported_rows(resumed, "export", "fact_invoice")
+    exports.export_gold(Warehouse(resumed.spark, resumed.root))
+    assert exported_rows(resumed, "export", "fact_invoice") == before
+    assert len(resumed.table("export", "fact_invoice").superseded_folders()) == 1
+
+
 def test_an_export_that_differs_from_its_table_is_counted_row_by_row(resumed):
     table = resumed.read("gold", "dim_gl_account")
     wrong = table.where("account_key != 1").union(table.where("account_key = 2"))
@@ -121,6 +148,10 @@ def test_faults_of_the_source_hold_reports_back_only_if_strict(spark, awkward_di
 
 
 def test_the_command_line_stops_on_a_damaged_warehouse(spark, warehouse, tmp_path):
+    def blocked():
+        failures = warehouse.read("audit", "exit_gate").where("result = 'FAIL' AND NOT released")
+        return set(rows_of(failures, "subject", "check_name"))
+
     delivery = write_delivery(
         tmp_path / "delivery",
         raw_gl_accounts=[account()],
@@ -134,15 +165,27 @@ def test_the_command_line_stops_on_a_damaged_warehouse(spark, warehouse, tmp_pat
     (empty_report,) = warehouse.table("report", "dpo_by_vendor").folders()
     assert next(Path(empty_report).glob("*.csv")).read_text().startswith("vendor_id,vendor_name,")
 
-    fact = warehouse.table("gold", "fact_invoice")
-    fact.replace(fact.read().where("invoice_id = 'I1'"), fact.labels()[-1])
+    # Unconverted in both layers alike, the money reconciles, and only the gate can notice it.
+    for layer, name in (("silver", "raw_invoices"), ("gold", "fact_invoice")):
+        table = warehouse.table(layer, name)
+        table.replace(table.read().withColumn("amount_usd", F.col("amount")), table.labels()[-1])
+    report = warehouse.table("report", "ap_aging_buckets")
+    report.replace(report.read(), "earlier")
     assert cli.main(["refresh", delivery, warehouse.root, "--as-of", "2026-02-10"]) == 1
+    assert {(name, "wrong_usd_amounts") for name in ("raw_invoices", "fact_invoice")} <= blocked()
+
+    fact = warehouse.table("gold", "fact_invoice")
+    fact.replace(fact.read().where("invoice_id = 'I1'").withColumn("invoice_date_key", F.lit(0)))
     assert cli.main(["gate", delivery, warehouse.root]) == 1
-    blocked = warehouse.read("audit", "exit_gate").where("blocking AND result = 'FAIL'")
-    assert ("fact_invoice", "usd_from_silver") in rows_of(blocked, "subject", "check_name")
+    assert {("fact_invoice", x) for x in ("usd_from_silver", "wrong_invoice_date_key")} <= blocked()
+    assert report.labels()[-1] == "earlier"
     assert exported_rows(warehouse, "report", "ap_aging_buckets") == [band]
 
 
+def test_the_command_line_reports_as_of_today():
+    assert cli._parser().parse_args(["refresh", "in", "out"]).as_of == date.today()
+
+
 def test_a_changed_delivery_or_date_is_a_new_run(spark, tmp_path):
     delivery = Delivery(spark, write_delivery(tmp_path))
     first = delivery_run_id(delivery, AS_OF)
