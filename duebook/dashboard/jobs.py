@@ -1,4 +1,4 @@
-"""Each dashboard table, computed straight from a folder of raw tables."""
+"""Each dashboard table, computed from a folder of raw tables or from a loaded warehouse."""
 
 from collections.abc import Collection, Sequence
 from datetime import date

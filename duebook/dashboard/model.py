@@ -1,8 +1,9 @@
 """Evaluating any measures by any grouping, under a slicer selection.
 
-A slicer or grouping acts only on the facts that its attribute describes. Vendor attributes describe
-all four facts, as of each document's own date. The calendar describes invoices and payments.
-Accounts, status and aging describe invoices alone.
+A slicer or grouping acts only on the facts that its attribute describes. The calendar, and vendor
+attributes as of each document's own date, describe all four facts: a duplicate pair lies with its
+first invoice, and a match exception with its order. Accounts describe invoices, and through them
+payments and pairs. Status and aging describe invoices alone.
 """
 
 from collections import defaultdict
@@ -25,7 +26,7 @@ from duebook.operators.joins import lookup
 from duebook.operators.running import running_totals, with_group_total
 from duebook.operators.sets import stack
 from duebook.operators.subtotals import add_up, with_subtotals
-from duebook.policy import AS_OF, CALENDAR_END, CALENDAR_START
+from duebook.policy import AS_OF
 from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS
 from duebook.reports.matching import exception_orders
 from duebook.sources.workspace import materialize
@@ -42,9 +43,9 @@ ATTRIBUTES = (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES, *_ACCOUNT_ATTRIBUTES, *_IN
 
 _DESCRIBED_BY = {
     Fact.INVOICES: ATTRIBUTES,
-    Fact.PAYMENTS: (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES),
-    Fact.DUPLICATE_PAIRS: _VENDOR_ATTRIBUTES,
-    Fact.MATCH_EXCEPTIONS: _VENDOR_ATTRIBUTES,
+    Fact.PAYMENTS: (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES, *_ACCOUNT_ATTRIBUTES),
+    Fact.DUPLICATE_PAIRS: (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES, *_ACCOUNT_ATTRIBUTES),
+    Fact.MATCH_EXCEPTIONS: (*_VENDOR_ATTRIBUTES, *_DATE_ATTRIBUTES),
 }
 
 
@@ -63,11 +64,15 @@ class Selection:
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The books as seen through one selection on one day."""
+    """The books as seen through one selection on one day.
+
+    A measure that looks back at earlier payments does so within the ``look_back`` days.
+    """
 
     books: Books
     selection: Selection = Selection()
     as_of: date = AS_OF
+    look_back: tuple[date, date] = (date.min, date.max)
 
     def evaluate(
         self, measures: Collection[str], by: Sequence[str] = (), subtotals: bool = False
@@ -80,7 +85,11 @@ class Dashboard:
         """
         self._check(measures, by, subtotals)
         by_grain = defaultdict(list)
-        for fact in dict.fromkeys(MEASURES[name].fact for name in measures):
+        facts = list(dict.fromkeys(MEASURES[name].fact for name in measures))
+        if not any(set(by) <= set(_DESCRIBED_BY[fact]) for fact in facts):
+            # Every attribute describes invoices, so they can supply the rows to repeat across.
+            facts.append(Fact.INVOICES)
+        for fact in facts:
             grain = tuple(attribute for attribute in by if attribute in _DESCRIBED_BY[fact])
             aggregates = [value.alias(name) for name, value in sums(fact, self.as_of).items()]
             rows = self._selected_rows(fact, grain, measures)
@@ -99,8 +108,6 @@ class Dashboard:
         unknown = set(measures).difference(MEASURES) | attributes.difference(ATTRIBUTES)
         if unknown:
             raise ValueError(f"unknown measures or attributes: {sorted(unknown)}")
-        if not any(set(by) <= set(_DESCRIBED_BY[MEASURES[name].fact]) for name in measures):
-            raise ValueError(f"none of the measures can be split by all of {list(by)}")
         if subtotals and "cumulative_spend_ratio" in measures:
             raise ValueError("cumulative_spend_ratio has no subtotals")
 
@@ -115,7 +122,7 @@ class Dashboard:
         }
         needed = list(dict.fromkeys([*grain, *ticked]))
         rows = self._rows(fact, needed, measures)
-        if self.selection.days and "full_date" in _DESCRIBED_BY[fact]:
+        if self.selection.days:
             rows = rows.where(F.col("calendar_day").between(*self.selection.days))
         if of_version := [name for name in needed if name in _VERSION_ATTRIBUTES]:
             day = "po_date" if fact is Fact.MATCH_EXCEPTIONS else "invoice_date"
@@ -132,38 +139,45 @@ class Dashboard:
         return rows
 
     def _rows(self, fact: Fact, needed: Collection[str], measures: Collection[str]) -> DataFrame:
-        books = self.books
+        books, days = self.books, self.selection.days
+        account = ["gl_account_id"] if set(needed) & set(_ACCOUNT_ATTRIBUTES) else []
         match fact:
             case Fact.INVOICES:
                 band = aging_label(aging_rank(days_overdue(self.as_of)))
-                return books.invoices.withColumns(
+                by_own_date = days and self.selection.date_role == "invoice_date"
+                invoices = books.between("raw_invoices", *days) if by_own_date else books.invoices
+                return invoices.withColumns(
                     {
                         "calendar_day": F.col(self.selection.date_role),
                         "aging_bucket": F.when(is_unpaid(), band).otherwise(NOT_OUTSTANDING),
                     }
                 )
             case Fact.PAYMENTS:
-                if "avg_dpo_days" in measures or set(needed) & set(_VENDOR_ATTRIBUTES):
-                    payments = settlements(books.payments, books.invoices, how="left")
+                look_back = None if LOOKING_BACK.isdisjoint(measures) else self.look_back
+                by_own_date = days and not look_back
+                payments = books.between("raw_payments", *days) if by_own_date else books.payments
+                if "avg_dpo_days" in measures or account or set(needed) & set(_VENDOR_ATTRIBUTES):
+                    payments = settlements(payments, books.invoices, *account, how="left")
                 else:
-                    payments = books.payments.withColumn("days_to_pay", F.lit(None).cast("int"))
-                return _on_calendar(payments, look_back=not LOOKING_BACK.isdisjoint(measures))
+                    payments = payments.withColumn("days_to_pay", F.lit(None).cast("int"))
+                return _on_calendar(payments, look_back)
             case Fact.DUPLICATE_PAIRS:
-                compared = books.invoices.select(*RULE_COLUMNS, "amount_usd")
-                return DUPLICATE_RULE.higher_partner_counts(compared)
+                compared = books.invoices.select(*RULE_COLUMNS, "amount_usd", *account)
+                firsts = DUPLICATE_RULE.higher_partner_counts(compared)
+                return firsts.withColumn("calendar_day", F.col("invoice_date"))
             case Fact.MATCH_EXCEPTIONS:
-                return exception_orders(books.orders, books.invoices)
+                orders = exception_orders(books.orders, books.invoices)
+                return orders.withColumn("calendar_day", F.col("po_date"))
 
 
-def _on_calendar(payments: DataFrame, look_back: bool) -> DataFrame:
-    """Place payments on their own day and, to be looked back at, one and twelve months later.
-
-    Looking back works only inside the calendar.
-    """
-    day = F.col("calendar_day")
-    inside = (F.col("payment_date") >= CALENDAR_START) & (day <= CALENDAR_END)
+def _on_calendar(payments: DataFrame, look_back: tuple[date, date] | None) -> DataFrame:
+    """Place payments on their own day and, to be looked back at, one and twelve months later."""
+    if look_back is None:
+        return payments.withColumns({"months_ago": F.lit(0), "calendar_day": F.col("payment_date")})
+    first, last = (F.lit(day.isoformat()).cast("date") for day in look_back)
+    inside = (F.col("payment_date") >= first) & (F.col("calendar_day") <= last)
     return (
-        payments.withColumn("months_ago", F.explode(F.lit([0, 1, 12])) if look_back else F.lit(0))
+        payments.withColumn("months_ago", F.explode(F.lit([0, 1, 12])))
         .withColumn("calendar_day", F.add_months("payment_date", "months_ago"))
         .where((F.col("months_ago") == 0) | inside)
     )

@@ -4,11 +4,17 @@ WITH activity AS (
     UNION ALL BY NAME
     SELECT category, (day + INTERVAL 1 MONTH)::DATE AS day, paid AS paid_month_before
     FROM payables_activity a
-    WHERE paid IS NOT NULL AND a.day BETWEEN DATE '2024-01-01' AND DATE '2027-11-30'
+    WHERE paid IS NOT NULL AND a.day <= DATE '9999-11-30'
     UNION ALL BY NAME
     SELECT category, (day + INTERVAL 12 MONTH)::DATE AS day, paid AS paid_year_before
     FROM payables_activity a
-    WHERE paid IS NOT NULL AND a.day BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+    WHERE paid IS NOT NULL AND a.day <= DATE '9998-12-31'
+    UNION ALL BY NAME
+    SELECT coalesce(category, 'Unknown') AS category, invoice_1_date AS day, exposure_usd
+    FROM view_duplicate_pairs
+    UNION ALL BY NAME
+    SELECT coalesce(category, 'Unknown') AS category, po_date AS day, po_id AS order_to_review
+    FROM view_three_way_match WHERE match_status = 'Exception - Review'
 ), months AS (
     SELECT date_trunc('month', day)::DATE AS month_start, category,
            count(invoiced) AS invoice_count, sum(invoiced) AS total_invoiced_usd,
@@ -16,7 +22,9 @@ WITH activity AS (
            sum(outstanding) FILTER (days_overdue > 0) AS total_overdue_usd,
            count(*) FILTER (days_overdue > 0) AS overdue_invoice_count,
            sum(paid) AS total_paid_usd, avg(days_to_pay) AS avg_dpo_days,
-           sum(paid_year_before) AS paid_last_year_usd, sum(paid_month_before) AS month_before
+           sum(paid_year_before) AS paid_last_year_usd, sum(paid_month_before) AS month_before,
+           count(exposure_usd) AS duplicate_pairs, sum(exposure_usd) AS duplicate_exposure_usd,
+           count(order_to_review) AS match_exceptions
     FROM activity GROUP BY ALL
 )
 SELECT month_start, category, invoice_count, total_invoiced_usd, total_outstanding_usd,
@@ -28,12 +36,5 @@ SELECT month_start, category, invoice_count, total_invoiced_usd, total_outstandi
        END AS cumulative_spend_ratio,
        total_paid_usd, avg_dpo_days, paid_last_year_usd,
        (coalesce(total_paid_usd, 0) - month_before) / nullif(month_before, 0) AS paid_mom_ratio,
-       coalesce(duplicate_pairs, 0) AS duplicate_pairs, duplicate_exposure_usd,
-       coalesce(match_exceptions, 0) AS match_exceptions
-FROM (
-    SELECT * REPLACE (coalesce(invoice_count, 0) AS invoice_count,
-                      coalesce(overdue_invoice_count, 0) AS overdue_invoice_count)
-    FROM months
-    FULL JOIN (SELECT * FROM dashboard_risk_cards WHERE region = 'All' AND category <> 'All')
-        USING (category)
-)
+       duplicate_pairs, duplicate_exposure_usd, match_exceptions
+FROM months

@@ -51,7 +51,8 @@ def monthly_trend(board: Dashboard) -> DataFrame:
 def paid_against_earlier_periods(board: Dashboard) -> DataFrame:
     """Every month of the calendar, with its payments and those one and twelve months earlier."""
     measures = ("total_paid_usd", "paid_prior_month_usd", "paid_last_year_usd", "paid_mom_ratio")
-    paid = board.evaluate(measures, ["month_start"])
+    within_calendar = replace(board, look_back=(CALENDAR_START, CALENDAR_END))
+    paid = within_calendar.evaluate(measures, ["month_start"])
     months = calendar(paid.sparkSession, CALENDAR_START, CALENDAR_END).where("day_of_month = 1")
     return months.select(F.col("full_date").alias("month_start")).join(paid, "month_start", "left")
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from duebook.dashboard.measures import MEASURES, Fact
 from duebook.dashboard.model import ATTRIBUTES, NOT_OUTSTANDING, Dashboard, Selection
 from tests.support import account, books_of, invoice, order, payment, rows_of, vendor
 
@@ -49,10 +50,22 @@ def test_earlier_periods_are_seen_past_the_date_slicer(books):
     assert rows_of(board.evaluate(measures)) == [(30, 20, 5, 0.5)]
 
 
-def test_the_date_slicer_does_not_reach_the_risk_measures(books):
-    board = Dashboard(books, Selection(days=FEBRUARY))
+def test_a_pair_lies_with_its_first_invoice_and_an_exception_with_its_order(books):
     measures = ["invoice_count", "duplicate_pairs", "match_exceptions"]
-    assert rows_of(board.evaluate(measures, by=["month_year"])) == [("Feb 2026", 1, 1, 1)]
+    by_month = Dashboard(books).evaluate(measures, by=["month_year"])
+    assert rows_of(by_month) == [("Feb 2026", 1, 0, 0), ("Jan 2026", 3, 1, 1)]
+    assert rows_of(Dashboard(books, Selection(days=FEBRUARY)).evaluate(measures)) == [(1, 0, 0)]
+
+
+def test_looking_back_knows_no_limit_unless_one_is_set(spark):
+    books = books_of(spark, raw_payments=[payment(payment_date="2016-03-05")])
+
+    def year_before(**options):
+        board = Dashboard(books, **options)
+        return rows_of(board.evaluate(["paid_last_year_usd"], by=["month_year"]).dropna())
+
+    assert year_before() == [("Mar 2017", 100)]
+    assert year_before(look_back=FEBRUARY) == []
 
 
 def test_vendor_slicers_see_the_vendor_as_it_was(books):
@@ -61,8 +74,19 @@ def test_vendor_slicers_see_the_vendor_as_it_was(books):
 
 
 def test_a_measure_repeats_across_attributes_that_do_not_describe_it(books):
-    result = Dashboard(books).evaluate(["invoice_count", "total_paid_usd"], by=["department"])
-    assert rows_of(result) == [("Lab", 1, 55), ("Plant", 3, 55)]
+    result = Dashboard(books).evaluate(["match_exceptions"], by=["department"])
+    assert rows_of(result) == [("Lab", 1), ("Plant", 1)]
+
+
+def test_payments_and_pairs_take_the_account_of_their_invoice(books):
+    result = Dashboard(books).evaluate(["total_paid_usd", "duplicate_pairs"], by=["department"])
+    assert rows_of(result) == [("Plant", 50, 1), ("Unknown", 5, 0)]
+
+
+@pytest.mark.parametrize("fact", Fact)
+def test_every_measure_works_with_every_attribute(books, fact):
+    measures = [name for name, measure in MEASURES.items() if measure.fact is fact]
+    assert len(Dashboard(books).evaluate(measures, by=ATTRIBUTES).collect()) >= 4
 
 
 def test_the_aging_chart_is_a_grouping_like_any_other(books):
@@ -89,7 +113,6 @@ def test_every_attribute_can_be_grouped_by(books):
     [
         {"measures": ["profit"]},
         {"measures": ["invoice_count"], "by": ["colour"]},
-        {"measures": ["duplicate_pairs"], "by": ["month_year"]},
         {"measures": ["cumulative_spend_ratio"], "by": ["region"], "subtotals": True},
     ],
 )
