@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import lookup
 from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS, days_apart
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.runner import OPENING_BATCH, append_batch, drain
+from duebook.streaming.runner import OPENING_BATCH, append_batch, drain, within_span
 
 
 def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -19,13 +19,16 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
     inbox = warehouse.table("duplicate_alerts", "inbox")
     sightings = warehouse.table("duplicate_alerts", "sightings")
     alerts = warehouse.table("duplicate_alerts", "alerts")
-    append_batch(sightings, invoices.select(*RULE_COLUMNS), OPENING_BATCH)
+    day = DUPLICATE_RULE.day
+    append_batch(sightings, invoices.select(*RULE_COLUMNS), OPENING_BATCH, [day])
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct()
-        known = lookup(sightings.read(), arrived, RULE_COLUMNS, "left_semi")
-        new = append_batch(sightings, arrived.join(known, arrived.columns, "left_anti"), batch_id)
-        nearby = DUPLICATE_RULE.within_reach(sightings.read(), of=new)
+        known = lookup(within_span(sightings.read(), batch, day), arrived, RULE_COLUMNS, "semi")
+        unseen = arrived.join(known, arrived.columns, "left_anti")
+        new = append_batch(sightings, unseen, batch_id, [day])
+        around = within_span(sightings.read(), new, day, DUPLICATE_RULE.days)
+        nearby = DUPLICATE_RULE.within_reach(around, of=new)
         pairs = DUPLICATE_RULE.pairs(nearby, involving=F.col("batch_id") == batch_id)
         raised = pairs.select(
             F.col("lower.invoice_id").alias("invoice_1"),

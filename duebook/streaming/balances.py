@@ -20,6 +20,7 @@ from duebook.streaming.runner import (
     batch_label,
     drain,
     latest_revisions,
+    within_span,
 )
 
 
@@ -31,7 +32,7 @@ def open_payables(
     Balances are stored per due date. That lets the oldest due date move on when an invoice is
     paid, and lets a later call ask about another ``as_of`` day.
     """
-    keys = ["vendor_id", "due_date"]
+    keys = ["due_date", "vendor_id"]
 
     def positions(entries: DataFrame) -> DataFrame:
         usd = total(F.col("sign") * F.col("amount_usd")).alias("usd")
@@ -109,12 +110,13 @@ def _follow(
     journal = InvoiceJournal(warehouse.table(area, "journal"), invoices)
     balances = warehouse.table(area, "balances")
     if not balances.exists():
-        append_batch(balances, opening(journal.entries()), OPENING_BATCH)
+        append_batch(balances, opening(journal.entries()), OPENING_BATCH, keys)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         entries = journal.post(batch, batch_label(batch_id))
-        touched = lookup(balances.read(), entries.select(*keys).distinct(), keys, "left_semi")
-        append_batch(balances, revised(latest_revisions(touched, keys), entries), batch_id)
+        nearby = within_span(balances.read(), entries, keys[0])
+        touched = lookup(nearby, entries.select(*keys).distinct(), keys, "left_semi")
+        append_batch(balances, revised(latest_revisions(touched, keys), entries), batch_id, keys)
 
     drain(messages, warehouse.table(area, "inbox"), revise)
     return latest_revisions(balances.read(), keys)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.layers import silver
 from duebook.layers.books import Books
 from duebook.operators.history import END, START
+from duebook.operators.joins import lookup
 from duebook.policy import FEED_AS_OF
 from duebook.sources.tables import read_table
 from duebook.sources.warehouse import Warehouse
@@ -23,7 +24,11 @@ from duebook.streaming.runner import FILES_PER_BATCH, read_stream
 def invoice_feed_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the stored feed into the invoice table in batches, instead of reloading the table."""
+    """Merge the stored feed into the invoice table in batches, instead of reloading the table.
+
+    Batches go into a journal, and only messages that no earlier run consumed are merged. The table
+    ``silver/current_invoices`` always has one row per invoice, as of the last complete run.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     messages = read_table(spark, data_dir, "invoice_feed")
     fx_rates = read_table(spark, data_dir, "fx_rates")
@@ -31,9 +36,18 @@ def invoice_feed_upsert(
     warehouse.publish("quarantine", "invoice_feed", rejected)
     invoices = Books.open(spark, data_dir).invoices
     journal = InvoiceJournal(warehouse.table("silver", "invoice_journal"), invoices)
+    current = warehouse.table("silver", "current_invoices")
+    if not current.exists():
+        current.replace(journal.current(), "opening")
+
+    consumed = warehouse.table("silver", "consumed_messages")
+    if consumed.exists():
+        messages = materialize(lookup(messages, consumed.read(), "feed_seq", "left_anti"))
     for label, batch in sequence_batches(messages, batches):
         journal.post(feed.valid_messages(batch, fx_rates), label)
-    return journal.current()
+        consumed.append(batch.select("feed_seq").distinct(), label)
+        consumed.merge_appends(["feed_seq"])
+    return current.replace(journal.current(), warehouse.run_id)
 
 
 def stream_invoice_intake(

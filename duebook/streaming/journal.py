@@ -13,6 +13,7 @@ from duebook.controls.outcomes import measure
 from duebook.operators.dedup import first_per_key
 from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.sources.store import StoredTable
+from duebook.streaming.runner import within_span
 
 _EXTRACT = "EXTRACT"
 _ID = "invoice_id"
@@ -42,7 +43,7 @@ class InvoiceJournal:
                 F.lit(_EXTRACT).alias("origin"),
                 F.lit(1).alias("sign"),
             )
-            table.replace(entries, "extract")
+            table.replace(entries.orderBy(_ID), "extract")
 
     def entries(self) -> DataFrame:
         """All postings and reversals so far."""
@@ -67,7 +68,8 @@ class InvoiceJournal:
         newest = first_per_key(messages, [_ID], [F.desc("feed_seq")]).select(
             _ID, F.struct(*_VALUES, F.col("feed_seq").alias("last_feed_seq")).alias("new")
         )
-        touched = lookup(self.entries(), newest.select(_ID), _ID, "left_semi")
+        nearby = within_span(self.entries(), messages, _ID)
+        touched = lookup(nearby, newest.select(_ID), _ID, "left_semi")
         standing = _standing(touched).select(
             _ID, F.struct(*_VALUES, "last_feed_seq", "origin").alias("old")
         )
@@ -82,22 +84,25 @@ class InvoiceJournal:
             .where("entry IS NOT NULL")
             .select(_ID, "entry.*")
         )
-        return self._table.append(entries, label)
+        posted = self._table.append(entries, label)
+        self._table.merge_appends([_ID])
+        return posted
 
 
 def sequence_batches(messages: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut stored messages into up to ``count`` labelled ranges of ``feed_seq``.
 
-    A label names the size of the feed too, so a range is merged again once late messages are in.
+    A label holds a checksum of all their numbers, so other messages never share it.
     """
     seq = F.col("feed_seq")
-    feed = measure(messages, first=F.min(seq), last=F.max(seq), size=F.count("*"))
-    if feed["size"] == 0:
+    numbers = messages.select(seq).distinct()
+    feed = measure(numbers, first=F.min(seq), last=F.max(seq), checksum=F.bit_xor(F.xxhash64(seq)))
+    if feed["first"] is None:
         return
     width = (feed["last"] - feed["first"]) // count + 1
     for low in range(feed["first"], feed["last"] + 1, width):
         high = min(low + width - 1, feed["last"])
-        yield f"seq-{low}-to-{high}-of-{feed['size']}", messages.where(seq.between(low, high))
+        yield f"seq-{low}-to-{high}-of-{feed['checksum']}", messages.where(seq.between(low, high))
 
 
 def _standing(entries: DataFrame) -> DataFrame:

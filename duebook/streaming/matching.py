@@ -7,7 +7,7 @@ from duebook.layers.facts import settlements
 from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.operators.sets import stack
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.runner import append_batch, drain
+from duebook.streaming.runner import append_batch, drain, within_span
 
 _INVOICE = ("invoice_id", "vendor_id", "invoice_date", "due_date")
 _PAYMENT = ("payment_id", "invoice_id", "payment_date", "amount_paid_usd")
@@ -33,7 +33,7 @@ def match_payments(invoices: DataFrame, payments: DataFrame, warehouse: Warehous
     matches = warehouse.table("payment_matching", "matches")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        so_far = arrivals.read()
+        so_far = within_span(arrivals.read(), batch, "invoice_id")
         named = _payments(batch).select("invoice_id").distinct()
         their_invoices = _invoices(lookup(so_far, named, "invoice_id", "left_semi"))
         waiting_payments = _payments(so_far.where(F.col("batch_id") < batch_id))
@@ -45,11 +45,13 @@ def match_payments(invoices: DataFrame, payments: DataFrame, warehouse: Warehous
         ).distinct()
         if matches.exists():
             # A row that is delivered again finds its old matches again.
-            known = lookup(matches.read(), broadcast_if_small(found), _MATCH, "left_semi")
+            nearby = within_span(matches.read(), batch, "invoice_id")
+            known = lookup(nearby, broadcast_if_small(found), _MATCH, "left_semi")
             found = found.join(known, list(_MATCH), "left_anti")
-        append_batch(matches, found, batch_id)
+        append_batch(matches, found, batch_id, ["invoice_id"])
 
-    drain(stack([invoices.select(*_INVOICE), payments.select(*_PAYMENT)]), arrivals, match)
+    both = stack([invoices.select(*_INVOICE), payments.select(*_PAYMENT)])
+    drain(both, arrivals, match, order=["invoice_id"])
     return matches.read().drop("batch_id")
 
 

@@ -38,10 +38,31 @@ def batch_label(batch_id: int) -> str:
     return "opening" if batch_id == OPENING_BATCH else f"batch-{batch_id}"
 
 
-def append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append rows, stamped with their ``batch_id``, unless that batch is already in the table."""
+def append_batch(
+    table: StoredTable, rows: DataFrame, batch_id: int, order: Sequence[str] = ("batch_id",)
+) -> DataFrame:
+    """Append rows, stamped with their ``batch_id``, unless that batch is already in the table.
+
+    Batches are merged as they pile up, in an ``order`` that suits :func:`within_span`.
+    """
     stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return table.append(stamped, batch_label(batch_id))
+    if batch_id == OPENING_BATCH:
+        stamped = stamped.orderBy(*order)
+    appended = table.append(stamped, batch_label(batch_id))
+    table.merge_appends(order)
+    return appended
+
+
+def within_span(history: DataFrame, batch: DataFrame, column: str, days: int = 0) -> DataFrame:
+    """The history between a batch's lowest and highest value of a column, or so many days beyond.
+
+    The bounds reach the scan, which skips the other row groups of a history sorted by the column.
+    """
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(history.schema[column].dataType) for bound in bounds)
+    if days:
+        lowest, highest = F.date_sub(lowest, days), F.date_add(highest, days)
+    return history.where(F.col(column).between(lowest, highest))
 
 
 def latest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +75,7 @@ def drain(
     inbox: StoredTable,
     on_batch: Callable[[DataFrame, int], object] | None = None,
     output_mode: str = "append",
+    order: Sequence[str] = ("batch_id",),
 ) -> None:
     """Process all that has arrived since the last call, then stop.
 
@@ -68,7 +90,7 @@ def drain(
         if batch_label(batch_id) in inbox.labels():
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        rows = append_batch(inbox, batch, batch_id)
+        rows = append_batch(inbox, batch, batch_id, order)
         if on_batch is not None:
             on_batch(rows.drop("batch_id"), batch_id)
 

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.streaming import jobs
+from duebook.streaming.runner import append_batch, within_span
 from tests.awkward import awkward_tables
 from tests.support import (
     Stop,
     assert_as_defined,
+    final_plan,
     invoice,
     order,
     rows_of,
@@ -116,3 +118,26 @@ def test_an_upsert_resumes_even_with_other_batch_boundaries(spark, awkward_dir,
     resumed = jobs.invoice_feed_upsert(spark, awkward_dir, warehouse.root, batches=2)
     assert_as_defined(resumed, "invoice_feed_upsert", awkward_dir)
     assert not warehouse.read("quarantine", "invoice_feed").isEmpty()
+    assert rows_of(warehouse.read("silver", "current_invoices")) == rows_of(resumed)
+
+
+def test_an_upsert_merges_only_messages_that_it_has_not_consumed(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", invoice_feed=[message(1, "I1"), message(9, "I2")])
+    jobs.invoice_feed_upsert(spark, data_dir, warehouse.root, batches=1)
+    deliver(data_dir, "invoice_feed", 0, [message(5, "I1", amount="7")])
+    current = jobs.invoice_feed_upsert(spark, data_dir, warehouse.root, batches=1)
+    assert rows_of(current, "invoice_id", "amount") == [("I1", 7), ("I2", 100)]
+    assert warehouse.table("silver", "invoice_journal").labels()[-1].startswith("seq-5-to-5-")
+
+
+def test_twenty_batches_leave_few_folders_and_a_batch_reads_only_its_span(spark, warehouse):
+    table = warehouse.table("stream", "history")
+    for batch_id in range(20):
+        append_batch(table, spark.range(10 * batch_id, 10 * batch_id + 10), batch_id, ["id"])
+    append_batch(table, spark.range(1), 3, ["id"])
+    assert len(table.folders()) == 6
+    assert rows_of(table.read(), "id") == [(number,) for number in range(200)]
+
+    nearby = within_span(table.read(), spark.range(42, 45), "id")
+    assert rows_of(nearby, "id") == [(42,), (43,), (44,)]
+    assert "GreaterThanOrEqual(id,42), LessThanOrEqual(id,44)" in final_plan(nearby)
