@@ -2,6 +2,7 @@
 
 Every choice is a hash of the seed and the row's id. The result is therefore the same for any
 partitioning and after any retry, and a column added by each step records what it planted.
+No step drops a row: one that cannot carry a defect is passed on as it is.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.aging import aging_rank, days_overdue
 from duebook.functions.money import MONEY
-from duebook.policy import DUPLICATE_WINDOW_DAYS, TERM_DAYS
+from duebook.policy import DUPLICATE_WINDOW_DAYS, OPEN_END, TERM_DAYS, VOCABULARIES
 
-# The share of invoices left unpaid in each aging band, from not yet due to over 90 days.
-_UNPAID_SHARES = (0.8, 0.5, 0.35, 0.25, 0.05)
-
-# How payments fall around the due date: (cumulative share, fewest days after, most days after).
-_PAYMENT_HABITS = ((0.3, -10, -3), (0.75, -2, 0), (0.93, 1, 30), (1.0, 31, 110))
+# The share of paid invoices that is reopened in each aging band, from not yet due to over 90 days.
+_REOPENED_SHARES = (0.2, 0.15, 0.1, 0.05, 0.01)
 
 
 def repeat_invoices(invoices: DataFrame, new_id: Column, offset_days: Column) -> DataFrame:
@@ -51,71 +49,57 @@ class Planter:
         return F.floor(lowest + self.draw(purpose, row_id) * (highest - lowest + 1)).cast("int")
 
     def price_variances(self, orders: DataFrame, share: float) -> DataFrame:
-        """Add the ``billed`` total: 7 to 28 percent off if ``is_mispriced``, else within 2.5."""
-        mispriced = self.draw("mispriced", "po_id") < share
-        direction = 2 * self.between("direction", "po_id", 0, 1) - 1
-        basis_points = F.when(mispriced, self.between("variance", "po_id", 700, 2800)).otherwise(
-            self.between("variance", "po_id", 0, 250)
-        )
-        billed = F.col("po_amount") * (10_000 + direction * basis_points) / 10_000
-        return orders.withColumns({"is_mispriced": mispriced, "billed": billed.cast(MONEY)})
-
-    def split_invoices(self, billed_orders: DataFrame) -> DataFrame:
-        """Bill each order in one to three invoices, weeks apart, that add up to ``billed``."""
-        part, parts, billed = F.col("part"), F.col("parts"), F.col("billed")
-        even_share = (billed / parts).cast(MONEY)
-        amount = F.when(part < parts, even_share).otherwise(billed - even_share * (parts - 1))
-        days_after_order = self.between("lead time", "po_id", 0, 20) + 14 * part
+        """Set the value of orders with ``is_mispriced`` 7 to 28 percent off their ``billed`` total.
+
+        The new value must be positive, and near enough to the old one to be convertible as well.
+        """
+        billed, direction = F.col("billed"), 2 * self.between("direction", "po_id", 0, 1) - 1
+        gap = F.ceil(billed * self.between("variance", "po_id", 700, 2800) / 10_000, 2)
+        value = (billed + direction * gap).try_cast(MONEY)
+        has_room = (F.col("po_amount_usd") * 3).try_cast(MONEY).isNotNull()
+        is_fit = (billed > 0) & (value > 0) & (value <= F.col("po_amount") * 2) & has_room
+        mispriced = self._picked("mispriced", "po_id", share, is_fit)
+        return _changed(orders, "is_mispriced", mispriced, po_amount=value)
+
+    def split_invoices(self, invoices: DataFrame, share: float) -> DataFrame:
+        """Replace some invoices by two or three that add up to them; the first keeps the id."""
+        part, parts, amount = F.col("part"), F.col("parts"), F.col("amount")
+        is_split = self.draw("split", "invoice_id") < share
+        count = F.when(is_split, self.between("parts", "invoice_id", 2, 3)).otherwise(1)
+        even_share = (amount / parts).cast(MONEY)
+        own_share = F.when(part < parts, even_share).otherwise(amount - even_share * (parts - 1))
+        own_id = F.concat_ws("-S", "invoice_id", F.when(part > 1, part))
         return (
-            billed_orders.withColumn("parts", self.between("parts", "po_id", 1, 3))
+            invoices.withColumn("parts", count)
             .withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
-            .withColumns(
-                {
-                    "invoice_id": F.concat_ws("-", "po_id", part),
-                    "amount": amount.cast(MONEY),
-                    "invoice_date": F.date_add("po_date", days_after_order),
-                    "due_date": F.date_add("po_date", days_after_order + 30),
-                }
-            )
+            .withColumns({"invoice_id": own_id, "amount": own_share.cast(MONEY)})
             .drop("part", "parts")
         )
 
-    def non_po_spend(self, orders: DataFrame, share: float) -> DataFrame:
-        """Mark purchases that were made without raising their order as ``is_off_order``."""
-        return orders.withColumn("is_off_order", self.draw("off order", "po_id") < share)
+    def non_po_spend(self, invoices: DataFrame, share: float) -> DataFrame:
+        """Take the order off some invoices, which get ``is_off_order``."""
+        off_order = self._picked("off order", "invoice_id", share, F.isnotnull("po_id"))
+        return _changed(invoices, "is_off_order", off_order, po_id=F.lit(None))
 
-    def near_duplicates(self, invoices: DataFrame, share: float) -> DataFrame:
-        """Copies of some invoices, near enough that the duplicate control must see them."""
-        return repeat_invoices(
-            invoices.where(self.draw("repeated", "invoice_id") < share),
-            F.concat("invoice_id", F.lit("-R")),
-            self.between("offset", "invoice_id", 1, DUPLICATE_WINDOW_DAYS),
-        )
+    def near_duplicates(self, invoices: DataFrame, share: float, as_of: date) -> DataFrame:
+        """Copies of some invoices, dated by ``as_of`` and near enough for the control to see."""
+        offset = self.between("offset", "invoice_id", 1, DUPLICATE_WINDOW_DAYS)
+        issued, due = (F.date_add(day, offset) for day in ("invoice_date", "due_date"))
+        copied = self._picked("copied", "invoice_id", share, (issued <= as_of) & (due <= OPEN_END))
+        return repeat_invoices(invoices.where(copied), F.concat("invoice_id", F.lit("-R")), offset)
 
     def unpaid_by_band(self, invoices: DataFrame, as_of: date) -> DataFrame:
-        """Add a ``status`` that leaves some invoices unpaid in every aging band."""
-        share = F.element_at(F.lit(list(_UNPAID_SHARES)), aging_rank(days_overdue(as_of)))
-        unpaid = self.draw("unpaid", "invoice_id") < share
-        return invoices.withColumn("status", F.when(unpaid, "Unpaid").otherwise("Paid"))
-
-    def payments(self, invoices: DataFrame) -> DataFrame:
-        """One payment per paid invoice: early, on time, late or very late by ``days_after_due``."""
-        habit = self.draw("habit", "invoice_id")
-        days_after_due = F.coalesce(
-            *[
-                F.when(habit < share, self.between("delay", "invoice_id", fewest, most))
-                for share, fewest, most in _PAYMENT_HABITS
-            ]
-        )
-        return invoices.where("status = 'Paid'").select(
-            F.concat(F.lit("P-"), "invoice_id").alias("payment_id"),
-            "invoice_id",
-            F.date_add("due_date", days_after_due).alias("payment_date"),
-            F.col("amount").alias("amount_paid"),
-            "currency",
-            F.lit("ACH").alias("payment_method"),
-            days_after_due.alias("days_after_due"),
-        )
+        """Mark some paid invoices of every aging band as unpaid; they get ``is_reopened``."""
+        share = F.element_at(F.lit(list(_REOPENED_SHARES)), aging_rank(days_overdue(as_of)))
+        reopened = self._picked("unpaid", "invoice_id", share, F.col("status") == "Paid")
+        return _changed(invoices, "is_reopened", reopened, status=F.lit("Unpaid"))
+
+    def late_payments(self, payments: DataFrame, share: float, as_of: date) -> DataFrame:
+        """Move some payments past their ``due_date``, but not past ``as_of``: ``is_delayed``."""
+        day = F.date_add("due_date", self.between("delay", "payment_id", 1, 110))
+        is_fit = (F.col("payment_date") <= F.col("due_date")) & (day <= as_of)
+        delayed = self._picked("late", "payment_id", share, is_fit)
+        return _changed(payments, "is_delayed", delayed, payment_date=day)
 
     def blanks(self, rows: DataFrame, row_id: str, column: str, share: float) -> DataFrame:
         """Empty some values of a column."""
@@ -123,22 +107,32 @@ class Planter:
         return rows.withColumn(column, F.when(is_kept, F.col(column)))
 
     def vendor_changes(self, vendors: DataFrame, share: float, as_of: date) -> DataFrame:
-        """The vendors as extracted later; those with ``is_changed`` have agreed other terms."""
-        changed = self.draw("changed", "vendor_id") < share
-        others = F.array_except(F.lit(list(TERM_DAYS)), F.array("payment_terms"))
-        terms = F.get(others, self.between("terms", "vendor_id", 0, len(TERM_DAYS) - 2))
+        """The vendors as extracted later; with ``is_changed``, their terms or category differ."""
+
+        def another(column: str, allowed: Sequence[str], applies: Column) -> Column:
+            others = F.array_except(F.lit(list(allowed)), F.array(column))
+            drawn = F.get(others, self.between(column, "vendor_id", 0, len(allowed) - 2))
+            return F.when(applies, drawn).otherwise(F.col(column))
+
+        of_terms = self.draw("kind of change", "vendor_id") < 0.5
         day = F.greatest(
             F.date_sub(F.lit(as_of), self.between("changed on", "vendor_id", 30, 500)),
             F.date_add("creation_date", 1),
         )
-        return vendors.withColumns(
-            {
-                "is_changed": changed,
-                "payment_terms": F.when(changed, terms).otherwise(F.col("payment_terms")),
-                "last_update_date": F.when(changed, day).otherwise(F.col("last_update_date")),
-            }
+        return _changed(
+            vendors,
+            "is_changed",
+            self._picked("changed", "vendor_id", share, F.col("creation_date") < as_of),
+            payment_terms=another("payment_terms", list(TERM_DAYS), of_terms),
+            category=another("category", VOCABULARIES["category"], ~of_terms),
+            last_update_date=day,
         )
 
+    def new_vendors(self, vendors: DataFrame, share: float) -> DataFrame:
+        """Mark some dated vendors, which are to appear in the later extract only, as ``is_new``."""
+        is_dated = F.isnotnull("creation_date")
+        return vendors.withColumn("is_new", self._picked("new", "vendor_id", share, is_dated))
+
     def date_formats(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Write all dates as text: one format per row, and in three rows of ten not the ISO one."""
         style = self.draw("date format", row_id)
@@ -175,3 +169,12 @@ class Planter:
         """Repeat some rows exactly, as an extract that ran twice would."""
         copies = F.array_repeat(F.lit(0), self.is_loaded_twice(row_id, share).cast("int") + 1)
         return rows.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+    def _picked(self, purpose: str, row_id: str, share: float | Column, is_fit: Column) -> Column:
+        return F.coalesce(is_fit & (self.draw(purpose, row_id) < share), F.lit(False))
+
+
+def _changed(rows: DataFrame, mark: str, picked: Column, **values: Column) -> DataFrame:
+    """Give the picked rows new values, and record which they are in the column ``mark``."""
+    changes = {name: F.when(picked, value).otherwise(F.col(name)) for name, value in values.items()}
+    return rows.withColumn(mark, picked).withColumns(changes)

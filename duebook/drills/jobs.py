@@ -21,7 +21,7 @@ def rehearsal_delivery(
 ) -> DataFrame:
     """Write a CSV delivery with planted defects under ``staging``, and return what was planted.
 
-    The delivery is as large as the real order book and can be fed to a refresh like any other.
+    The delivery holds every clean document and vendor, and can be fed to a refresh like any other.
     The totals that such a refresh must reproduce are stored as ``audit/planted_totals``.
     """
     warehouse = Warehouse(spark, warehouse_dir)

@@ -1,4 +1,4 @@
-"""A whole delivery of extracts with known defects, grown from real vendors, accounts and orders."""
+"""A whole delivery of extracts: all the clean rows of the books, with known defects planted."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,7 +12,6 @@ from duebook.drills.defects import Planter
 from duebook.functions.aging import is_overdue, is_unpaid
 from duebook.functions.money import total
 from duebook.layers.books import Books
-from duebook.layers.dimensions import account_dimension
 from duebook.layers.facts import settlements
 from duebook.operators.joins import lookup
 from duebook.operators.sets import stack
@@ -20,15 +19,13 @@ from duebook.policy import UNKNOWN, VOCABULARIES
 from duebook.sources.tables import EXTRACT_COLUMNS
 from duebook.sources.workspace import materialize
 
-# Other orders stay unbilled: whole cents could not carry their variance, or it could overflow.
-_BILLABLE_AMOUNTS = (1, 10**11)
-
 
 @dataclass(frozen=True)
 class DefectShares:
     """The chance of each kind of defect, per row that can have it."""
 
-    unbilled_orders: float = 0.12
+    split_invoices: float = 0.05
+    late_payments: float = 0.05
     mispriced_orders: float = 0.05
     non_po_purchases: float = 0.03
     near_duplicates: float = 0.02
@@ -62,51 +59,44 @@ def control_totals(invoices: DataFrame, payments: DataFrame, as_of: date) -> Dat
     return billed.join(paid, "currency", "left")
 
 
-def findings_in(
-    rows: DataFrame, record_id: str, conditions: Mapping[str, Column], other_id: str | None = None
-) -> DataFrame:
-    """A row of ``finding``, ``record_id`` and ``other_id`` for each condition that a row meets."""
+def findings_in(rows: DataFrame, record_id: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """A row of ``finding`` and ``record_id`` for each condition that a row meets."""
     met = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
-    return rows.select(
-        F.explode(met).alias("finding"),
-        F.col(record_id).alias("record_id"),
-        (F.lit(None) if other_id is None else F.col(other_id)).cast("string").alias("other_id"),
-    )
+    return rows.select(F.explode(met).alias("finding"), F.col(record_id).alias("record_id"))
 
 
 def make_rehearsal(
     books: Books, as_of: date, seed: int = 0, shares: DefectShares = DefectShares()
 ) -> Rehearsal:
-    """Invent the invoices and payments of the books' orders, and a later state of their vendors."""
+    """Plant defects in the books' invoices, payments, orders and vendors, losing no row."""
     planter = Planter(seed)
-    orders = planter.non_po_spend(books.orders, shares.non_po_purchases)
-    invoices = materialize(_invoices(planter, orders, books.accounts, as_of, shares))
-    payments = planter.payments(invoices)
-    earlier_vendors = materialize(_vendors(planter, books["raw_vendors"], as_of, shares))
+    invoices = materialize(_invoices(planter, books.invoices, as_of, shares))
+    billed = invoices.groupBy("po_id").agg(total("amount").alias("billed"))
+    orders = planter.price_variances(lookup(books.orders, billed, "po_id"), shares.mispriced_orders)
+    settled = settlements(books.payments, invoices, how="left")
+    payments = planter.late_payments(settled, shares.late_payments, as_of)
+    orders, payments = materialize(orders), materialize(payments)
+    earlier_vendors = materialize(_vendors(planter, books["raw_vendors"], shares))
     later_vendors = planter.vendor_changes(earlier_vendors, shares.changed_vendors, as_of)
 
     tables = {
         "raw_gl_accounts": books.accounts,
         "raw_vendors": earlier_vendors.where("NOT is_new"),
         "raw_vendors_update": later_vendors,
-        "raw_purchase_orders": orders.where("NOT is_off_order"),
+        "raw_purchase_orders": orders,
         "raw_invoices": planter.double_loads(invoices, "invoice_id", shares.double_loads),
         "raw_payments": planter.double_loads(payments, "payment_id", shares.double_loads),
     }
-    is_copy, is_new = F.isnotnull("original_id"), F.col("is_new")
+    is_new = F.col("is_new")
     truth = [
-        findings_in(invoices, "original_id", {"NEAR_DUPLICATE": is_copy}, "invoice_id"),
-        findings_in(
-            invoices.where("po_id IS NOT NULL"),
-            "po_id",
-            {"MATCH_EXCEPTION": F.col("is_mispriced") | is_copy},
-        ).distinct(),
+        findings_in(orders, "po_id", {"MATCH_EXCEPTION": F.col("is_mispriced")}),
         findings_in(
             invoices,
             "invoice_id",
             {
                 "NON_PO_SPEND": F.col("is_off_order"),
-                "UNPAID": is_unpaid(),
+                "NEAR_DUPLICATE": F.isnotnull("original_id"),
+                "UNPAID": F.col("is_reopened"),
                 "INVOICE_LOADED_TWICE": planter.is_loaded_twice("invoice_id", shares.double_loads),
             },
         ),
@@ -114,7 +104,7 @@ def make_rehearsal(
             payments,
             "payment_id",
             {
-                "LATE_PAYMENT": F.col("days_after_due") > 0,
+                "LATE_PAYMENT": F.col("is_delayed"),
                 "PAYMENT_LOADED_TWICE": planter.is_loaded_twice("payment_id", shares.double_loads),
             },
         ),
@@ -133,41 +123,26 @@ def make_rehearsal(
     return Rehearsal(extracts, stack(truth), control_totals(invoices, payments, as_of))
 
 
-def _vendors(planter: Planter, vendors: DataFrame, as_of: date, shares: DefectShares) -> DataFrame:
+def _vendors(planter: Planter, vendors: DataFrame, shares: DefectShares) -> DataFrame:
     optional = ["payment_terms", "region"]
-    dated = vendors.where(F.col("creation_date") <= as_of).replace(UNKNOWN, None, optional)
+    vendors = vendors.replace(UNKNOWN, None, optional)
     for column in optional:
-        dated = planter.blanks(dated, "vendor_id", column, shares.blank_vendor_values)
-    return dated.withColumn("is_new", planter.draw("new", "vendor_id") < shares.new_vendors)
+        vendors = planter.blanks(vendors, "vendor_id", column, shares.blank_vendor_values)
+    return planter.new_vendors(vendors, shares.new_vendors)
 
 
 def _invoices(
-    planter: Planter, orders: DataFrame, accounts: DataFrame, as_of: date, shares: DefectShares
+    planter: Planter, invoices: DataFrame, as_of: date, shares: DefectShares
 ) -> DataFrame:
-    billable = orders.where(
-        F.col("po_amount").between(*_BILLABLE_AMOUNTS)
-        & (F.col("po_date") <= as_of)
-        & (planter.draw("unbilled", "po_id") >= shares.unbilled_orders)
-    )
-    originals = planter.split_invoices(planter.price_variances(billable, shares.mispriced_orders))
-    # A copy could cancel out an under-billing, so mispriced orders get none.
-    copies = planter.near_duplicates(originals.where("NOT is_mispriced"), shares.near_duplicates)
-    keyed_accounts = account_dimension(accounts).select("account_key", "account_id")
-    account_key = planter.between("account", "vendor_id", 1, keyed_accounts.count()).cast("bigint")
-    invoices = stack([originals, copies]).withColumn("account_key", account_key)
-    coded = lookup(invoices, keyed_accounts, "account_key")
-    return planter.unpaid_by_band(coded, as_of).withColumns(
-        {
-            "gl_account_id": F.coalesce("account_id", F.lit(UNKNOWN)),
-            "po_id": F.when(~F.col("is_off_order"), F.col("po_id")),
-        }
-    )
+    invoices = planter.split_invoices(invoices, shares.split_invoices)
+    invoices = stack([invoices, planter.near_duplicates(invoices, shares.near_duplicates, as_of)])
+    return planter.unpaid_by_band(planter.non_po_spend(invoices, shares.non_po_purchases), as_of)
 
 
 def _as_delivered(planter: Planter, name: str, rows: DataFrame) -> DataFrame:
-    """The extract's columns as text, with mixed date formats and untidy labels."""
+    """The extract's columns as text, with mixed date formats and untidy labels and names."""
     columns = EXTRACT_COLUMNS[name]
     row_id = columns[0]
-    labels = sorted({*VOCABULARIES, "currency", "payment_terms"}.intersection(columns))
+    labels = sorted({*VOCABULARIES, "currency", "payment_terms", "vendor_name"} & set(columns))
     noisy = planter.text_noise(planter.date_formats(rows.select(*columns), row_id), row_id, labels)
     return noisy.select(*[F.col(column).cast("string") for column in columns])

@@ -10,20 +10,23 @@ from duebook.drills.rehearsal import findings_in
 from duebook.functions.aging import is_unpaid
 from duebook.layers import dimensions
 from duebook.layers.books import Books
+from duebook.layers.bronze import business_columns
 from duebook.layers.facts import settlements
 from duebook.operators.sets import stack, tally_rows
-from duebook.reports.duplicates import suspected_pairs
+from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS
 from duebook.reports.matching import exception_orders
 
 
 def detected_findings(extracts: Mapping[str, DataFrame], fx_rates: DataFrame) -> DataFrame:
     """Everything that the library finds in raw extracts, in the shape of a rehearsal's truth."""
+    extracts = {name: business_columns(rows) for name, rows in extracts.items()}
     books = Books.from_extracts(extracts, fx_rates).materialized("raw_invoices")
     invoices, later_vendors = books.invoices, books["raw_vendors_update"]
     first_versions = dimensions.initial_vendor_versions(books["raw_vendors"])
     changes = dimensions.vendor_changes(first_versions, later_vendors).where("will_apply")
     repeats = raw.repeated_ids({name: extracts[name] for name in ("raw_invoices", "raw_payments")})
-    pairs, settled = suspected_pairs(invoices), settlements(books.payments, invoices)
+    compared = DUPLICATE_RULE.with_lower_partner_flag(invoices.select(*RULE_COLUMNS))
+    settled = settlements(books.payments, invoices)
     exceptions = exception_orders(books.orders, invoices)
 
     always, table, change = F.lit(True), F.col("table_name"), F.col("change_type")
@@ -38,7 +41,7 @@ def detected_findings(extracts: Mapping[str, DataFrame], fx_rates: DataFrame) ->
     }
     return stack(
         [
-            findings_in(pairs, "invoice_1", {"NEAR_DUPLICATE": always}, "invoice_2"),
+            findings_in(compared, "invoice_id", {"NEAR_DUPLICATE": F.col("has_lower_partner")}),
             findings_in(exceptions, "po_id", {"MATCH_EXCEPTION": always}),
             findings_in(invoices, "invoice_id", {"NON_PO_SPEND": F.isnull("po_id")}),
             findings_in(invoices, "invoice_id", {"UNPAID": is_unpaid()}),
@@ -53,7 +56,7 @@ def detected_findings(extracts: Mapping[str, DataFrame], fx_rates: DataFrame) ->
 def score(detected: DataFrame, truth: DataFrame) -> DataFrame:
     """Per finding: how many were planted, recovered by identity, missed, and found unplanted.
 
-    Only near-duplicates may rightly be unplanted: two bills of one vendor can agree by chance.
+    Unplanted findings were in the books before, or follow from a defect of another kind.
     """
     found, planted = F.col("actual_copies") > 0, F.col("expected_copies") > 0
     return (
