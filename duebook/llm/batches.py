@@ -5,11 +5,21 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts of this size give working arrays that still fit a processor's cache.
 _SLICE_BYTES = 512 << 10
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    By default a batch may take 64 MB, and both sides hold it several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * _SLICE_BYTES)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -38,6 +48,7 @@ def text_function(function: Callable[..., pa.Array], result_type: str) -> Callab
         slices = text_slices(columns[0])
         return pa.concat_arrays([function(*(each[rows] for each in columns)) for rows in slices])
 
+    bound_batches(SparkSession.active())
     by_slices.__name__ = function.__name__
     return F.arrow_udf(by_slices, result_type)
 

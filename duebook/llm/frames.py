@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.llm.batches import bound_batches
 from duebook.operators.joins import lookup
 from duebook.sources.workspace import materialize, new_folder
 
@@ -97,6 +98,7 @@ def merged_arrays(
             yield part_row(name, number, total)
 
     spark = rows.sparkSession
+    bound_batches(spark)
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = (
         rows.coalesce(max(shuffle_partitions, spark.sparkContext.defaultParallelism))

@@ -18,6 +18,7 @@ from duebook.llm.batches import as_lists, as_matrix, text_function
 from duebook.llm.frames import merged_arrays
 from duebook.llm.words import Words, is_letter
 from duebook.operators.joins import lookup
+from duebook.sources.workspace import materialize
 
 STATISTICS = (
     "words",
@@ -159,6 +160,7 @@ def fit_quality(
 
     marks = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
     examples = lookup(measured.select("doc_id", "statistics"), marks.distinct(), "doc_id", "inner")
-    found = merged_arrays(examples.drop("doc_id"), gather, dtype=np.float64)
+    # Without the checkpoint, a task that also measures the texts would need two Python workers.
+    found = merged_arrays(materialize(examples.drop("doc_id")), gather, dtype=np.float64)
     moments = found.get("moments", np.zeros(2 * side * side)).reshape(2, side, side)
     return QualityModel.from_moments(moments, pooling, shrinkage)

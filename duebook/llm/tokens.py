@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duebook.llm.batches import as_strings, offsets_of, sliced_batches
+from duebook.llm.batches import as_strings, bound_batches, offsets_of, sliced_batches
 
 TOKEN_TYPE = np.dtype("<u4")
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -162,5 +162,8 @@ def token_pieces(
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for encoded in Encoder(shared.value).encode(sliced_batches(batches)):
             yield _cut(encoded, capacity, end_token)
+        # The worker outlives the task, and Arrow would keep the word tables' memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenise, PIECES_SCHEMA)
