@@ -1,5 +1,7 @@
 """The one CSV dialect of extracts and exports: UTF-8, a header, commas and doubled quotes."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -57,12 +59,10 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema)
     text, line = F.col("text"), F.col("line")
-    cells = F.when(~text.contains('"'), F.split(text, ",")).when(
-        is_record(text, len(fields)), record_fields(text)
-    )
+    cells = F.when(text.contains('"'), record_fields(text)).otherwise(F.split(text, ","))
     values = [field_value(F.get("cells", place)) for place in range(len(fields))]
-    is_header = F.array(*map(F.lower, values)) == F.lit(fields.names)
-    is_sound = (F.size("cells") == len(fields)) & ((line > 1) | is_header)
+    # The test reads the text alone: a filter on the values would cut the line anew for each one.
+    is_sound = F.when(line > 1, is_record(text, len(fields))).otherwise(_is_header(text, fields))
     refuse = F.raise_error(F.format_string("line %d of %s is malformed", line, "file"))
 
     def typed(value: Column, field: StructField) -> Column:
@@ -83,6 +83,12 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def _is_header(line: Column, fields: StructType) -> Column:
+    """Whether a line names exactly these fields, in any case and with or without quotes."""
+    names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, fields.names))
+    return F.lower(line).rlike(rf"^{names}\z")
+
+
 def _records(scan: DataFrame) -> DataFrame:
     """The ``file``, first ``line`` and ``text`` of each record in a scan of lines.
 
