@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.llm.frames import settled, stored
 from duebook.operators.joins import lookup
-from duebook.sources.workspace import materialize
+from duebook.operators.running import running_totals
 
 # A turn is TURN_START, the role, a line break, the text and TURN_END.
 TURN_START = "<|im_start|>"
@@ -31,35 +32,45 @@ def chained(turns: DataFrame) -> DataFrame:
 
     Every row is a message, also a repeated one. Null turns come last, and rows of one turn are
     ordered by role and by the MD5 of their text, nulls as empty. Other columns are left out.
+
+    The order is cut into range slices, so a long conversation spans many tasks. No text is
+    shuffled: a message's text and its parent come in separate rows. Message ids are arbitrary.
     """
-    turn, role, text = F.col("turn"), _or_empty("role"), _or_empty("text")
-    order = Window.partitionBy("conv_id").orderBy(turn.asc_nulls_last(), role, F.md5(text))
-    return turns.withColumn("message_id", F.row_number().over(order)).select(
-        "conv_id",
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
+    said = [_or_empty(name).alias(name) for name in ("role", "text")]
+    number = F.monotonically_increasing_id().alias("message_id")
+    texts = stored(turns.select("conv_id", number, "turn", *said))
+    placed = running_totals(
+        texts.withColumn("text", F.unhex(F.md5("text"))),
+        [F.col("turn").asc_nulls_last(), "role", "text", "message_id"],
+        {"place": F.lit(1)},
+        ["conv_id"],
+    )
+    placed = settled(placed.select(F.struct("conv_id").alias("tree"), "place", "message_id"))
+    before = placed.selectExpr("tree", "place + 1 AS place", "message_id AS parent_id")
+    replies = placed.join(before, ["tree", "place"]).selectExpr(
+        "tree.conv_id", "message_id", "parent_id", "CAST(NULL AS double) AS score"
     )
+    return texts.drop("turn").unionByName(replies, allowMissingColumns=True)
 
 
-def conversations(messages: DataFrame, *, branches: int = 1) -> DataFrame:
+def conversations(messages: DataFrame, *, branches: int = 1, part_turns: int = 1024) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of each tree, each formatted as one conversation.
 
     Returns conv_id, ``branch`` (the path's rank, from 1), ``leaf_id``, ``score``, ``n_turns``,
-    ``text`` and ``loss_spans``. The spans give start (from 0) and length, in code points, of every
-    assistant text within ``text``. ``read_turns`` and ``unescape`` undo the formatting.
+    ``part``, ``text`` and ``loss_spans``. The spans give start (from 0) and length, in code points,
+    of every assistant text within ``text``. ``read_turns`` and ``unescape`` undo the formatting.
+
+    A path of up to ``part_turns`` turns is one row, part 0. A longer one continues in further
+    parts, whose texts end to end are the conversation, so no task holds a whole tree or path.
 
     A path's score is the mean of its messages' scores, without null and NaN ones. Paths with no
     score rank last, and ties go to the longer path, then to the smaller leaf. A message whose
     parent is null or absent is a root. One without an id, or whose ancestors form a cycle, is on no
     path. Rows that share an id are one message, with their smallest parent, highest score and first
-    role and text. A null role or text is empty, a null conv_id names a tree like any other, and
-    other columns are ignored.
-
-    A tree may be of any size, but a chosen path becomes one string, which cannot pass 2 GB.
+    role and text among those that have either. A null role or text is empty, a null conv_id names
+    a tree like any other, and other columns are ignored.
     """
+    said = F.struct(_or_empty("role").alias("role"), _or_empty("text").alias("text"))
     # As a struct, a null conv_id matches itself in joins.
     keyed = messages.where("message_id IS NOT NULL").select(
         F.struct("conv_id").alias("tree"),
@@ -67,12 +78,13 @@ def conversations(messages: DataFrame, *, branches: int = 1) -> DataFrame:
         "parent_id",
         # Decimal sums are exact, so equal paths tie whichever way their rows are added up.
         F.col("score").try_cast("decimal(24,9)").alias("score"),
-        F.struct(_or_empty("role").alias("role"), _or_empty("text").alias("text")).alias("said"),
+        F.when(F.isnotnull("role") | F.isnotnull("text"), said).alias("said"),
     )
     by_message = keyed.groupBy("tree", "node")
     nodes = by_message.agg(F.min("parent_id").alias("parent"), F.max("score").alias("score"))
-    chosen = _best_paths(materialize(nodes), branches)
-    return _formatted(chosen.join(by_message.agg(F.min("said").alias("said")), ["tree", "node"]))
+    chosen = settled(_best_paths(settled(nodes), branches))
+    turns = chosen.join(by_message.agg(F.min("said").alias("said")), ["tree", "node"])
+    return _formatted(turns, part_turns)
 
 
 def read_turns(text: str) -> Iterator[tuple[str, str]]:
@@ -101,24 +113,31 @@ def _paths(nodes: DataFrame) -> DataFrame:
     at = ["tree", "node"]
     jumps = nodes.where("parent IS NOT NULL").selectExpr(*at, "parent AS ancestor")
     leaves = lookup(nodes, jumps.selectExpr("tree", "ancestor AS node").distinct(), at, "anti")
-    paths = leaves.selectExpr("tree", "node AS leaf", "node", "0L AS height")
+    paths = growing = leaves.selectExpr("tree", "node AS leaf", "node", "0L AS height")
 
     # ``jumps`` leads from a node to its ancestor ``stride`` steps up. In a tree, doubling the
-    # stride always leaves fewer of them; those that remain for good run in circles.
+    # stride always leaves fewer of them; those that remain for good run in circles. Only paths
+    # that are still ``growing`` are joined again, so a deep tree costs the shallow ones nothing.
     stride, count, before = 1, jumps.count(), None
     while count not in (0, before):
-        higher = lookup(paths, jumps, at, "inner").selectExpr(
-            "tree", "leaf", "ancestor AS node", f"height + {stride} AS height"
+        higher = F.struct(F.col("ancestor").alias("node"), F.expr(f"height + {stride} AS height"))
+        growing = settled(
+            lookup(_by_leaf(growing, jumps, "semi"), jumps, at)
+            .select("tree", "leaf", F.inline(F.array(F.struct("node", "height"), higher)))
+            .where("node IS NOT NULL")
         )
-        paths = materialize(paths.union(higher).repartition("tree", "leaf", "height"))
+        paths = paths.union(growing.where(F.col("height") >= stride))
         halfway = jumps.selectExpr("tree", "node AS origin", "ancestor AS node")
-        jumps = materialize(
+        jumps = settled(
             lookup(halfway, jumps, at, "inner").selectExpr("tree", "origin AS node", "ancestor")
         )
         stride, count, before = 2 * stride, jumps.count(), count
-    if count:
-        return lookup(paths, jumps.selectExpr("tree", "node AS leaf"), ["tree", "leaf"], "anti")
-    return paths
+    return _by_leaf(paths, jumps, "anti") if count else paths
+
+
+def _by_leaf(paths: DataFrame, jumps: DataFrame, how: str) -> DataFrame:
+    """The paths whose leaf has a jump left ("semi"), or has none ("anti")."""
+    return lookup(paths, jumps.selectExpr("tree", "node AS leaf"), ["tree", "leaf"], how)
 
 
 def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
@@ -134,13 +153,14 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     return lookup(paths, best, ["tree", "leaf"], "inner")
 
 
-def _formatted(turns: DataFrame) -> DataFrame:
-    role, text = F.col("said.role"), F.col("said.text")
+def _formatted(turns: DataFrame, part_turns: int) -> DataFrame:
+    role, text = _or_empty("said.role"), _or_empty("said.text")
     header = F.concat(F.lit(TURN_START), _escaped(role, _ROLE_ESCAPES), F.lit("\n"))
-    so_far = Window.partitionBy("tree", "branch").orderBy(F.desc("height"))
+    so_far = Window.partitionBy("tree", "branch", "part").orderBy(F.desc("height"))
     placed = (
         turns.withColumn("turn", F.concat(header, _escaped(text, _TEXT_ESCAPES), F.lit(TURN_END)))
         .withColumns({"header_size": F.length(header), "trained": role == "assistant"})
+        .withColumn("part", F.expr(f"(n_turns - 1 - height) DIV {part_turns}"))
         .withColumn("size", F.length("turn").cast("long"))
         .withColumn("start", F.sum("size").over(so_far) - F.col("size"))
     )
@@ -150,7 +170,7 @@ def _formatted(turns: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("start", "turn")))
     return (
-        placed.groupBy("tree", "branch", "leaf", "score", "n_turns")
+        placed.groupBy("tree", "branch", "leaf", "score", "n_turns", "part")
         .agg(
             F.array_join(in_order["turn"], "").alias("text"),
             F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
@@ -161,6 +181,7 @@ def _formatted(turns: DataFrame) -> DataFrame:
             "leaf AS leaf_id",
             "CAST(score AS double) AS score",
             "n_turns",
+            "part",
             "text",
             "loss_spans",
         )

@@ -90,5 +90,19 @@ def test_rows_by_turn_become_one_conversation_each(spark):
     assert found[None].text == f"{TURN_START}\n{TURN_END}"
 
 
+def test_a_long_conversation_continues_in_parts_and_loses_no_turn(spark):
+    said = [(("user", "assistant")[turn % 2], f"<|{turn}") for turn in range(70)]
+    rows = [(1, turn, *each) for turn, each in enumerate(said)] + [(2, 0, "user", "short")]
+    random.Random(2).shuffle(rows)
+    with settings(spark, MANY_TASKS):
+        found = conversations(chained(table(spark, rows, TURNS)), part_turns=32)
+        *parts, short = found.orderBy("conv_id", "part").collect()
+    assert [(row.part, row.n_turns) for row in parts] == [(0, 70), (1, 70), (2, 70)]
+    assert list(read_turns("".join(row.text for row in parts))) == said
+    trained = [row.text[at : at + length] for row in parts for at, length in row.loss_spans]
+    assert list(map(unescape, trained)) == [text for _, text in said[1::2]]
+    assert_reads_back(short, [("user", "short")])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversations(chained(table(spark, [], TURNS))).collect() == []
