@@ -44,16 +44,20 @@ class Books:
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Books":
-        """Read a warehouse's stored star, or else clean a folder of raw tables on the fly."""
+    def open(cls, spark: SparkSession, data_dir: str, narrow: bool = False) -> "Books":
+        """Read a warehouse's stored star, or else clean a folder of raw tables on the fly.
+
+        A report that passes once over a few columns of the documents asks for ``narrow`` cleaning.
+        """
         warehouse = Warehouse(spark, data_dir)
         if warehouse.table("gold", "fact_invoice").exists():
             return cls.from_star(warehouse)
 
         def clean(name: str) -> DataFrame:
-            rules = silver.RULES[name]
-            fx_rates = read_table(spark, data_dir, "fx_rates") if rules.amount else None
-            return silver.clean(read_table(spark, data_dir, name), rules, fx_rates)
+            rows, rules = read_table(spark, data_dir, name), silver.RULES[name]
+            if name not in OWN_DATES:
+                return silver.clean(rows, rules)
+            return silver.clean(rows, rules, read_table(spark, data_dir, "fx_rates"), narrow=narrow)
 
         return cls._deriving_versions(clean)
 

@@ -24,7 +24,8 @@ from duebook.functions.text import (
     or_unknown,
     to_label,
 )
-from duebook.operators.joins import lookup
+from duebook.operators.joins import allows_broadcasts, lookup
+from duebook.operators.repeats import split_by_repetition
 from duebook.sources.tables import EXTRACT_COLUMNS
 
 EXACT_REPEAT = "EXACT_REPEAT"
@@ -69,17 +70,25 @@ class Rules:
     def raw_columns(self) -> list[str]:
         return [f"raw_{column}" for column in self.columns]
 
+    @property
+    def parsed_columns(self) -> list[str]:
+        amounts = filter(None, [self.amount, self.usd_column])
+        return [*self.required_dates, *amounts]
+
 
 def assess(rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = None) -> DataFrame:
     """Parse what decides validity and add ``reject_reason``, which is null for a valid row.
 
-    Delivered values move to ``raw_<column>``. No row is dropped, and streams are accepted.
+    Delivered values move to ``raw_<column>``. No row is dropped or doubled: a currency that is
+    listed twice converts at its lower rate. Streams are accepted.
     """
     carried = [column for column in rows.columns if column not in rules.columns]
     parsed = rows.select(*carried, *_parsed_columns(rules))
     if rules.amount is None:
         return parsed.withColumn("reject_reason", _reject_reason(rules))
-    rates = fx_rates.selectExpr("currency_code AS currency", "rate_to_usd")
+    rates = fx_rates.groupBy(F.col("currency_code").alias("currency")).agg(
+        F.min("rate_to_usd").alias("rate_to_usd")
+    )
     return (
         lookup(parsed, rates, "currency")
         .withColumn(rules.usd_column, to_usd(rules.amount, "rate_to_usd"))
@@ -107,10 +116,26 @@ def conform(valid: DataFrame, rules: Rules, keep: Sequence[str] = ()) -> DataFra
 
 
 def clean(
-    rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = None, per: Sequence[str] = ()
+    rows: DataFrame,
+    rules: Rules,
+    fx_rates: DataFrame | None = None,
+    per: Sequence[str] = (),
+    narrow: bool = False,
 ) -> DataFrame:
-    """The Silver rows of an extract: one per id, or per id and value of the columns in ``per``."""
-    return conform(standing_rows(assess(rows, rules, fx_rates), rules, per), rules, per)
+    """The Silver rows of an extract: one per id, or per id and value of the columns in ``per``.
+
+    By default every row is parsed and shuffled once, however often a query uses the table. For a
+    ``narrow`` use, one pass over a few columns or rows, only the rows of repeated ids are sorted
+    and shuffled; the others come straight from the scan, where the caller's filters reach them.
+    That takes a broadcast of bounded size, if the session allows one. The result is the same.
+    """
+    if not (narrow and allows_broadcasts(rows.sparkSession)):
+        return conform(standing_rows(assess(rows, rules, fx_rates), rules, per), rules, per)
+    parts = split_by_repetition(rows, [*per, F.trim(rules.id_column)])
+    single, contested = (assess(part, rules, fx_rates) for part in parts)
+    valid = single.select(*per, *rules.raw_columns, _parsed_if_valid(rules))
+    standing = standing_rows(contested, rules, per).drop("is_invalid")
+    return conform(valid.unionByName(standing), rules, per)
 
 
 def valid_rows(
@@ -175,9 +200,15 @@ def _reject_reason(rules: Rules) -> Column:
 
 @built_once
 def _least_row(rules: Rules) -> Column:
-    parsed = [*rules.required_dates, *filter(None, [rules.amount, rules.usd_column])]
     is_invalid = F.isnotnull("reject_reason").alias("is_invalid")
-    return F.min(F.struct(is_invalid, *rules.raw_columns, *parsed)).alias("row")
+    return F.min(F.struct(is_invalid, *rules.raw_columns, *rules.parsed_columns)).alias("row")
+
+
+@built_once
+def _parsed_if_valid(rules: Rules) -> Column:
+    """Yields the id and parsed columns of a valid row only. A filter would parse each row twice."""
+    parsed = F.struct(rules.id_column, *rules.parsed_columns)
+    return F.inline(F.when(F.isnull("reject_reason"), F.array(parsed)))
 
 
 @built_once

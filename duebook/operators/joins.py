@@ -3,7 +3,7 @@
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.sources.workspace import materialize
@@ -42,6 +42,11 @@ def lookup(
     return rows.join(renamed, condition, how).drop(*table_keys)
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """False if the session has turned broadcast joins off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table once, measure it, and mark it for broadcast only if it is small.
 

@@ -14,12 +14,12 @@ from duebook.sources.workspace import materialize
 
 def ap_aging_buckets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Split unpaid invoices into five bands by days past due."""
-    return aging.aging_buckets(Books.open(spark, data_dir).invoices, as_of)
+    return aging.aging_buckets(Books.open(spark, data_dir, narrow=True).invoices, as_of)
 
 
 def unpaid_invoice_detail(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """List the invoices behind the aging bands."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, narrow=True)
     return aging.unpaid_invoices(books.invoices, books.versions, as_of)
 
 
@@ -27,7 +27,7 @@ def top_overdue_invoices(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, count: int = 10
 ) -> DataFrame:
     """Show the invoices that have been overdue longest."""
-    books = Books.open(spark, data_dir)
+    books = Books.open(spark, data_dir, narrow=True)
     return aging.longest_overdue(books.invoices, books.versions, as_of, count)
 
 

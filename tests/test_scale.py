@@ -1,6 +1,7 @@
 """The properties of the plans that matter on a cluster, checked on small data."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.catalog import JOBS
 from duebook.controls.history import version_chains
+from duebook.layers.books import OWN_DATES, Books
 from duebook.operators.joins import broadcast_if_small, lookup
+from duebook.operators.repeats import split_by_repetition
 from duebook.reports import duplicates
 from duebook.reports.duplicates import DUPLICATE_RULE
 from duebook.reports.matching import itemised_orders
@@ -47,6 +50,30 @@ def test_repeated_rows_are_reduced_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"Exchange hashpartitioning\(invoice_id.*\n.*partial_min", plan)
 
 
+def test_a_narrow_report_sorts_only_the_rows_of_repeated_ids(spark, awkward_dir):
+    plan = final_plan(JOBS["ap_aging_buckets"](spark, awkward_dir))
+    unsorted, sorted_input = plan.split("partial_min(struct")
+    assert "LeftAnti" in unsorted and "LeftAnti" not in sorted_input
+    assert "LeftSemi" in sorted_input
+
+
+@pytest.mark.parametrize("words, fewest_single", [(1 << 20, 8990), (1, 0)])
+def test_no_repeated_key_passes_as_single_even_when_the_bitmap_is_full(spark, words, fewest_single):
+    rows = spark.range(10_000).selectExpr("id", "if(id < 1000, nullif(id DIV 2, 0), id) AS key")
+    single, others = (
+        [row.id for row in part.collect()] for part in split_by_repetition(rows, ["key"], words)
+    )
+    assert sorted(single + others) == list(range(10_000))
+    assert set(range(1000)) <= set(others) and len(single) >= fewest_single
+
+
+@pytest.mark.parametrize("name", OWN_DATES)
+def test_narrow_cleaning_gives_the_same_rows(spark, awkward_dir, name):
+    whole, narrow = (Books.open(spark, awkward_dir, narrow)[name] for narrow in (False, True))
+    assert narrow.dtypes == whole.dtypes
+    assert Counter(narrow.collect()) == Counter(whole.collect())
+
+
 def test_a_profile_reads_only_the_columns_it_needs(spark, awkward_dir):
     plan = final_plan(JOBS["profile_raw_variants"](spark, awkward_dir))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
