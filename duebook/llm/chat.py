@@ -3,6 +3,8 @@
 A table of *messages* has conv_id, message_id, parent_id, role, text and score. Self-joins on the
 ids alone enumerate every path from a root to a leaf; each join doubles the reach, so a depth of d
 takes about log2(d) of them. The best paths of each tree then get their texts and are formatted.
+The texts of a small tree are shuffled once, to the task that formats it. Those of a large tree meet
+their places message by message, and are then gathered part by part.
 """
 
 import re
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.llm.frames import settled, stored
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.operators.running import running_totals
 
 # A turn is TURN_START, the role, a line break, the text and TURN_END.
@@ -80,11 +82,23 @@ def conversations(messages: DataFrame, *, branches: int = 1, part_turns: int = 1
         F.col("score").try_cast("decimal(24,9)").alias("score"),
         F.when(F.isnotnull("role") | F.isnotnull("text"), said).alias("said"),
     )
-    by_message = keyed.groupBy("tree", "node")
-    nodes = by_message.agg(F.min("parent_id").alias("parent"), F.max("score").alias("score"))
-    chosen = settled(_best_paths(settled(nodes), branches))
-    turns = chosen.join(by_message.agg(F.min("said").alias("said")), ["tree", "node"])
-    return _formatted(turns, part_turns)
+    nodes = settled(
+        keyed.groupBy("tree", "node").agg(
+            F.min("parent_id").alias("parent"),
+            F.max("score").alias("score"),
+            F.count("*").alias("rows"),
+        )
+    )
+    place = F.struct("branch", "leaf", "score", "n_turns", "height").alias("place")
+    places = settled(_best_paths(nodes.drop("rows"), branches)).select("tree", "node", place)
+    texts = keyed.where("said IS NOT NULL").select("tree", "node", "said")
+    rows = texts.unionByName(places, allowMissingColumns=True)
+
+    sizes = nodes.groupBy("tree").agg(F.sum("rows").alias("rows"))
+    large_trees = broadcast_if_small(sizes.where(F.col("rows") > part_turns).select("tree"))
+    small, large = (lookup(rows, large_trees, "tree", how) for how in ("anti", "semi"))
+    whole = _formatted(_turns(small.repartition("tree")), part_turns)
+    return whole.union(_formatted(_turns(large), part_turns))
 
 
 def read_turns(text: str) -> Iterator[tuple[str, str]]:
@@ -150,13 +164,23 @@ def _best_paths(nodes: DataFrame, branches: int) -> DataFrame:
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
     )
-    return lookup(paths, best, ["tree", "leaf"], "inner")
+    # Above its turns, a path may name a parent that is absent.
+    return lookup(paths, best, ["tree", "leaf"], "inner").where("height < n_turns")
+
+
+def _turns(rows: DataFrame) -> DataFrame:
+    """What a message ``said`` at each ``place`` that it has, which is one per branch at most."""
+    return (
+        rows.groupBy("tree", "node")
+        .agg(F.min("said").alias("said"), F.collect_list("place").alias("places"))
+        .select("tree", "said", F.inline("places"))
+    )
 
 
 def _formatted(turns: DataFrame, part_turns: int) -> DataFrame:
     role, text = _or_empty("said.role"), _or_empty("said.text")
     header = F.concat(F.lit(TURN_START), _escaped(role, _ROLE_ESCAPES), F.lit("\n"))
-    so_far = Window.partitionBy("tree", "branch", "part").orderBy(F.desc("height"))
+    so_far = Window.partitionBy("tree", "branch", "n_turns", "part").orderBy(F.desc("height"))
     placed = (
         turns.withColumn("turn", F.concat(header, _escaped(text, _TEXT_ESCAPES), F.lit(TURN_END)))
         .withColumns({"header_size": F.length(header), "trained": role == "assistant"})

@@ -3,6 +3,8 @@
 import random
 from fractions import Fraction
 
+import pytest
+
 from duebook.llm.chat import TURN_END, TURN_START, chained, conversations, read_turns, unescape
 from tests.llm.support import MANY_TASKS, with_clashing_columns
 from tests.support import frame_of, settings
@@ -23,7 +25,8 @@ def assert_reads_back(row, turns):
     assert trained == [text for role, text in turns if role == "assistant"]
 
 
-def test_the_best_branches_are_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("part_turns", [1024, 100], ids=["small trees", "a large tree"])
+def test_the_best_branches_are_those_of_a_plain_walk(spark, part_turns):
     rng = random.Random(1)
     rows, expected = [], {}
     for tree, size in enumerate([150, 1, 2, 9, 30]):
@@ -45,7 +48,8 @@ def test_the_best_branches_are_those_of_a_plain_walk(spark):
             expected[tree, branch, leaf] = [said for said, _ in paths[leaf]]
 
     with settings(spark, MANY_TASKS):
-        found = conversations(table(spark, rows, MESSAGES), branches=3).collect()
+        messages = table(spark, rows, MESSAGES)
+        found = conversations(messages, branches=3, part_turns=part_turns).collect()
     assert sorted(row[:3] for row in found) == sorted(expected)
     for row in found:
         assert_reads_back(row, expected[row[:3]])
