@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from duebook.llm.batches import as_lists, as_matrix
 from duebook.llm.forest import lowest_linked
-from duebook.llm.frames import dealt, settled, tiled, with_lookup
+from duebook.llm.frames import dealt, in_waves, settled, tiled, with_lookup
 from duebook.llm.vectors import Vectors, directions, pair_products, row_blocks, usable_vectors
 from duebook.operators.components import connected_components
 from duebook.operators.joins import lookup
-from duebook.sources.tables import literal_table
 from duebook.sources.workspace import materialize
 
 _LINKS_SCHEMA = "id long, links long, lowest long"
@@ -37,7 +36,8 @@ class PivotOptions:
     Candidates share a list and ``min_shared`` pivots. The defaults find about 99 in 100 pairs at
     cosine 0.9, and more above it; a lower threshold needs more lists per vector. Pivots grow in
     number with the root of the table up to ``max_pivots``, which also bounds the sample that they
-    come from. A task compares two chunks of about ``chunk_rows`` vectors.
+    come from. A task compares two chunks of about ``chunk_rows`` vectors, and the lists are
+    shuffled in so many ``waves``; neither changes the result.
     """
 
     described: int = 24
@@ -45,6 +45,7 @@ class PivotOptions:
     min_shared: int = 5
     max_pivots: int = 16_384
     chunk_rows: int = 1024
+    waves: int = 4
     seed: int = 0
 
 
@@ -64,17 +65,14 @@ def with_embedding_groups(
     vectors = usable_vectors(embeddings)
     fingerprint = F.struct(*[F.xxhash64(F.lit(seed), "vector") for seed in (1, 2)])
     marked = vectors.rows.withColumn("fingerprint", fingerprint)
-    distinct = materialize(
-        marked.groupBy("fingerprint").agg(
-            F.min("id").alias("id"),
-            F.count("*").alias("copies"),
-            F.any_value("vector").alias("vector"),
-        )
+    distinct = marked.groupBy("fingerprint").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")
     )
-    repeated = distinct.where("copies > 1").selectExpr(
+    described = settled(distinct.withColumn("pivots", _description(vectors, options)))
+    repeated = described.where("copies > 1").selectExpr(
         "fingerprint", "copies - 1 AS links", "id AS lowest"
     )
-    found = _links(distinct.drop("fingerprint"), vectors, threshold, options)
+    found = _links(described.drop("fingerprint"), threshold, options)
     counts = found.groupBy("id").agg(F.sum("links").alias("other_links"))
     roots = connected_components(found.select("id", "lowest"))
 
@@ -155,31 +153,37 @@ def _link_tile(tile: pa.Table, threshold: float, options: PivotOptions) -> pa.Ta
     return found.filter(links > 0)
 
 
-def _links(
-    distinct: DataFrame, vectors: Vectors, threshold: float, options: PivotOptions
-) -> DataFrame:
-    """Per tile and linked ``id``: its ``links`` there, and the ``lowest`` id that they reach."""
-    spark = distinct.sparkSession
+def _description(vectors: Vectors, options: PivotOptions) -> Column:
+    """The nearest pivots of a row's ``vector``, among pivots that are drawn from ``vectors``."""
     if not vectors.count:
-        return literal_table(spark, [], _LINKS_SCHEMA)
+        return F.lit(None).cast("array<int>")
     # With this many pivots, describing the vectors costs as much as comparing them.
     count = min(options.indexed * math.isqrt(vectors.count), options.max_pivots)
     count = max(count, options.described, _FEWEST_PIVOTS)
     sample = as_matrix(vectors.sample(count, options.seed)["vector"])
-    pivots = spark.sparkContext.broadcast(spread_pivots(sample, count, options.seed))
+    context = vectors.rows.sparkSession.sparkContext
+    pivots = context.broadcast(spread_pivots(sample, count, options.seed))
 
     @F.arrow_udf("array<int>")
     def describe(column: pa.Array) -> pa.Array:
         return as_lists(nearest_pivots(as_matrix(column), pivots.value, options.described))
 
+    return describe("vector")
+
+
+def _links(described: DataFrame, threshold: float, options: PivotOptions) -> DataFrame:
+    """Per tile and linked ``id``: its ``links`` there, and the ``lowest`` id that they reach."""
+    tile_keys = ["pivot", "low", "high"]
+
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold, options)
 
-    described = materialize(distinct.withColumn("pivots", describe("vector")))
+    def link_tiles(tiles: DataFrame) -> DataFrame:
+        return tiles.drop("chunks").groupBy(tile_keys).applyInArrow(link_tile, _LINKS_SCHEMA)
+
     filed = described.withColumn("pivot", F.explode(F.slice("pivots", 1, options.indexed)))
     # One row per pivot at most.
     lists = filed.groupBy("pivot").agg(F.ceil(F.count("*") / options.chunk_rows).alias("chunks"))
-    chunked = filed.join(F.broadcast(lists), "pivot")
+    chunked = filed.join(F.broadcast(materialize(lists)), "pivot")
     chunked = chunked.withColumn("chunk", dealt(F.col("chunks"), "pivot", "id"))
-    tiles = tiled(chunked, F.col("chunks")).drop("chunks").groupBy("pivot", "low", "high")
-    return settled(tiles.applyInArrow(link_tile, _LINKS_SCHEMA))
+    return in_waves(tiled(chunked, F.col("chunks")), tile_keys, options.waves, link_tiles)

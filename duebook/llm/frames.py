@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.batches import bound_batches
 from duebook.operators.joins import lookup
+from duebook.operators.sets import stack
 from duebook.sources.workspace import materialize, new_folder
 
 # An array travels in parts of this many elements, so that many tasks share in merging it.
@@ -56,6 +57,19 @@ def settled(frame: DataFrame) -> DataFrame:
     return computed
 
 
+def in_waves(
+    rows: DataFrame, keys: list[str], waves: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step that treats each key by itself to all rows, one share of the keys at a time.
+
+    A wave's shuffles are released before the next begins, so a step that copies its rows many
+    times needs disk for one wave only, and a lost executor costs no wave that is complete.
+    """
+    # Seeded, or the keys of a wave would fall together wherever the step deals them again.
+    wave = dealt(F.lit(waves), F.lit("wave"), *keys)
+    return stack(settled(step(rows.where(wave == number))) for number in range(waves))
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a shared Parquet table, whose columns can be read separately."""
     spark = frame.sparkSession

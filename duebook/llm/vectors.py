@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import dealt
-from duebook.sources.workspace import materialize
+from duebook.llm.frames import dealt, settled
 
 # Beyond this share of all pairs of a block, one matrix product is cheaper than picking out rows.
 _DENSE_SHARE = 1 / 32
@@ -38,7 +37,7 @@ def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> Vecto
     is left out too if its length is not ``dimension``, by default the commonest.
     """
     lowest, highest = F.array_min("vector"), F.array_max("vector")
-    rows = materialize(
+    rows = settled(
         embeddings.selectExpr("CAST(vec_id AS long) AS id", "embedding AS vector")
         .where(F.col("id").isNotNull() & ~F.exists("vector", lambda value: value.isNull()))
         # NaN sorts above infinity.
