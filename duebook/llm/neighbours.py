@@ -4,6 +4,8 @@ Every vector is filed under its nearest centroid. The lists are laid end to end
 of equal size, so short lists share a task and a crowded one spans many. A query visits the shards
 of the lists that it probes, in blocks of queries, and ``dimension_scan`` scans those lists there.
 How many lists it probes is not guessed but measured, against brute force for a sample of queries.
+Queries are answered in waves that each shuffle the index about once, so the disk that a search
+needs follows the size of the index, however many queries there are.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.batches import as_lists, as_matrix, offsets_of
 from duebook.llm.dimension_scan import DimensionScan, Nearest
-from duebook.llm.frames import dealt
+from duebook.llm.frames import dealt, in_waves
 from duebook.llm.vectors import Vectors, directions, row_blocks, usable_vectors
 from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.sources.tables import literal_table
@@ -73,7 +75,12 @@ def nearest_neighbours(
         return _best(literal_table(embeddings.sparkSession, [], _FOUND_SCHEMA), k)
     index = _index(vectors, options)
     probes = _probes_needed(index, asked.sample(options.sample_queries, options.seed), k, options)
-    return _best(_scanned(index, _routed(asked, index, probes, k, options), k, options), k)
+    routed = _routed(asked, index, probes, k, options)
+
+    def answer(wave: DataFrame) -> DataFrame:
+        return _best(_scanned(index, wave, k, options), k)
+
+    return in_waves(routed, ["id"], _waves_needed(index, routed, options), answer)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -182,6 +189,13 @@ def _routed(
     return materialize(routed.select("id", "vector", "route.*"))
 
 
+def _waves_needed(index: _Index, routed: DataFrame, options: SearchOptions) -> int:
+    """So many that a wave brings the average shard one block of queries."""
+    (visits,) = routed.agg(F.sum(F.size("shards"))).first()
+    shards = math.ceil(index.sizes.sum() / options.shard_rows)
+    return math.ceil(visits / (shards * options.block_rows))
+
+
 def _scanned(index: _Index, routed: DataFrame, k: int, options: SearchOptions) -> DataFrame:
     """Each query's best ``k`` in each shard that it visits."""
     dimension = index.centroids.value.shape[1]
