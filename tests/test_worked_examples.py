@@ -1,12 +1,15 @@
 """Results that were worked out by hand from a few rows."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from duebook.catalog import JOBS
 from tests.support import (
+    account,
+    assert_same_rows,
     invoice,
     order,
     payment,
@@ -17,13 +20,77 @@ from tests.support import (
     write_tables,
 )
 
-BILLED_ON = date(2026, 1, 10)
+JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
+RECEIVED_ON, PREPAID_ON, BILLED_ON, REBILLED_ON = (date(2026, 1, day) for day in (5, 9, 10, 13))
+MAKER, STRANGER = ("V1", "Maker V1", "Logistics", "EMEA"), ("V2", None, None, None)
+
+
+def card_rows(category: str, region: str, *figures: object) -> list[tuple]:
+    """The figures of the only vendor of a category and region, and so of both their subtotals."""
+    groups = [(category, region), (category, "All"), ("All", region)]
+    return [(*group, *figures) for group in groups]
+
+
+# The whole result of each job over the tables of ``data_dir``, as of 2026-08-15.
+WORKED_RESULTS = {
+    "ap_aging_buckets": [("90+ Days", 5, 1, 100, 100, 187, 187, 0)],
+    "dpo_by_vendor": [(*MAKER, 3, 304, 23, 30, -7, 1, Decimal("33.3"), 10)],
+    "vendor_spend_concentration": [
+        (*MAKER, 3, 304, 1, 76, 76, "Core 80% of spend"),
+        (*STRANGER, 1, 96, 2, 24, 100, "Long tail"),
+    ],
+    "spend_by_category": [("Logistics", 3, 1, 304, 0.76, 304), ("Unknown", 1, 1, 96, 0.24, 96)],
+    "non_po_spend": [("Plant", 2026, 4, 4, 400, 1, 96, 0, 0, 0.24)],
+    "cost_center_spend": [
+        (False, "Plant", "C1", 4, 400),
+        (False, "Plant", "C2", 0, 0),
+        (True, "Total", "Total", 4, 400),
+    ],
+    "open_po_commitments": [
+        ("O3", "V1", "Maker V1", JANUARY, "Closed", RECEIVED_ON, 100, "Received not invoiced", 226),
+        ("O4", "V1", "Maker V1", JANUARY, "Closed", None, 100, "Ordered not received", 226),
+    ],
+    "vendor_running_balance": [
+        ("PAYMENT", "P3", "V1", PREPAID_ON, Decimal("-111.5"), 1, Decimal("-111.5")),
+        ("INVOICE", "I1", "V1", BILLED_ON, 100, 2, Decimal("-11.5")),
+        ("INVOICE", "I3", "V1", BILLED_ON, 104, 3, Decimal("92.5")),
+        ("INVOICE", "I2", "V1", REBILLED_ON, 100, 4, Decimal("192.5")),
+        ("PAYMENT", "P1", "V1", date(2026, 2, 9), -60, 5, Decimal("132.5")),
+        ("PAYMENT", "P2", "V1", date(2026, 2, 19), -30, 6, Decimal("102.5")),
+        ("INVOICE", "I4", "V2", BILLED_ON, 96, 1, 96),
+    ],
+    "invoice_terms_deviation": [("V1", "NET30", 30, 3, 1, 0, 100, -1.0)],
+    "duplicate_invoice_clusters": [
+        ("I1", "V1", BILLED_ON, 100, "I1", True, 2, 100),
+        ("I2", "V1", REBILLED_ON, 100, "I1", False, 2, 100),
+    ],
+    "match_exceptions_from_duplicates": [("O1", "V1", 100, 200, 1, 100, "DUPLICATE")],
+    "monthly_invoiced_vs_paid": [
+        (JANUARY, "Jan 2026", 4, 400, 1, Decimal("111.5")),
+        (FEBRUARY, "Feb 2026", 0, None, 2, 90),
+    ],
+    "payables_by_due_month": [(FEBRUARY, 2026, 11, 4, 400, 100, 100, 100)],
+    "dashboard_kpi_cards": [
+        *card_rows("Logistics", "EMEA", 3, 304, 100, 100, 1, 1.0, Decimal("201.5"), 23.0),
+        *card_rows("Unknown", "Unknown", 1, 96, None, None, 0, None, None, None),
+        ("All", "All", 4, 400, 100, 100, 1, 1.0, Decimal("201.5"), 23.0),
+    ],
+    "dashboard_risk_cards": [*card_rows("Logistics", "EMEA", 1, 100, 1), ("All", "All", 1, 100, 1)],
+    "check_fx_totals": [
+        ("raw_purchase_orders", "USD", 4, 400, 400, 0, 0),
+        ("raw_invoices", "USD", 4, 400, 400, 0, 0),
+        ("raw_payments", "USD", 2, 90, 90, 0, 0),
+        ("raw_payments", "EUR", 1, 100, Decimal("111.5"), 0, 0),
+    ],
+    "check_vendor_currency": [("V1", "EUR", "USD", 0, 0, 1, PREPAID_ON, PREPAID_ON)],
+}
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("worked"),
+        raw_gl_accounts=[account(), account("A2", cost_center="c2")],
         raw_vendors=[vendor()],
         raw_purchase_orders=[*map(order, ("O1", "O2", "O3")), order("O4", goods_receipt_date=None)],
         raw_invoices=[
@@ -40,6 +107,11 @@ def data_dir(tmp_path_factory):
     )
 
 
+@pytest.mark.parametrize("job", WORKED_RESULTS)
+def test_a_job_returns_its_worked_result(spark, data_dir, job):
+    assert_same_rows(JOBS[job](spark, data_dir).collect(), WORKED_RESULTS[job])
+
+
 def test_the_risk_scorecard(spark, data_dir):
     assert rows_of(JOBS["vendor_risk_scorecard"](spark, data_dir)) == [
         ("V1", "Maker V1", 304, 0.76, 100, 0, (30 + 40 - 1) / 3, 1, 1, 1),
