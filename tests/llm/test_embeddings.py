@@ -88,6 +88,15 @@ def test_a_search_over_unequal_norms_and_a_crowded_list_in_many_shards(spark):
         assert recall(found, vectors, range(0, 3000, 10), 10) >= 0.9
 
 
+def test_a_search_in_waves_finds_what_one_wave_finds(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist()))
+    at_once, in_waves = (
+        rows_of(nearest_neighbours(table, table, 5, SearchOptions(block_rows=block_rows)))
+        for block_rows in (300, 100)
+    )
+    assert len(at_once) == 1500 and in_waves == at_once
+
+
 def test_few_candidates_are_all_returned_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (1, [-(2.0**127), 0.0])]
     table = embeddings(spark, [*rows, rows[1], (2, [9.0, 9.0]), *UNUSABLE])
@@ -123,6 +132,15 @@ def test_links_are_found_just_above_the_threshold_and_never_below(spark):
     assert all(root == (exact[n] if links[n] else n) for n, root in enumerate(roots))
 
 
+def test_groups_found_in_waves_are_those_of_one_wave(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(300, 6)).tolist()))
+    at_once, in_waves = (
+        rows_of(with_embedding_groups(table, 0.9, options), "vec_id", "n_links", "component_id")
+        for options in (PivotOptions(waves=1), PivotOptions(waves=3, chunk_rows=30))
+    )
+    assert any(links for _, links, _ in at_once) and in_waves == at_once
+
+
 def test_unusable_vectors_are_kept_and_link_with_nothing(spark):
     table = embeddings(spark, [*UNUSABLE, (1, [1.0, 0.0]), *[(2, [3.0, 0.1])] * 2, (3, [0.0, 1.0])])
     grouped = with_embedding_groups(table)
