@@ -51,10 +51,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a narrow table once, measure it, and mark it for broadcast only if it is small.
 
     Spark learns the size of a derived table only after it has begun to shuffle the other side of
-    the join. Where that side is a plain scan, measuring first saves its only shuffle.
+    the join. Where that side is a plain scan, measuring first saves its only shuffle. A table that
+    proves large is marked for a merge join, or Spark might broadcast it for its estimated size.
     """
     computed = materialize(table)
     as_text = F.struct("*").cast("string")
     rows, size = computed.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
     is_small = rows <= _MOST_BROADCAST_ROWS and (size or 0) <= _MOST_BROADCAST_BYTES
-    return F.broadcast(computed) if is_small else computed
+    return F.broadcast(computed) if is_small else computed.hint("merge")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.operators.running import running_totals
 from duebook.operators.sets import stack
 
@@ -105,7 +105,8 @@ class Proximity:
         """The rows that have the keys of a row in a smaller table and lie close enough to it."""
         days = F.sequence(F.date_sub(self.day, self.days), F.date_add(self.day, self.days))
         places = of.select(*self.keys, F.explode(days).alias(self.day)).distinct()
-        return lookup(rows, places, places.columns, "left_semi")
+        # Spark's estimate is the compressed size of the table, before its rows were multiplied.
+        return lookup(rows, broadcast_if_small(places), places.columns, "left_semi")
 
     def with_lower_partner_flag(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``has_lower_partner`` telling whether a partner has a lower id."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import lookup
+from duebook.operators.joins import broadcast_if_small, lookup
 from duebook.reports.duplicates import DUPLICATE_RULE, RULE_COLUMNS, days_apart
 from duebook.sources.warehouse import Warehouse
+from duebook.sources.workspace import materialize
 from duebook.streaming.runner import OPENING_BATCH, append_batch, drain, within_span
 
 
@@ -24,11 +25,12 @@ def duplicate_alerts(messages: DataFrame, invoices: DataFrame, warehouse: Wareho
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct()
-        known = lookup(within_span(sightings.read(), batch, day), arrived, RULE_COLUMNS, "semi")
-        unseen = arrived.join(known, arrived.columns, "left_anti")
+        earlier = within_span(sightings.read(), batch, day)
+        known = lookup(earlier, broadcast_if_small(arrived), RULE_COLUMNS, "semi")
+        unseen = arrived.join(broadcast_if_small(known), arrived.columns, "left_anti")
         new = append_batch(sightings, unseen, batch_id, [day])
         around = within_span(sightings.read(), new, day, DUPLICATE_RULE.days)
-        nearby = DUPLICATE_RULE.within_reach(around, of=new)
+        nearby = materialize(DUPLICATE_RULE.within_reach(around, of=new))
         pairs = DUPLICATE_RULE.pairs(nearby, involving=F.col("batch_id") == batch_id)
         raised = pairs.select(
             F.col("lower.invoice_id").alias("invoice_1"),

@@ -114,7 +114,7 @@ def stream_duplicate_alerts(
 ) -> DataFrame:
     """Raise an alert as soon as an arriving invoice matches another, before the payment run."""
     messages = _valid_messages(spark, data_dir, files_per_batch)
-    invoices = Books.open(spark, data_dir).invoices
+    invoices = Books.open(spark, data_dir, narrow=True).invoices
     return alerts.duplicate_alerts(messages, invoices, Warehouse(spark, warehouse_dir))
 
 

@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from duebook.catalog import JOBS
+from duebook.reports.duplicates import DUPLICATE_RULE
 from tests.support import final_plan, invoice, write_tables
 
 
@@ -16,3 +19,16 @@ def test_finding_repeated_ids_broadcasts_nothing_but_bitmaps(spark, tmp_path):
         ("raw_invoices", "I1", 2, 1, "DOUBLE_LOAD"),
         ("raw_invoices", "I2", 2, 2, "CONFLICT"),
     ]
+
+
+@pytest.mark.parametrize("arrivals, is_broadcast", [(100, True), (40_000, False)])
+def test_only_the_reach_of_a_small_batch_is_broadcast(spark, arrivals, is_broadcast):
+    def sightings(count, offset):
+        day = f"date_add(DATE '2026-01-01', int({offset})) AS invoice_date"
+        return spark.range(count).selectExpr("id AS vendor_id", "id AS amount", day)
+
+    nearby = DUPLICATE_RULE.within_reach(sightings(100, "id % 10"), of=sightings(arrivals, 0))
+    assert ("Broadcast" in final_plan(nearby)) == is_broadcast
+    assert sorted(row.vendor_id for row in nearby.collect()) == [
+        number for number in range(100) if number % 10 <= 3
+    ]
