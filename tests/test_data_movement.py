@@ -5,7 +5,10 @@ import re
 import pytest
 
 from duebook.catalog import JOBS
+from duebook.plans import silver_load
 from duebook.reports.duplicates import DUPLICATE_RULE
+from duebook.sources.store import StoredTable
+from duebook.sources.tables import read_extracts, read_table
 from tests.support import final_plan, invoice, write_tables
 
 
@@ -32,3 +35,28 @@ def test_only_the_reach_of_a_small_batch_is_broadcast(spark, arrivals, is_broadc
     assert sorted(row.vendor_id for row in nearby.collect()) == [
         number for number in range(100) if number % 10 <= 3
     ]
+
+
+@pytest.fixture
+def written(monkeypatch, warehouse):
+    """The frames from which tables of the warehouse were replaced, by area and name."""
+    frames, store = {}, StoredTable.replace
+
+    def remember(table, rows, *arguments, **options):
+        frames[table.path.removeprefix(f"{warehouse.root}/")] = rows
+        return store(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(StoredTable, "replace", remember)
+    return frames
+
+
+def sorts_only_repeated_ids(frame, id_column):
+    """Whether the rows pass the bitmap of repeated ids before the least of each id is sought."""
+    after_sort = re.split(rf"partial_min\(struct.*raw_{id_column}", final_plan(frame))[1:]
+    return after_sort and all("LeftSemi" in part.split("Scan")[0] for part in after_sort)
+
+
+def test_a_silver_load_sorts_only_the_rows_of_repeated_ids(spark, awkward_dir, warehouse, written):
+    extracts = read_extracts(spark, awkward_dir, ["raw_invoices"])
+    silver_load.load(warehouse, extracts, read_table(spark, awkward_dir, "fx_rates"))
+    assert sorts_only_repeated_ids(written["silver/raw_invoices"], "invoice_id")
