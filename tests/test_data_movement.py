@@ -7,6 +7,7 @@ import pytest
 from duebook.catalog import JOBS
 from duebook.plans import silver_load
 from duebook.reports.duplicates import DUPLICATE_RULE
+from duebook.sources.csv_files import read_csv
 from duebook.sources.store import StoredTable
 from duebook.sources.tables import read_extracts, read_table
 from tests.support import final_plan, invoice, write_tables
@@ -60,3 +61,13 @@ def test_a_silver_load_sorts_only_the_rows_of_repeated_ids(spark, awkward_dir, w
     extracts = read_extracts(spark, awkward_dir, ["raw_invoices"])
     silver_load.load(warehouse, extracts, read_table(spark, awkward_dir, "fx_rates"))
     assert sorts_only_repeated_ids(written["silver/raw_invoices"], "invoice_id")
+
+
+def test_csv_lines_are_checkpointed_without_their_path_but_keep_their_place(spark, tmp_path):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text(f"id\n{name}2\n{name}3\n")
+    records = read_csv(spark, str(tmp_path), "id string")
+    (kept,) = re.findall(r"Scan ExistingRDD\[(.*text#.*)\]", final_plan(records))
+    assert "file#" not in kept
+    places = sorted((value, file.split("/")[-1], line) for value, file, line in records.collect())
+    assert places == [(f"{name}{line}", f"{name}.csv", line) for name in "ab" for line in (2, 3)]
