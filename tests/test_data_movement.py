@@ -7,10 +7,11 @@ import pytest
 from duebook.catalog import JOBS
 from duebook.plans import silver_load
 from duebook.reports.duplicates import DUPLICATE_RULE
+from duebook.reports.matching import itemised_orders
 from duebook.sources.csv_files import read_csv
 from duebook.sources.store import StoredTable
 from duebook.sources.tables import read_extracts, read_table
-from tests.support import final_plan, invoice, write_tables
+from tests.support import books_of, final_plan, invoice, order, write_tables
 
 
 def test_finding_repeated_ids_broadcasts_nothing_but_bitmaps(spark, tmp_path):
@@ -71,3 +72,16 @@ def test_csv_lines_are_checkpointed_without_their_path_but_keep_their_place(spar
     assert "file#" not in kept
     places = sorted((value, file.split("/")[-1], line) for value, file, line in records.collect())
     assert places == [(f"{name}{line}", f"{name}.csv", line) for name in "ab" for line in (2, 3)]
+
+
+def test_the_totals_and_ids_of_an_order_come_from_one_pass(spark):
+    books = books_of(spark, raw_purchase_orders=[order()], raw_invoices=[invoice(), invoice("I2")])
+    itemised = itemised_orders(books.orders, books.invoices)
+    assert len(re.findall(r"Scan ExistingRDD\[.*slice#", final_plan(itemised))) == 1
+    (row,) = itemised.collect()
+    assert (row.invoice_count, row.total_invoiced, row.invoice_ids) == (2, 200, "I1, I2")
+
+
+def test_the_report_export_sorts_only_repeated_ids(spark, awkward_dir, warehouse, written):
+    JOBS["export_reports_csv"](spark, awkward_dir, warehouse.root)
+    assert sorts_only_repeated_ids(written["gold/fact_invoice"], "invoice_id")
