@@ -85,3 +85,8 @@ def test_the_totals_and_ids_of_an_order_come_from_one_pass(spark):
 def test_the_report_export_sorts_only_repeated_ids(spark, awkward_dir, warehouse, written):
     JOBS["export_reports_csv"](spark, awkward_dir, warehouse.root)
     assert sorts_only_repeated_ids(written["gold/fact_invoice"], "invoice_id")
+
+
+def test_the_star_export_sorts_only_repeated_ids(spark, awkward_dir, warehouse, written):
+    JOBS["export_gold_csv"](spark, awkward_dir, warehouse.root)
+    assert sorts_only_repeated_ids(written["gold/fact_invoice"], "invoice_id")
