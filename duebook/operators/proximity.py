@@ -11,12 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import broadcast_if_small, lookup
+from duebook.operators.joins import allows_broadcasts, broadcast_if_small, lookup
+from duebook.operators.repeats import split_by_repetition
 from duebook.operators.running import running_totals
 from duebook.operators.sets import stack
 
 Describe = Callable[[DataFrame], DataFrame]
 
+# A key with up to this many rows is paired in one window, without tiles.
+_MOST_ROWS_PER_WINDOW = 32
+
 
 @dataclass(frozen=True)
 class Proximity:
@@ -42,7 +46,29 @@ class Proximity:
         Rows without a partner are dropped before the join. The others meet only the days within
         reach, so the work is proportional to the result. A crowded day is cut into tiles and each
         pair of tiles has its own join key, which spreads a large result over the cluster.
+
+        Plain pairs take that route for crowded keys only, if the session allows broadcasts. Rows of
+        the other keys are shuffled once, however many of them have a partner.
         """
+        if involving is not None or describe or not allows_broadcasts(rows.sparkSession):
+            return self._tiled_pairs(rows, involving, describe)
+        most = min(self.rows_per_tile, _MOST_ROWS_PER_WINDOW)
+        few, crowded = split_by_repetition(rows, self.keys, most=most)
+        return stack([self._tiled_pairs(crowded), self._windowed_pairs(few)])
+
+    def _windowed_pairs(self, rows: DataFrame) -> DataFrame:
+        row = F.struct(*rows.columns)
+        nearby = F.collect_list(row).over(self._reach(after=self.days))
+        return (
+            rows.dropna(subset=[*self.keys, self.day])
+            .withColumn("_nearby", nearby)
+            .select(row.alias("lower"), F.explode("_nearby").alias("higher"))
+            .where(F.col("lower")[self.row_id] < F.col("higher")[self.row_id])
+        )
+
+    def _tiled_pairs(
+        self, rows: DataFrame, involving: Column | None = None, describe: Describe | None = None
+    ) -> DataFrame:
         # A fixed task count, or Spark would merge partitions for their small input.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         seats = self._seats(rows, F.lit(True) if involving is None else involving, describe, tasks)

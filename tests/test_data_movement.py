@@ -1,6 +1,9 @@
 """What the jobs broadcast, shuffle and checkpoint, checked on small data."""
 
 import re
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations
 
 import pytest
 
@@ -90,3 +93,24 @@ def test_the_report_export_sorts_only_repeated_ids(spark, awkward_dir, warehouse
 def test_the_star_export_sorts_only_repeated_ids(spark, awkward_dir, warehouse, written):
     JOBS["export_gold_csv"](spark, awkward_dir, warehouse.root)
     assert sorts_only_repeated_ids(written["gold/fact_invoice"], "invoice_id")
+
+
+def test_small_keys_are_paired_in_a_window_and_crowded_keys_in_tiles(spark):
+    rows = spark.range(300).selectExpr(
+        "string(id % 280) AS invoice_id",
+        "if(id < 100, -1, nullif(id % 40, 0)) AS vendor_id",
+        "1 AS amount",
+        "date_add(DATE '2026-01-01', int(id % 11)) AS invoice_date",
+    )
+    rows = rows.union(rows.where("vendor_id = 1"))
+    expected = [
+        tuple(sorted([one, other]))
+        for one, other in combinations(rows.dropna().collect(), 2)
+        if one.vendor_id == other.vendor_id
+        and one.invoice_id != other.invoice_id
+        and abs((one.invoice_date - other.invoice_date).days) <= 3
+    ]
+    pairs = replace(DUPLICATE_RULE, rows_per_tile=12).pairs(rows)
+    plan = final_plan(pairs)
+    assert "host_tile" in plan and "Generate explode(_nearby" in plan
+    assert Counter(map(tuple, pairs.collect())) == Counter(expected)
