@@ -25,7 +25,7 @@ from duebook.functions.text import (
     to_label,
 )
 from duebook.operators.joins import allows_broadcasts, lookup
-from duebook.operators.repeats import split_by_repetition
+from duebook.operators.repeats import split_by_repetition, with_repeat_mark
 from duebook.sources.tables import EXTRACT_COLUMNS
 
 EXACT_REPEAT = "EXACT_REPEAT"
@@ -150,26 +150,27 @@ def removed_rows(rows: DataFrame, rules: Rules, fx_rates: DataFrame | None = Non
     """Every distinct delivered row of which :func:`clean` drops some or all ``copies``, and why.
 
     ``reason`` is the row's reject reason, ID_CONFLICT if another row stands for its id, or
-    EXACT_REPEAT if it stands itself and only its further copies go. Counting ids first, from that
-    one column, keeps the great majority of rows out of the wide aggregation.
+    EXACT_REPEAT if it stands itself and only its further copies go. Counting ids first, from their
+    hashes, keeps the great majority of rows out of every wide shuffle.
     """
     record_id = rules.id_column
-    repeated_ids = (
-        rows.groupBy(F.trim(record_id).alias(record_id))
-        .agg(F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    marked = with_repeat_mark(rows, [F.trim(record_id)])
+    is_suspect = F.isnotnull("reject_reason") | F.col("may_repeat")
+    suspect = F.struct(record_id, "reject_reason", F.struct(*rules.raw_columns).alias("row"))
+    # A generator, because a filter would parse each row twice.
     suspects = (
-        lookup(assess(rows, rules, fx_rates), repeated_ids, record_id)
-        .where("reject_reason IS NOT NULL OR occurrences IS NOT NULL")
-        .groupBy(record_id, "reject_reason", F.struct(*rules.raw_columns).alias("row"))
+        assess(marked, rules, fx_rates)
+        .select(F.inline(F.when(is_suspect, F.array(suspect))))
+        .groupBy(record_id, "reject_reason", "row")
         .agg(F.count("*").alias("copies"))
     )
     standing = suspects.groupBy(record_id).agg(
         F.min(F.when(F.isnull("reject_reason"), F.col("row"))).alias("standing_row"),
+        F.sum("copies").alias("occurrences"),
     )
     among_valid = F.when(F.col("row") == F.col("standing_row"), EXACT_REPEAT).otherwise(ID_CONFLICT)
-    return lookup(suspects, standing, record_id).select(
+    judged = lookup(suspects, standing, record_id)
+    return judged.where("reject_reason IS NOT NULL OR occurrences > 1").select(
         empty_to_null(F.col(record_id)).alias("record_id"),
         F.coalesce("reject_reason", among_valid).alias("reason"),
         "copies",

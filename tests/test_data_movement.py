@@ -6,15 +6,20 @@ from dataclasses import replace
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook.catalog import JOBS
+from duebook.layers import silver
 from duebook.plans import silver_load
 from duebook.reports.duplicates import DUPLICATE_RULE
 from duebook.reports.matching import itemised_orders
 from duebook.sources.csv_files import read_csv
 from duebook.sources.store import StoredTable
 from duebook.sources.tables import read_extracts, read_table
-from tests.support import books_of, final_plan, invoice, order, write_tables
+from tests.support import books_of, final_plan, invoice, order, settings, write_tables
+
+# As on large tables, Spark finds nothing small enough to broadcast of its own accord.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def test_finding_repeated_ids_broadcasts_nothing_but_bitmaps(spark, tmp_path):
@@ -114,3 +119,20 @@ def test_small_keys_are_paired_in_a_window_and_crowded_keys_in_tiles(spark):
     plan = final_plan(pairs)
     assert "host_tile" in plan and "Generate explode(_nearby" in plan
     assert Counter(map(tuple, pairs.collect())) == Counter(expected)
+
+
+def test_the_quarantine_shuffles_no_extract_to_find_its_repeated_ids(spark, tmp_path):
+    rows = [invoice(name) for name in ("I1", "I2", "I2", "I3")]
+    rows += [invoice("I3", amount="200.00"), invoice("I4", amount="n/a")]
+    data_dir = write_tables(tmp_path, raw_invoices=rows)
+    extract, rates = (read_table(spark, data_dir, name) for name in ("raw_invoices", "fx_rates"))
+    with settings(spark, NOTHING_IS_SMALL):
+        removed = silver.removed_rows(extract, silver.INVOICES, F.broadcast(rates))
+        after_scan = final_plan(removed).split("FileScan")[0].split("partial_count(1)")[-1]
+    assert "Exchange" not in after_scan
+    assert sorted(row[:3] for row in removed.collect()) == [
+        ("I2", "EXACT_REPEAT", 2),
+        ("I3", "EXACT_REPEAT", 1),
+        ("I3", "ID_CONFLICT", 1),
+        ("I4", "BAD_AMOUNT", 1),
+    ]
