@@ -3,6 +3,7 @@
 Token ids travel as bytes, each a little-endian unsigned 32-bit number (``TOKEN_TYPE``).
 """
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,6 +27,9 @@ _WORDS_PER_CALL = 256
 _DIVIDER = "\x01"
 # Every kind of ASCII white space, beside capitals, digits, marks and punctuation.
 _PROBE = " It's  a\tsmall-ish TEST,\r\n12 3\x0b\N{COMBINING ACUTE ACCENT}e (of\x0cword) ends .\n\n "
+# Punctuation that often ends a word, and the letters after which it is tried as a word of its own.
+_MARKS = ".,;:!?"
+_LETTERS = string.ascii_letters + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,7 @@ class Encoder:
 
     A tokenizer that drops white space encodes every word by itself. Most words of a corpus are
     repeats, so it is then asked only once for each distinct word of a large group of documents.
+    If it also ignores case and sets punctuation apart, "The", "the" and "the," count as one word.
     """
 
     def __init__(self, definition: str):
@@ -59,6 +64,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._divider, whole, *words = self._ids([_DIVIDER, _PROBE, *_PROBE.split()])
         self.drops_white_space = whole == [token for word in words for token in word]
+        self.merges_variants = _merges_variants(self._tokenizer)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode batches of doc_id and text, in order."""
@@ -79,25 +85,39 @@ class Encoder:
         ids = [np.array(each, TOKEN_TYPE) for each in self._ids(texts)]
         return np.concatenate(ids), np.array([len(each) for each in ids])
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """As ``_encode_each``, but in one text if the divider's token marks exactly the ends."""
         if len(self._divider) == 1:
-            ids, _ = self._encode_each([f" {_DIVIDER} ".join([*words, ""])])
+            listed = pa.ListArray.from_arrays([0, len(words)], words)
+            (text,) = as_strings(pc.binary_join(listed, pa.scalar(f" {_DIVIDER} ", words.type)))
+            ids, _ = self._encode_each([f"{text} {_DIVIDER}"])
             ends = np.flatnonzero(ids == self._divider[0])
             if len(ends) == len(words):
                 return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        return self._encode_each(words)
+        return self._encode_each(as_strings(words))
+
+    def _word_table(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word."""
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        ids, lengths = zip(*(self._encode_words(words.slice(at, _WORDS_PER_CALL)) for at in calls))
+        offsets = offsets_of(np.concatenate(lengths))
+        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+
+    def _variant_table(self, words: pa.Array) -> pa.LargeListArray:
+        """As ``_word_table``, but words that differ in case or final mark are encoded once."""
+        spaced = pc.replace_substring_regex(words, f"([{_LETTERS}])([{_MARKS}])$", r"\1 \2")
+        split = pc.split_pattern(spaced, " ")
+        parts = split.values
+        # Beside an accent or inside a special token, the case of a letter can change the ids.
+        plain = pc.if_else(pc.ascii_is_alpha(parts), pc.ascii_lower(parts), parts)
+        stems = plain.dictionary_encode()
+        by_part = self._word_table(stems.dictionary).take(stems.indices)
+        return pa.LargeListArray.from_arrays(by_part.offsets.take(split.offsets), by_part.values)
 
     def _encode_group(self, group: list[_Split]) -> Iterator[Encoded]:
         spellings = pa.concat_arrays([part.words.dictionary for part in group]).dictionary_encode()
-        distinct = spellings.dictionary
-        calls = range(0, len(distinct), _WORDS_PER_CALL)
-        ids, lengths = zip(
-            *(self._encode_words(as_strings(distinct.slice(at, _WORDS_PER_CALL))) for at in calls)
-        )
-        table = pa.LargeListArray.from_arrays(
-            offsets_of(np.concatenate(lengths)), np.concatenate(ids)
-        )
+        tabulate = self._variant_table if self.merges_variants else self._word_table
+        table = tabulate(spellings.dictionary)
         firsts = offsets_of([len(part.words.dictionary) for part in group])
         for part, first in zip(group, firsts):
             by_word = table.take(spellings.indices[first:].take(part.words.indices))
@@ -105,6 +125,24 @@ class Encoder:
             yield Encoded(part.doc_ids, by_word.values.to_numpy(), offsets)
 
 
+def _merges_variants(tokenizer: Tokenizer) -> bool:
+    """Whether the model sees a word in lower case and its final mark apart, in every spelling."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if normalizer is None or splitter is None:
+        return False
+    if any(token.isalpha() or set(token) & set(_MARKS) for token in added):
+        return False
+
+    def seen(words: Iterable[str]) -> list[str]:
+        text = normalizer.normalize_str(" ".join(words))
+        return [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    variants = [(2 * letter, mark) for letter in _LETTERS for mark in _MARKS]
+    plain = (f"{stem.lower()} {mark}" for stem, mark in variants)
+    return seen(map("".join, variants)) == seen(plain)
+
+
 def _split(batch: pa.RecordBatch) -> _Split:
     words = pc.ascii_split_whitespace(batch["text"].fill_null(""))
     # A copy, because a view would keep the whole batch in memory, with its texts.

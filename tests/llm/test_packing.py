@@ -128,3 +128,16 @@ def test_a_piece_that_no_sequence_holds_gets_no_place(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack(token_pieces(documents(spark, []), jobs.default_tokenizer_file())).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_final_mark(monkeypatch):
+    definition = Path(jobs.default_tokenizer_file()).read_text(encoding="utf-8")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    asked, ask = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: asked.extend(texts) or ask(texts))
+    # Made up for the test: spellings in which case or a mark does change the ids.
+    odd = "J̌. <|ENDOFTEXT|> <|endoftext|>. IT'S, a.. a'. İ. ΑΣ. café! É? 1. , ß:"
+    text = f"ledger Ledger LEDGER ledger, Ledger. {odd}"
+    (encoded,) = encoder.encode([pa.record_batch({"doc_id": [1], "text": [text]})])
+    assert encoded.ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert "".join(asked).lower().count("ledger") == 1
