@@ -13,13 +13,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.frames import settled
+from duebook.llm.frames import in_waves, settled
 from duebook.llm.shingles import Similarity, shared_tokens_needed
 from duebook.operators.joins import lookup
 
 # A list with more members than this is crowded.
 _LONGEST_SCANNED_LIST = 8
 _SIZE_CLASSES_PER_DOUBLING = 4
+# The lists of all prefix tokens outweigh the texts, so only one share is on disk at a time.
+_TOKEN_WAVES = 4
 
 
 def candidate_blocks(sets: DataFrame, similarity: Similarity, boundary: int | None) -> DataFrame:
@@ -67,15 +69,27 @@ def _suspects(sets: DataFrame, similarity: Similarity) -> DataFrame:
     The rarest shingle that two linked sets share is in both prefixes. So whatever comes before a
     set's first such token is in none of its overlaps, which cannot exceed the rest: its ``reach``.
     """
+
+    def shared_tokens(postings: DataFrame) -> DataFrame:
+        lists = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
+        return (
+            lookup(postings, lists, "token", "inner")
+            .groupBy("id", "size")
+            .agg(
+                F.collect_list("token").alias("tokens"),
+                F.min("place").alias("place"),
+                F.sum(F.least("members", F.lit(_LONGEST_SCANNED_LIST))).alias("scan_cost"),
+            )
+        )
+
     postings = sets.select("id", "size", F.posexplode("prefix").alias("place", "token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("members")).where("members > 1")
     return (
-        lookup(postings, lists, "token", "inner")
+        in_waves(postings, ["token"], _TOKEN_WAVES, shared_tokens)
         .groupBy("id", "size")
         .agg(
-            F.sort_array(F.collect_list("token")).alias("tokens"),
+            F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"),
             (F.col("size") - F.min("place")).alias("reach"),
-            F.sum(F.least("members", F.lit(_LONGEST_SCANNED_LIST))).alias("scan_cost"),
+            F.sum("scan_cost").alias("scan_cost"),
         )
         .where(F.size("tokens") >= shared_tokens_needed(similarity.smallest_partner(F.col("size"))))
     )

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from duebook.llm import jobs
+from duebook.llm import frames, heavy_light, jobs
 from duebook.llm.heavy_light import cheapest_boundary
 from duebook.llm.jaccard import JoinOptions, near_duplicate_groups
 from duebook.llm.shingles import Similarity
@@ -91,3 +91,15 @@ def test_the_boundary_lies_where_subsets_stop_paying(spark):
 def test_a_threshold_that_one_shared_shingle_could_meet_is_refused():
     with pytest.raises(ValueError):
         Similarity(threshold=0.5)
+
+
+def test_shared_prefix_tokens_are_found_one_share_at_a_time(spark, monkeypatch):
+    waves, settle = [], frames.settled
+    monkeypatch.setattr(frames, "settled", lambda rows: waves.append(settle(rows)) or waves[-1])
+    sets = spark.range(2).selectExpr("id", "200L AS size", "sequence(id, id + 39) AS prefix")
+    suspects = heavy_light._suspects(sets, Similarity())
+    shared = list(range(1, 40))
+    assert sorted(suspects.collect()) == [(0, 200, shared, 199, 78), (1, 200, shared, 200, 78)]
+    shares = [wave.first().tokens for wave in waves]
+    assert sorted(token for share in shares for token in share) == shared
+    assert max(map(len, shares)) < len(shared) / 2
