@@ -25,7 +25,8 @@ def rehearsal_delivery(
     The totals that such a refresh must reproduce are stored as ``audit/planted_totals``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    extracts, truth, totals = make_rehearsal(Books.open(spark, data_dir), as_of, seed)
+    books = Books.open(spark, data_dir, narrow=True)
+    extracts, truth, totals = make_rehearsal(books, as_of, seed)
     bronze_load.stage(warehouse, {**extracts, "fx_rates": read_table(spark, data_dir, "fx_rates")})
     planted, _ = warehouse.publish_all(
         {("audit", "planted_findings"): truth, ("audit", "planted_totals"): totals}

@@ -20,7 +20,7 @@ from duebook.reports.matching import exception_orders
 def detected_findings(extracts: Mapping[str, DataFrame], fx_rates: DataFrame) -> DataFrame:
     """Everything that the library finds in raw extracts, in the shape of a rehearsal's truth."""
     extracts = {name: business_columns(rows) for name, rows in extracts.items()}
-    books = Books.from_extracts(extracts, fx_rates).materialized("raw_invoices")
+    books = Books.from_extracts(extracts, fx_rates, narrow=True).materialized("raw_invoices")
     invoices, later_vendors = books.invoices, books["raw_vendors_update"]
     first_versions = dimensions.initial_vendor_versions(books["raw_vendors"])
     changes = dimensions.vendor_changes(first_versions, later_vendors).where("will_apply")

@@ -62,11 +62,16 @@ class Books:
         return cls._deriving_versions(clean)
 
     @classmethod
-    def from_extracts(cls, extracts: Mapping[str, DataFrame], fx_rates: DataFrame) -> "Books":
-        """Clean raw frames on the fly."""
-        return cls._deriving_versions(
-            lambda name: silver.clean(extracts[name], silver.RULES[name], fx_rates)
-        )
+    def from_extracts(
+        cls, extracts: Mapping[str, DataFrame], fx_rates: DataFrame, narrow: bool = False
+    ) -> "Books":
+        """Clean raw frames on the fly; ``narrow`` is as in :meth:`open`."""
+
+        def clean(name: str) -> DataFrame:
+            rows, rules = extracts[name], silver.RULES[name]
+            return silver.clean(rows, rules, fx_rates, narrow=narrow and name in OWN_DATES)
+
+        return cls._deriving_versions(clean)
 
     @classmethod
     def from_silver(cls, warehouse: Warehouse) -> "Books":

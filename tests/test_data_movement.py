@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.catalog import JOBS
+from duebook.drills.scoring import detected_findings
 from duebook.layers import silver
 from duebook.plans import silver_load
 from duebook.reports.duplicates import DUPLICATE_RULE
@@ -121,6 +122,12 @@ def test_small_keys_are_paired_in_a_window_and_crowded_keys_in_tiles(spark):
     assert Counter(map(tuple, pairs.collect())) == Counter(expected)
 
 
+def test_scoring_a_rehearsal_sorts_only_the_rows_of_repeated_ids(spark, awkward_dir):
+    extracts = read_extracts(spark, awkward_dir)
+    found = detected_findings(extracts, read_table(spark, awkward_dir, "fx_rates"))
+    assert sorts_only_repeated_ids(found.where(F.col("finding") == "LATE_PAYMENT"), "payment_id")
+
+
 def test_the_quarantine_shuffles_no_extract_to_find_its_repeated_ids(spark, tmp_path):
     rows = [invoice(name) for name in ("I1", "I2", "I2", "I3")]
     rows += [invoice("I3", amount="200.00"), invoice("I4", amount="n/a")]
