@@ -11,13 +11,23 @@ from pyspark.sql import functions as F
 from duebook.catalog import JOBS
 from duebook.drills.scoring import detected_findings
 from duebook.layers import silver
-from duebook.plans import silver_load
+from duebook.plans import gold_load, silver_load, vendor_history
 from duebook.reports.duplicates import DUPLICATE_RULE
 from duebook.reports.matching import itemised_orders
 from duebook.sources.csv_files import read_csv
 from duebook.sources.store import StoredTable
 from duebook.sources.tables import read_extracts, read_table
-from tests.support import books_of, final_plan, invoice, order, settings, write_tables
+from tests.support import (
+    account,
+    books_of,
+    final_plan,
+    invoice,
+    order,
+    rows_scanned,
+    settings,
+    vendor,
+    write_tables,
+)
 
 # As on large tables, Spark finds nothing small enough to broadcast of its own accord.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -143,3 +153,34 @@ def test_the_quarantine_shuffles_no_extract_to_find_its_repeated_ids(spark, tmp_
         ("I3", "ID_CONFLICT", 1),
         ("I4", "BAD_AMOUNT", 1),
     ]
+
+
+def test_failed_lookups_are_listed_without_reading_the_whole_fact(spark, warehouse, written):
+    books = books_of(
+        spark, raw_gl_accounts=[account()], raw_vendors=[vendor()], raw_invoices=[invoice()]
+    )
+    ids = spark.range(100_000).selectExpr(
+        "concat('I', id) AS invoice_id",
+        "CASE id % 1000 WHEN 1 THEN 'late' WHEN 2 THEN NULL ELSE 'V1' END AS vendor_id",
+    )
+    invoices = ids.crossJoin(books.invoices.drop(*ids.columns))
+    gold_load.load_invoices(warehouse, invoices, *gold_load.lookup_dimensions(warehouse, books))
+    after_load = written["exceptions/fact_invoice"]
+
+    arrival = books_of(spark, raw_vendors=[vendor("late")])["raw_vendors"]
+    vendor_history.merge(warehouse, arrival, "3", "extract-3")
+    gold_load.rebind_invoices(warehouse)
+    after_rebind = written["exceptions/fact_invoice"]
+
+    assert (after_load.count(), after_rebind.count()) == (200, 100)
+    assert max(map(rows_scanned, (after_load, after_rebind))) < 25_000
+
+
+def test_a_vendor_merge_reads_only_its_own_cleaned_extract(spark, tmp_path, warehouse, written):
+    later = [vendor("V2", extract_no=3), vendor("V3", extract_no=4)]
+    data_dir = write_tables(tmp_path / "in", raw_vendors=[vendor()], raw_vendors_later=later)
+    JOBS["dim_vendor_extract_replay"](spark, data_dir, warehouse.root)
+    for name in ("vendors_without_creation_date", "refused_vendor_changes_update"):
+        assert not any(data_dir in file for file in written[f"exceptions/{name}"].inputFiles())
+    plan = written["gold/dim_vendor"]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*extract_no#\d+ = 4", plan)

@@ -25,6 +25,7 @@ from tests.support import (
     rows_of,
     stop_before_publishing,
     vendor,
+    write_tables,
 )
 
 CHANGE = {"payment_terms": "NET60", "last_update_date": "2026-03-01"}
@@ -174,6 +175,34 @@ def test_a_backdated_change_moves_stored_invoices_and_their_payments(spark, ware
     assert failed_checks(gold_load.audit_facts(warehouse, books)) == {"rows_without_version"}
 
 
+@pytest.mark.parametrize("arrives", [True, False])
+def test_a_rebind_copes_with_nulls_repeats_and_no_later_extract(
+    spark, tmp_path, warehouse, arrives
+):
+    later = [vendor("late", extract_no=3, category=None), vendor(None, extract_no=4)]
+    invoices = [
+        invoice("bound", po_id=None, status=None),
+        invoice("waiting", vendor_id="late"),
+        invoice("uncoded", vendor_id="late", gl_account_id="none"),
+        invoice("invalid", vendor_id=None),
+        invoice(""),
+    ]
+    data_dir = write_tables(
+        tmp_path / "in",
+        raw_gl_accounts=[account()],
+        raw_vendors=[vendor(), vendor("undated", creation_date=None), vendor(None)] * 2,
+        raw_vendors_later=later * 2 if arrives else [],
+        raw_invoices=invoices * 2,
+    )
+    moved = jobs.fact_invoice_rebind(spark, data_dir, warehouse.root)
+    assert rows_of(moved, "invoice_id") == ([("uncoded",), ("waiting",)] if arrives else [])
+    unbound = {"uncoded": "NO_VENDOR_VERSION,NO_ACCOUNT", "waiting": "NO_VENDOR_VERSION"}
+    problems = mapping_of(warehouse.read("exceptions", "fact_invoice"), "invoice_id", "problems")
+    assert problems == ({"uncoded": "NO_ACCOUNT"} if arrives else unbound)
+    undated = warehouse.read("exceptions", "vendors_without_creation_date")
+    assert rows_of(undated, "vendor_id") == [("undated",)]
+
+
 def test_no_fact_view_or_export_job_damages_a_replayed_star(spark, small_sample_dir, warehouse):
     def run(*chosen):
         for job in chosen:
