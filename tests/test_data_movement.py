@@ -4,11 +4,13 @@ import re
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from duebook.catalog import JOBS
+from duebook.controls import layer_audits
 from duebook.drills.scoring import detected_findings
 from duebook.layers import silver
 from duebook.plans import gold_load, silver_load, vendor_history
@@ -184,3 +186,18 @@ def test_a_vendor_merge_reads_only_its_own_cleaned_extract(spark, tmp_path, ware
         assert not any(data_dir in file for file in written[f"exceptions/{name}"].inputFiles())
     plan = written["gold/dim_vendor"]._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*extract_no#\d+ = 4", plan)
+
+
+def test_sound_orders_and_invoices_are_audited_with_one_vendor_join(spark, warehouse):
+    books = books_of(
+        spark,
+        raw_vendors=[vendor()],
+        raw_purchase_orders=[order(), order("O2", vendor_id="nobody")],
+        raw_invoices=[invoice(), invoice("I2", vendor_id="nobody")],
+    )
+    star = gold_load.load(warehouse, books)
+    for name in ("raw_purchase_orders", "raw_invoices"):
+        with patch.object(layer_audits, "measure", wraps=layer_audits.measure) as measure:
+            layer_audits.fact(name, star, books)
+        plans = "".join(final_plan(call.args[0]) for call in measure.call_args_list)
+        assert len(re.findall(r"FileScan parquet \[[^]]*(is_current|effective_)", plans)) == 1

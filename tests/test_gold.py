@@ -163,6 +163,33 @@ def test_the_audit_notices_damaged_facts(warehouse, books):
     }
 
 
+def test_the_audit_counts_rows_by_their_key_even_if_it_is_null_wrong_or_shared(warehouse, books):
+    star = gold_load.load(warehouse, books)
+    keys = mapping_of(star.invoices, "invoice_id", "vendor_key")
+    figures = ("on_current_version", "on_closed_version", "without_version", "broken_keys")
+
+    def counts(invoices=star.invoices, versions=star.versions):
+        tables = {"raw_invoices": invoices, "vendor_versions": versions}
+        damaged = Books(lambda name: tables.get(name, star[name]))
+        found = layer_audits.fact("raw_invoices", damaged, books).figures
+        return tuple(found[figure] for figure in (*figures, "routes_disagree"))
+
+    def rekeyed(table, old, new):
+        return table.replace({old: new}, subset="vendor_key")
+
+    closed, current = keys["last day"], keys["first day"]
+    unused = star.versions.where("vendor_id = 'gone'").first().vendor_key
+    assert counts() == (1, 1, 1, 0, 0)
+    assert counts(star.invoices.limit(0)) == (0, 0, 0, 0, 0)
+    assert counts(star.invoices.union(star.invoices)) == (2, 2, 2, 0, 0)
+    assert counts(rekeyed(star.invoices, closed, current)) == (2, 0, 1, 0, 1)
+    assert counts(rekeyed(star.invoices, closed, None)) == (1, 0, 2, 0, 1)
+    assert counts(rekeyed(star.invoices, closed, -1)) == (1, 0, 1, 1, 1)
+    assert counts(versions=rekeyed(star.versions, unused, closed)) == (2, 1, 1, 0, 0)
+    keyless = [rekeyed(table, closed, None) for table in (star.invoices, star.versions)]
+    assert counts(*keyless) == (1, 0, 2, 0, 0)
+
+
 def test_a_backdated_change_moves_stored_invoices_and_their_payments(spark, warehouse, books):
     gold_load.load(warehouse, books)
     arrival = books_of(spark, raw_vendors=[vendor("nobody")])["raw_vendors"]
