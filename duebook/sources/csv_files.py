@@ -59,6 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema)
     text, line = F.col("text"), F.col("line")
+    # Trimming walks the whole line, even if there is nothing to take off its end.
+    trimmed = F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
     cells = F.when(text.contains('"'), record_fields(text)).otherwise(F.split(text, ","))
     values = [field_value(F.get("cells", place)) for place in range(len(fields))]
     # The test reads the text alone: a filter on the values would cut the line anew for each one.
@@ -72,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     return (
         _records(spark.read.text(path, lineSep="\n"), spark.read.load(path, "binaryFile"))
-        .withColumn("text", F.rtrim(text, F.lit("\r")))
+        .withColumn("text", trimmed)
         .withColumn("cells", cells)
         .where(F.when(is_sound, line > 1).otherwise(refuse))
         .select(
@@ -98,28 +100,32 @@ def _records(scan: DataFrame, listing: DataFrame) -> DataFrame:
     """
     path = F.col("_metadata.file_path")
     file_key = F.xxhash64(path).alias("file_key")
+    text = F.col("value")
+    quotes = F.when(text.contains('"'), F.regexp_count(text, F.lit('"'))).otherwise(0)
     lines = materialize(
         scan.select(
             file_key,
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("text"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+            text.alias("text"),
+            (quotes % 2).alias("odd"),
         )
     )
-    in_file = Window.partitionBy("file")
+    # The window that adds up a file's splits also hands them its path, which saves a join.
+    in_file = Window.partitionBy("file_key")
     lines_before = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines")
     splits = broadcast_if_small(
         lines.groupBy("file_key", "split")
         .agg(F.min("serial").alias("first"), F.count("*").alias("lines"), F.sum("odd").alias("odd"))
-        .join(listing.select(file_key, path.alias("file")), "file_key")
+        .unionByName(listing.select(file_key, path.alias("file")), allowMissingColumns=True)
         .select(
             "file_key",
-            "file",
             "split",
             (lines_before + 1 - F.col("first")).alias("offset"),
             F.sum("odd").over(in_file).alias("odd_lines"),
+            F.max("file").over(in_file).alias("file"),
         )
+        .dropna(subset=["file", "split"])
     )
     files, spanning, unclosed = splits.selectExpr(
         "count_if(split = 0)", "bool_or(odd_lines > 0)", "min(if(odd_lines % 2 = 1, file, NULL))"
@@ -159,8 +165,13 @@ def _file_without_lines(scan: DataFrame, splits: DataFrame) -> str:
 
 
 def is_record(line: ColumnOrName, width: int) -> Column:
-    """Whether a physical line is a well-formed record of exactly this many fields."""
-    return as_column(line).rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    """Whether a physical line is a well-formed record of exactly this many fields.
+
+    Without quotes every comma ends a field, so only lines with quotes need the slower pattern.
+    """
+    text = as_column(line)
+    fits_pattern = text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    return F.when(~text.contains('"'), F.size(F.split(text, ",")) == width).otherwise(fits_pattern)
 
 
 def record_fields(line: ColumnOrName) -> Column:

@@ -1,15 +1,17 @@
 """Landing CSV files. The corrupted files and odd values here are made up for the tests."""
 
+import re
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from duebook.plans import bronze_load, jobs
-from duebook.sources.csv_files import read_csv
+from duebook.sources.csv_files import is_record, read_csv
 from duebook.sources.delivery import csv_name
 from duebook.sources.tables import EXTRACT_HEADERS, SCHEMAS, read_extracts
 from duebook.sources.warehouse import Warehouse
-from tests.support import account, failed_checks, mapping_of, raw_table, rows_of, settings
+from tests.support import account, failed_checks, frame_of, mapping_of, raw_table, rows_of, settings
 
 NAME = "raw_gl_accounts"
 HEADER = EXTRACT_HEADERS[NAME]
@@ -76,6 +78,26 @@ def test_a_spreadsheet_style_file_is_read(warehouse, tmp_path):
     assert rows_of(land(warehouse, path), *account()) == [("1", None, None, "d")]
 
 
+def test_empty_repeated_and_quoted_records_are_kept_whatever_ends_their_line(warehouse, tmp_path):
+    path = csv_file(tmp_path, f'{HEADER}\n,,,\n,,,\r\n1,a\rb,, \r\r\n1,"a,b",,""\r\n1,é,,')
+    assert rows_of(land(warehouse, path), "_file_row_number", *account()) == [
+        (2, None, None, None, None),
+        (3, None, None, None, None),
+        (4, "1", "a\rb", None, " "),
+        (5, "1", "a,b", None, None),
+        (6, "1", "é", None, None),
+    ]
+
+
+def test_lines_with_and_without_quotes_follow_one_grammar(spark):
+    lines = ["".join(marks) for size in range(6) for marks in product('a,"\n', repeat=size)]
+    frame = frame_of(spark, [(line,) for line in [*lines, None]], "line string")
+    for width in (1, 2, 3):
+        record = re.compile(",".join(['("([^"]|"")*"|[^,"]*)'] * width))
+        found = mapping_of(frame.withColumn("sound", is_record("line", width)), "line", "sound")
+        assert found == {None: None} | {line: bool(record.fullmatch(line)) for line in lines}
+
+
 @pytest.mark.parametrize(
     "text",
     [

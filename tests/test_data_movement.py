@@ -16,6 +16,7 @@ from duebook.layers import silver
 from duebook.plans import gold_load, silver_load, vendor_history
 from duebook.reports.duplicates import DUPLICATE_RULE
 from duebook.reports.matching import itemised_orders
+from duebook.sources import csv_files
 from duebook.sources.csv_files import read_csv
 from duebook.sources.store import StoredTable
 from duebook.sources.tables import read_extracts, read_table
@@ -201,3 +202,12 @@ def test_sound_orders_and_invoices_are_audited_with_one_vendor_join(spark, wareh
             layer_audits.fact(name, star, books)
         plans = "".join(final_plan(call.args[0]) for call in measure.call_args_list)
         assert len(re.findall(r"FileScan parquet \[[^]]*(is_current|effective_)", plans)) == 1
+
+
+def test_csv_lines_are_numbered_without_a_join_and_plain_ones_skip_the_pattern(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,a\n")
+    with patch.object(csv_files, "broadcast_if_small", wraps=csv_files.broadcast_if_small) as keep:
+        plan = final_plan(read_csv(spark, str(tmp_path), "id string, name string"))
+    splits = final_plan(keep.call_args.args[0])
+    assert "Join" not in splits and (splits.count("Exchange"), splits.count("Sort [")) == (2, 1)
+    assert re.search(r"WHEN NOT Contains\(.* THEN \(size\(split\(.* ELSE RLIKE", plan)
